@@ -41,15 +41,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
     Streaming checkpoints, staged tables and saved models live under it, so they survive
-    the loss of any executor. Raises when the session names no such folder.
+    the loss of any executor. Without that setting the session's warehouse folder is
+    used; raises when neither is set.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        # The warehouse folder is the session's other shared, durable location.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise ValueError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        root = f"{warehouse.rstrip('/')}/_shopflow_state"
     return root.rstrip("/")
 
 
