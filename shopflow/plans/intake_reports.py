@@ -126,3 +126,62 @@ FROM x
 WHERE date IS DISTINCT FROM expected_date OR time IS DISTINCT FROM expected_time
    OR month IS DISTINCT FROM expected_month OR year IS DISTINCT FROM expected_year
 """
+
+
+# ---------------------------------------------------------------------------------------
+# Intake job
+
+
+def run_sale_intake(
+    spark: SparkSession,
+    submissions: DataFrame,
+    catalog: DataFrame,
+    sales_path: str,
+    ledger_path: str,
+    quarantine_path: str,
+    topic_target: str | None = None,
+) -> None:
+    """Validate posts, store accepted sales, quarantine rejects and publish sale events.
+
+    The ledger (accepted posts with their new sale ids) is written first and is the
+    source for everything after it, so ids are fixed once. Posts already in the ledger
+    or the quarantine are skipped, and ledger rows missing from the sales table are
+    (re)appended, so a rerun over the same posts, or after a failure part-way, appends
+    nothing twice.
+    """
+    from shopflow.operators.messages import encode_sale_events
+    from shopflow.schemas import SALES_SCHEMA, SALES_TOPIC
+    from shopflow.session import scratch_path
+    from shopflow.sources.tables import path_exists, remove_own_folder
+    from shopflow.sources.topics import publish
+
+    posts = ops.distinct_posts(submissions)
+    for done in (ledger_path, quarantine_path):
+        if path_exists(spark, done):
+            posts = posts.join(spark.read.parquet(done).select("submission_id"), "submission_id", "left_anti")
+    checked = ops.validate(posts, catalog)
+    checked.where(F.col("reject_reason").isNotNull()).select(*submissions.columns, "reject_reason").write.mode(
+        "append"
+    ).parquet(quarantine_path)
+    sales = (
+        spark.read.parquet(sales_path)
+        if path_exists(spark, sales_path)
+        else spark.createDataFrame([], SALES_SCHEMA)
+    )
+    if path_exists(spark, ledger_path):
+        sales = sales.select("id").unionByName(spark.read.parquet(ledger_path).select("id"))
+    accepted = checked.where(F.col("reject_reason").isNull())
+    ops.enrich(ops.assign_sale_ids(accepted, sales)).write.mode("append").parquet(ledger_path)
+    ledger = spark.read.parquet(ledger_path)
+    stored = spark.read.parquet(sales_path).select("id") if path_exists(spark, sales_path) else None
+    missing = ledger if stored is None else ledger.join(stored, "id", "left_anti")
+    # Fix the set of rows to append before the append changes what "missing" means.
+    stage = scratch_path(spark, "intake-stage")
+    missing.write.parquet(stage)
+    try:
+        staged = spark.read.parquet(stage)
+        ops.sales_columns(staged).write.mode("append").parquet(sales_path)
+        if topic_target:
+            publish(encode_sale_events(staged), SALES_TOPIC, topic_target)
+    finally:
+        remove_own_folder(spark, stage)

@@ -99,3 +99,23 @@ WHERE topic = 'sales_info' AND value IS NOT NULL
 GROUP BY key, value
 HAVING COUNT(*) >= 2
 """
+
+
+# ---------------------------------------------------------------------------------------
+# Publishing jobs
+
+
+def publish_sales(sales: DataFrame, target: str) -> None:
+    """Write every sale as a keyed JSON event to topic ``sales_info`` at ``target``."""
+    from shopflow.schemas import SALES_TOPIC
+    from shopflow.sources.topics import publish
+
+    publish(ops.encode_sale_events(sales), SALES_TOPIC, target)
+
+
+def publish_sentiment(labels: DataFrame, target: str) -> None:
+    """Write every stored label as an unkeyed JSON event to topic ``sentiment_data``."""
+    from shopflow.schemas import SENTIMENT_TOPIC
+    from shopflow.sources.topics import publish
+
+    publish(ops.encode_sentiment_events(labels), SENTIMENT_TOPIC, target, key=None)

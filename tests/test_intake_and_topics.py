@@ -146,3 +146,45 @@ def test_topic_reports_run(spark, sf001):
     hist = tr.combined_sales_history(spark, sf001)
     n_sales = spark.read.parquet(f"{sf001}/purchases.parquet").count()
     assert hist.count() == n_sales + tr.decode_sale_events(spark, sf001).count()
+
+
+def test_intake_job_is_rerun_safe(spark, sf001):
+    import os
+    import tempfile
+
+    from shopflow.sources.topics import read_published
+
+    root = tempfile.mkdtemp(prefix="intake-")
+    sales_path, ledger, quarantine, topics = (os.path.join(root, n) for n in ("sales", "ledger", "quarantine", "topics"))
+    spark.read.parquet(f"{sf001}/purchases.parquet").write.parquet(sales_path)
+    subs = spark.read.parquet(f"{sf001}/submissions.parquet")
+    catalog = spark.read.parquet(f"{sf001}/product_catalog.parquet")
+    before = spark.read.parquet(sales_path).count()
+    ir.run_sale_intake(spark, subs, catalog, sales_path, ledger, quarantine, topics)
+    accepted = ir.validate_submissions(spark, sf001).where("accepted").count()
+    rejected = ir.validate_submissions(spark, sf001).where("NOT accepted").count()
+    after = spark.read.parquet(sales_path)
+    assert after.count() == before + accepted
+    assert after.select("id").distinct().count() == after.count()
+    assert spark.read.parquet(quarantine).count() == rejected
+    assert read_published(spark, topics, "sales_info").count() == accepted
+    ir.run_sale_intake(spark, subs, catalog, sales_path, ledger, quarantine, topics)
+    assert spark.read.parquet(sales_path).count() == before + accepted
+    assert read_published(spark, topics, "sales_info").count() == accepted
+
+
+def test_publishers_write_topics(spark, sf001):
+    import os
+    import tempfile
+
+    from shopflow.sources.topics import read_published
+
+    target = os.path.join(tempfile.mkdtemp(prefix="pub-"), "bus")
+    labels = spark.read.parquet(f"{sf001}/sentiment_labels.parquet")
+    tr.publish_sentiment(labels, target)
+    out = read_published(spark, target, "sentiment_data")
+    assert out.count() == labels.count() and out.where("key IS NOT NULL").count() == 0
+    sample = json.loads(out.first().value)
+    assert set(sample) == {"state", "branch", "product_name", "text", "sentiment_result"}
+    tr.publish_sales(spark.read.parquet(f"{sf001}/purchases.parquet"), target)
+    assert read_published(spark, target, "sales_info").count() == spark.read.parquet(f"{sf001}/purchases.parquet").count()
