@@ -1,7 +1,7 @@
 """Review text: sentence splitting and a lexicon sentiment scorer, as Spark expressions.
 
-The scorer is built from higher-order functions (``transform``, ``filter``,
-``aggregate``), so it runs inside whole-stage code generation with no Python worker.
+The scorer is built from regular expressions and array functions evaluated in the JVM,
+with no Python worker and no shuffle: labelling is a projection over the reviews.
 
 Rules: a review is cut into sentences at '.', '!' and '?'. Each word scores +1 or -1 from
 the lexicon, flipped when one of the two words before it is a negator. A sentence's
@@ -43,19 +43,28 @@ def sentences(text: Column) -> Column:
     return F.filter(pieces, lambda s: F.length(s) > 0)
 
 
+def _alternation(words) -> str:
+    return "(?:" + "|".join(words) + ")"
+
+
+def _count(text: Column, pattern: str) -> Column:
+    return F.size(F.regexp_extract_all(text, F.lit(pattern), 0))
+
+
 def sentence_score(sentence: Column) -> Column:
-    """Sum of word polarities in one sentence, negation applied."""
-    words = F.regexp_extract_all(F.lower(sentence), F.lit(r"([a-z]+(?:'[a-z]+)?)"), 1)
-    pos, neg, negators = (_literal_array(POSITIVE_WORDS), _literal_array(NEGATIVE_WORDS), _literal_array(NEGATORS))
-
-    def polarity(word, i):
-        base = F.when(F.array_contains(pos, word), 1).when(F.array_contains(neg, word), -1).otherwise(0)
-        # element_at is 1-based: words[i-1] is element_at(words, i).
-        prev1 = F.when(i >= 1, F.array_contains(negators, F.element_at(words, i))).otherwise(False)
-        prev2 = F.when(i >= 2, F.array_contains(negators, F.element_at(words, i - 1))).otherwise(False)
-        return F.when(prev1 | prev2, -base).otherwise(base)
-
-    return F.aggregate(F.transform(words, polarity), F.lit(0), lambda acc, x: acc + x)
+    """Sum of word polarities in one sentence, negation applied.
+
+    Four regex counts over the lower-cased sentence: opinion words of each polarity, and
+    those preceded by a negator one or two words earlier, which count the other way.
+    """
+    lowered = F.lower(sentence)
+    pos, neg, negator = _alternation(POSITIVE_WORDS), _alternation(NEGATIVE_WORDS), _alternation(NEGATORS)
+    flipped = rf"\b{negator}\s+(?:[a-z']+\s+)?"
+    positives = _count(lowered, rf"\b{pos}\b")
+    negatives = _count(lowered, rf"\b{neg}\b")
+    flipped_pos = _count(lowered, rf"{flipped}{pos}\b")
+    flipped_neg = _count(lowered, rf"{flipped}{neg}\b")
+    return positives - negatives - 2 * (flipped_pos - flipped_neg)
 
 
 def label_of(score: Column) -> Column:

@@ -181,7 +181,7 @@ def training_examples(labels: DataFrame) -> DataFrame:
     ).select("text", (F.array_position(known, F.col("sentiment_result")) - 1).cast("double").alias("label"))
 
 
-def fit_sentiment_model(labels: DataFrame, num_features: int = 1 << 18):
+def fit_sentiment_model(labels: DataFrame, num_features: int = 1 << 17, max_iter: int = 20):
     """Fit tokens + word pairs -> hashed counts -> multinomial logistic regression.
 
     Word pairs let the model learn negation ("not great"); hashing keeps the feature
@@ -197,7 +197,7 @@ def fit_sentiment_model(labels: DataFrame, num_features: int = 1 << 18):
         NGram(n=2, inputCol="_words", outputCol="_pairs"),
         SQLTransformer(statement="SELECT *, concat(_words, _pairs) AS _terms FROM __THIS__"),
         HashingTF(inputCol="_terms", outputCol="features", numFeatures=num_features),
-        LogisticRegression(maxIter=60, regParam=0.001, family="multinomial"),
+        LogisticRegression(maxIter=max_iter, regParam=0.001, family="multinomial"),
     ]
     return Pipeline(stages=stages).fit(training_examples(labels))
 

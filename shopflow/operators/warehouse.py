@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopflow.functions.parsing import is_blank
-from shopflow.operators.keys import assign_keys
+from shopflow.operators.keys import assign_keys, lookup_join
+from shopflow.session import ensure_checkpoint_dir
 
 
 
@@ -309,29 +310,36 @@ def new_member_rows(extension: DataFrame, d: Dimension, dim_schema: T.StructType
     ])
 
 
+def key_tables(dims: dict[str, DataFrame], extension: DataFrame) -> dict[str, DataFrame]:
+    """Per dimension: exact value -> key, for stored members and the new ones."""
+    out = {}
+    for d in DIMENSIONS:
+        new = extension.where(F.col("dimension") == d.table).select(
+            F.col("value").alias("_value"), F.col("new_key").alias("_key")
+        )
+        out[d.table] = resolve_keys(dims[d.table], d).unionByName(new)
+    return out
+
+
 def star_facts(sales: DataFrame, dims: dict[str, DataFrame], extension: DataFrame | None = None) -> DataFrame:
     """One fact per loadable sale with the six surrogate keys resolved.
 
     ``extension`` holds the new members for values the dimensions cannot resolve; when
-    omitted it is computed from the same sales.
+    omitted it is computed from the same sales and checkpointed once, because all six
+    lookups read it. Each lookup is broadcast when its measured size allows, so the
+    fixed dimensions add no shuffle of the sales; the review-text lookup, which grows
+    with the sales, shuffle-joins when it is large.
     """
     loadable = loadable_sales(sales)
     if extension is None:
-        extension = extend_dimensions(sales, dims)
+        ensure_checkpoint_dir(sales.sparkSession)
+        extension = extend_dimensions(sales, dims).checkpoint(eager=True)
     facts = loadable.select(
         "id", "quantity", "total_amount", "timestamp", *{d.sale_column for d in DIMENSIONS}
     )
-    for d in DIMENSIONS:
-        resolved = resolve_keys(dims[d.table], d)
-        new = extension.where(F.col("dimension") == d.table).select(
-            F.col("value").alias("_value"), F.col("new_key").alias("_key")
-        )
-        keys = resolved.unionByName(new)
-        facts = facts.join(
-            keys.withColumnRenamed("_value", d.sale_column).withColumnRenamed("_key", f"_k_{d.table}"),
-            d.sale_column,
-            "left",
-        )
+    for d, keys in zip(DIMENSIONS, key_tables(dims, extension).values()):
+        renamed = keys.withColumnRenamed("_value", d.sale_column).withColumnRenamed("_key", f"_k_{d.table}")
+        facts = lookup_join(facts, renamed, d.sale_column)
     return facts.select(
         F.col("id").cast("bigint").alias("id"),
         F.col("_k_product_dim").alias("product_id"),
