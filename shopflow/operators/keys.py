@@ -19,7 +19,7 @@ def assign_keys(
     order_cols,
     base: Column | int = 0,
     group_cols=(),
-    buckets: int = 512,
+    buckets: int = 4096,
 ) -> DataFrame:
     """Add ``key`` = base + 1, base + 2, ... , unique within each group and gap-free.
 

@@ -148,29 +148,36 @@ def current_location_totals(messages: DataFrame) -> DataFrame:
 def current_results(messages: DataFrame) -> DataFrame:
     """Present value of every analysis: the newest row per group, as JSON per analysis.
 
-    Columns: analysis, group_key (JSON of the keys), row (JSON of the whole row),
-    timestamp, partition, offset of the message it came from.
+    One scan of the result topic: each message is parsed with its analysis' schema and
+    given a group identity (analysis name + JSON of its keys); one aggregation then keeps
+    the newest row per group. Columns: analysis, group_key (JSON of the keys), row (JSON
+    of the whole row), and the timestamp, partition and offset of its message.
     """
-    parts = []
-    for name, schema in ANALYSIS_SCHEMAS.items():
-        keys = ANALYSIS_KEYS[name]
-        parsed = parse_analysis(messages, name, keep=("partition", "offset", "timestamp"))
-        fields = [f.name for f in schema.fields]
-        latest = newest_rows(parsed, keys, (*[f for f in fields if f not in keys], "timestamp", "partition", "offset"))
-        parts.append(
-            latest.select(
-                F.lit(name).alias("analysis"),
-                F.to_json(F.struct(*keys)).alias("group_key"),
-                F.to_json(F.struct(*fields), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss", "timeZone": "UTC"}).alias("row"),
-                "timestamp",
-                "partition",
-                "offset",
-            )
+    picked = on_topic(messages, ANALYSIS_TOPIC).where(F.col("key").isNotNull())
+    name = utf8(F.col("key"))
+    text = utf8(F.col("value"))
+    group_key = F.lit(None).cast("string")
+    row = F.lit(None).cast("string")
+    for analysis, schema in ANALYSIS_SCHEMAS.items():
+        raw_schema = T.StructType(
+            [T.StructField(f.name, T.StringType()) for f in schema.fields]
+            + [T.StructField("_malformed", T.StringType())]
         )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        r = F.from_json(text, raw_schema, {"columnNameOfCorruptRecord": "_malformed"})
+        ok = (name == analysis) & strip_spaces(text).startswith("{") & r.isNotNull() & r["_malformed"].isNull()
+        typed = {f.name: _typed_field(r[f.name], f).alias(f.name) for f in schema.fields}
+        keys = F.to_json(F.struct(*[typed[k] for k in ANALYSIS_KEYS[analysis]]))
+        whole = F.to_json(F.struct(*typed.values()), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss", "timeZone": "UTC"})
+        group_key = F.when(ok, keys).otherwise(group_key)
+        row = F.when(ok, whole).otherwise(row)
+    parsed = picked.select(
+        name.alias("analysis"), group_key.alias("group_key"), row.alias("row"), "timestamp", "partition", "offset"
+    ).where(F.col("row").isNotNull())
+    order = F.struct("timestamp", "partition", "offset")
+    latest = parsed.groupBy("analysis", "group_key").agg(
+        F.max_by(F.struct("row", "timestamp", "partition", "offset"), order).alias("m")
+    )
+    return latest.select("analysis", "group_key", "m.row", "m.timestamp", "m.partition", "m.offset")
 
 
 def first_message_per_key(messages: DataFrame) -> DataFrame:

@@ -194,25 +194,30 @@ def sales_by_current_branch(complete_sales: DataFrame, branch_dim: DataFrame) ->
 def branch_version_at_sale(sales: DataFrame, branch_dim: DataFrame) -> DataFrame:
     """For each timed sale, the version with its exact name valid at the sale time.
 
-    An interval join: equal names, effective_date <= ts < expiry_date (null expiry is
-    open). Among candidates the latest effective_date wins, ties to the highest key.
+    Versions are gathered per name into one small list (the dimension is fixed-size),
+    joined to the sales by name with a size-checked broadcast, and the valid version is
+    picked inside each row: effective_date <= ts < expiry_date (null expiry is open),
+    latest effective_date first, ties to the highest key. No shuffle of the sales.
     """
-    versions = branch_dim.where(F.col("effective_date").isNotNull()).select(
-        F.col("branch_name").alias("_name"),
-        F.col("branch_id").alias("_key"),
-        F.col("effective_date").alias("_from"),
-        F.col("expiry_date").alias("_to"),
+    versions = (
+        branch_dim.where(F.col("effective_date").isNotNull())
+        .groupBy(F.col("branch_name").alias("branch"))
+        .agg(
+            F.collect_list(
+                F.struct(
+                    F.col("effective_date").alias("f"),
+                    F.col("branch_id").alias("k"),
+                    F.col("expiry_date").alias("t"),
+                )
+            ).alias("_versions")
+        )
     )
     timed = sales.where(F.col("timestamp").isNotNull()).select("id", "branch", "timestamp")
-    cond = (
-        (F.col("branch") == F.col("_name"))
-        & (F.col("_from") <= F.col("timestamp"))
-        & (F.col("_to").isNull() | (F.col("_to") > F.col("timestamp")))
-    )
-    matched = timed.join(versions, cond, "left")
-    return matched.groupBy("id", "branch", "timestamp").agg(
-        F.max_by(F.col("_key"), F.struct("_from", "_key")).alias("branch_id")
-    )
+    joined = lookup_join(timed, versions, "branch")
+    ts = F.col("timestamp")
+    valid = F.filter("_versions", lambda v: (v["f"] <= ts) & (v["t"].isNull() | (v["t"] > ts)))
+    best = F.array_max(F.transform(valid, lambda v: F.struct(v["f"].alias("f"), v["k"].alias("k"))))
+    return joined.select("id", "branch", "timestamp", best["k"].alias("branch_id"))
 
 
 # ---------------------------------------------------------------------------------------

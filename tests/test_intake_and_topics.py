@@ -188,3 +188,15 @@ def test_publishers_write_topics(spark, sf001):
     assert set(sample) == {"state", "branch", "product_name", "text", "sentiment_result"}
     tr.publish_sales(spark.read.parquet(f"{sf001}/purchases.parquet"), target)
     assert read_published(spark, target, "sales_info").count() == spark.read.parquet(f"{sf001}/purchases.parquet").count()
+
+
+def test_current_results_agree_with_location_totals(spark, sf001):
+    cur = tr.current_results(spark, sf001).where("analysis = 'total_sales_per_location'")
+    totals = tr.current_location_totals(spark, sf001)
+    assert cur.count() == totals.count() > 0
+    parsed = cur.select(F.from_json("row", "state string, city string, branch string, total_quantity bigint, "
+                                           "total_sales decimal(20,2)").alias("r")).select("r.*")
+    assert parsed.exceptAll(totals).count() == 0
+    assert set(r.analysis for r in tr.current_results(spark, sf001).select("analysis").distinct().collect()) <= {
+        "total_sales_per_location", "top_products_by_revenue", "customer_purchase_trends",
+        "payment_method_distribution", "avg_customer_spending", "top_selling_products"}
