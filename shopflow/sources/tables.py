@@ -55,3 +55,40 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
         remove_own_folder(spark, staging)
+
+
+def read_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+    properties: dict | None = None,
+) -> DataFrame:
+    """Read a database table or ``(query) alias`` over JDBC.
+
+    With a numeric ``partition_column`` and bounds, the read is split into
+    ``num_partitions`` range queries that executors run in parallel; filters and column
+    selections on the result are pushed into those queries.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    if partition_column:
+        reader = (
+            reader.option("partitionColumn", partition_column)
+            .option("lowerBound", lower_bound)
+            .option("upperBound", upper_bound)
+            .option("numPartitions", num_partitions or spark.sparkContext.defaultParallelism)
+        )
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    return reader.load()
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
+    """Append rows to a database table over JDBC, one batched insert stream per partition."""
+    writer = df.write.format("jdbc").option("url", url).option("dbtable", table).mode("append")
+    for k, v in (properties or {}).items():
+        writer = writer.option(k, v)
+    writer.save()
