@@ -66,3 +66,13 @@ def lookup_join(df: DataFrame, keys: DataFrame, on, how: str = "left", max_rows:
     """
     small = keys.count() <= max_rows
     return df.join(F.broadcast(keys) if small else keys, on, how)
+
+
+def small_tables(tables: dict[str, DataFrame], max_rows: int = BROADCAST_ROW_LIMIT) -> set[str]:
+    """Names of the tables whose row count is within ``max_rows``, counted in one job."""
+    parts = [df.select(F.lit(name).alias("_table")) for name, df in tables.items()]
+    tagged = parts[0]
+    for p in parts[1:]:
+        tagged = tagged.unionByName(p)
+    counts = {r["_table"]: r["n"] for r in tagged.groupBy("_table").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return {name for name in tables if counts.get(name, 0) <= max_rows}

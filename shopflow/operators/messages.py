@@ -37,7 +37,9 @@ def decode_sale_events(messages: DataFrame, topic: str = SALES_TOPIC) -> DataFra
     src = on_topic(messages, topic).select(
         "partition", "offset", utf8(F.col("key")).alias("key"), "value"
     )
-    return explode_events(src, keep=("partition", "offset", "key"))
+    return explode_events(src, keep=("partition", "offset", "key")).select(
+        "partition", "offset", "position", "key", "id", *EVENT_FIELDS
+    )
 
 
 def decode_with_message_time(messages: DataFrame, topic: str = SALES_TOPIC) -> DataFrame:

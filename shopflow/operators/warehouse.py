@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopflow.functions.parsing import is_blank
-from shopflow.operators.keys import assign_keys, lookup_join
+from shopflow.operators.keys import assign_keys, lookup_join, small_tables
 from shopflow.session import ensure_checkpoint_dir
 
 
@@ -342,9 +342,12 @@ def star_facts(sales: DataFrame, dims: dict[str, DataFrame], extension: DataFram
     facts = loadable.select(
         "id", "quantity", "total_amount", "timestamp", *{d.sale_column for d in DIMENSIONS}
     )
-    for d, keys in zip(DIMENSIONS, key_tables(dims, extension).values()):
+    tables = key_tables(dims, extension)
+    small = small_tables(tables)
+    for d in DIMENSIONS:
+        keys = tables[d.table]
         renamed = keys.withColumnRenamed("_value", d.sale_column).withColumnRenamed("_key", f"_k_{d.table}")
-        facts = lookup_join(facts, renamed, d.sale_column)
+        facts = facts.join(F.broadcast(renamed) if d.table in small else renamed, d.sale_column, "left")
     return facts.select(
         F.col("id").cast("bigint").alias("id"),
         F.col("_k_product_dim").alias("product_id"),

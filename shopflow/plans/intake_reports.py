@@ -185,3 +185,25 @@ def run_sale_intake(
             publish(encode_sale_events(staged), SALES_TOPIC, topic_target)
     finally:
         remove_own_folder(spark, stage)
+
+
+def rejections_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct rejected posts per UTC day of receipt and reason, to watch intake quality."""
+    from shopflow.functions.calendar import sale_date
+
+    checked = ops.validate(_posts(spark, tables_dir), _catalog(spark, tables_dir))
+    return (
+        checked.where(F.col("reject_reason").isNotNull())
+        .groupBy(sale_date(F.col("received_at")).alias("received_date"), "reject_reason")
+        .agg(F.count(F.lit(1)).alias("posts"))
+    )
+
+
+REJECTIONS_BY_DAY_SQL = f"""
+WITH v AS ({VALIDATE_SUBMISSIONS_SQL}),
+p AS (SELECT DISTINCT submission_id, received_at FROM submissions)
+SELECT CAST(p.received_at AT TIME ZONE 'UTC' AS DATE) AS received_date, v.reject_reason, COUNT(*) AS posts
+FROM v JOIN p USING (submission_id)
+WHERE v.reject_reason IS NOT NULL
+GROUP BY ALL
+"""

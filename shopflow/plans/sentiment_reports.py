@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions.parsing import parse_utc_timestamp
+from shopflow.functions.text import review_label
 from shopflow.operators import sentiment as ops
 from shopflow.session import checkpoint_root, scratch_path
 from shopflow.sources.tables import path_exists, read_table, replace_partitions
@@ -291,3 +292,16 @@ SELECT sales_id, 'no_sale' AS problem, rows FROM g WHERE NOT has_sale
 UNION ALL SELECT sales_id, 'fields_differ', rows FROM g WHERE any_differs
 UNION ALL SELECT sales_id, 'repeated', rows FROM g WHERE rows > 1
 """
+
+
+def scorer_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored label: rows, rows the current scorer labels the same, and the share.
+
+    Shows how far re-scoring would move the stored labels before an upsert rewrites them.
+    """
+    labels = _labels(spark, tables_dir).where(F.col("sentiment_result").isNotNull())
+    scored = labels.select("sentiment_result", review_label(F.col("text")).alias("rescored"))
+    return scored.groupBy("sentiment_result").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("rescored") == F.col("sentiment_result")).alias("agreeing"),
+    ).withColumn("agreement", F.col("agreeing") / F.col("rows"))

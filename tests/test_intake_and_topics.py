@@ -20,6 +20,7 @@ SQL_CASES = [
     (ir, "unknown_product_submissions", ir.UNKNOWN_PRODUCT_SUBMISSIONS_SQL, False),
     (ir, "validate_submissions", ir.VALIDATE_SUBMISSIONS_SQL, False),
     (ir, "calendar_mismatches", ir.CALENDAR_MISMATCHES_SQL, False),
+    (ir, "rejections_by_day", ir.REJECTIONS_BY_DAY_SQL, False),
     (tr, "topic_partition_read", tr.TOPIC_PARTITION_READ_SQL, True),
     (tr, "first_message_per_key", tr.FIRST_MESSAGE_PER_KEY_SQL, False),
     (tr, "redelivered_sale_events", tr.REDELIVERED_SALE_EVENTS_SQL, False),
@@ -114,7 +115,7 @@ def test_decode_objects_arrays_and_junk(spark):
 
 def test_relay_round_trip(spark):
     ev = {"customer_id": 1, "product_name": "Pen é", "total_amount": "2.50"}
-    msgs = _messages(spark, [json.dumps(ev), json.dumps([ev, 3, ev]), "[]", "junk", None])
+    msgs = _messages(spark, [json.dumps(ev), json.dumps([ev, 3, ev]), "[]", "junk", None, '{"a": 1'])
     out = messages.relay_messages(msgs).orderBy("offset").collect()
     assert [r.offset for r in out] == [0, 1]
     assert json.loads(out[0].value) == [ev] and json.loads(out[1].value) == [ev, ev]

@@ -124,3 +124,10 @@ def test_predict_review_sentiment(spark, sf001):
     assert acc >= 0.7, acc
     assert pred.count() == spark.read.parquet(f"{sf001}/purchases.parquet").count()
     assert os.path.isdir(os.path.join(model_dir, "m"))
+
+
+def test_scorer_agreement(spark, sf001):
+    rows = {r.sentiment_result: r for r in sr.scorer_agreement(spark, sf001).collect()}
+    labels = spark.read.parquet(f"{sf001}/sentiment_labels.parquet").where("sentiment_result IS NOT NULL")
+    assert sum(r.rows for r in rows.values()) == labels.count()
+    assert all(0 <= r.agreement <= 1 and r.agreeing <= r.rows for r in rows.values())
