@@ -20,8 +20,15 @@ LOCATION = ("state", "city", "branch")
 
 
 def complete_events(events: DataFrame) -> DataFrame:
-    """Keep events whose fourteen fields are all present; blank strings count as present."""
-    return events.dropna(how="any", subset=list(EVENT_FIELDS))
+    """Keep events whose fourteen fields are all present; blank strings count as present.
+
+    Written as ``IS NOT NULL`` conjuncts (not ``dropna``) so that the checks reach the
+    Parquet scan as pushed filters and can skip row groups by their null counts.
+    """
+    present = F.lit(True)
+    for name in EVENT_FIELDS:
+        present = present & F.col(name).isNotNull()
+    return events.where(present)
 
 
 def _units(col: str = "quantity"):

@@ -116,3 +116,32 @@ def test_stream_star_load_matches_first_copies(spark, sf001):
     assert facts.select("id").distinct().count() == facts.count() > 0
     for col in ("product_id", "state_id", "city_id", "branch_id", "shopping_experience", "payment_method"):
         assert facts.where(F.col(col).isNull()).count() == 0
+
+
+def test_stream_star_load_restarts_equal_batch(spark, sf001):
+    from shopflow.operators import warehouse as wops
+    from shopflow.operators.messages import decode_sale_events
+    from shopflow.plans.warehouse_reports import create_tables, read_dimensions
+    from shopflow.streaming.star_load import first_copy_per_id, start_star_load
+
+    root = tempfile.mkdtemp(prefix="star-stream-")
+    msgs, paths = _split_topic(spark, sf001, os.path.join(root, "split"), parts=3)
+    inbox = os.path.join(root, "inbox")
+    os.makedirs(inbox)
+    wh = os.path.join(root, "wh")
+    dims = read_dimensions(spark, sf001)
+    create_tables(spark, wh, seed=dims)
+    for upto in (1, 2, 3, 3):
+        _arrive(paths, inbox, upto)
+        live.run_to_end([start_star_load(stream_records(spark, inbox, 1), wh, os.path.join(root, "ck"), ONCE)])
+    got = spark.read.parquet(os.path.join(wh, "sales_fact.parquet"))
+    firsts = first_copy_per_id(decode_sale_events(msgs)).drop("partition", "offset", "position")
+    want = wops.star_facts(firsts, dims)
+    cols = ["id", "quantity", "total_amount", "timestamp"]
+    assert got.count() == got.select("id").distinct().count() == want.count()
+    assert got.select(cols).exceptAll(want.select(cols)).count() == 0
+    # Keys of values already in the dimensions agree with the batch load.
+    known = dims["product_dim"].agg({"product_id": "max"}).first()[0]
+    g = got.where(F.col("product_id") <= known).select("id", "product_id")
+    w = want.where(F.col("product_id") <= known).select("id", "product_id")
+    assert g.exceptAll(w).count() == 0 and w.exceptAll(g).count() == 0
