@@ -244,3 +244,55 @@ FROM {d.table} WHERE (is_active IS NULL OR is_active) AND {d.value} IS NOT NULL
 GROUP BY {d.value} HAVING COUNT(*) >= 2"""
     for d in ops.DIMENSIONS
 )
+
+SALES_BY_CURRENT_BRANCH_SQL = """
+WITH c AS (SELECT * FROM purchases WHERE customer_id IS NOT NULL AND product_name IS NOT NULL
+             AND quantity IS NOT NULL AND state IS NOT NULL AND city IS NOT NULL AND branch IS NOT NULL
+             AND "timestamp" IS NOT NULL AND date IS NOT NULL AND time IS NOT NULL AND month IS NOT NULL
+             AND year IS NOT NULL AND shopping_experience IS NOT NULL AND payment_method IS NOT NULL
+             AND total_amount IS NOT NULL),
+act AS (SELECT branch_name, MAX(branch_id) AS k FROM branch_dim WHERE is_active GROUP BY branch_name),
+latest AS (SELECT branch_name, master_branch_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY branch_name
+    ORDER BY effective_date DESC NULLS LAST, branch_id DESC) AS rn FROM branch_dim) t WHERE rn = 1),
+mact AS (SELECT master_branch_id, MAX(branch_id) AS k FROM branch_dim WHERE is_active GROUP BY master_branch_id),
+res AS (
+  SELECT c.quantity, c.total_amount, coalesce(a.k, m.k) AS rid FROM c
+  LEFT JOIN act a ON a.branch_name = c.branch
+  LEFT JOIN latest l ON l.branch_name = c.branch
+  LEFT JOIN mact m ON m.master_branch_id = l.master_branch_id)
+SELECT r.rid AS branch_id, b.branch_name, CAST(SUM(r.quantity) AS BIGINT) AS total_quantity,
+       CAST(SUM(r.total_amount) AS DECIMAL(20,2)) AS total_sales
+FROM res r LEFT JOIN branch_dim b ON b.branch_id = r.rid
+GROUP BY r.rid, b.branch_name
+"""
+
+_NOT_NULL_CHECKS = ("id", "customer_id", "product_id", "product_name", "quantity", "state", "city", "branch",
+                    "shopping_experience")
+_LENGTH_CHECKS = (("product_name", 100), ("state", 100), ("city", 100), ("branch", 100), ("payment_method", 50))
+
+
+def _pk_sql(table: str, key: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, '{key}' AS column_name, 'primary_key' AS check_name, "
+        f"CAST(coalesce(SUM(n), 0) AS BIGINT) AS violations FROM (SELECT {key}, COUNT(*) AS n FROM {table} "
+        f"GROUP BY {key} HAVING {key} IS NULL OR COUNT(*) > 1) d"
+    )
+
+
+CONSTRAINT_AUDIT_SQL = "\nUNION ALL\n".join(
+    [
+        f"SELECT 'purchases', '{c}', 'not_null', CAST(COUNT(*) FILTER (WHERE \"{c}\" IS NULL) AS BIGINT) FROM purchases"
+        for c in _NOT_NULL_CHECKS
+    ]
+    + [
+        f"SELECT 'purchases', '{c}', 'max_length', CAST(COUNT(*) FILTER (WHERE length({c}) > {n}) AS BIGINT) FROM purchases"
+        for c, n in _LENGTH_CHECKS
+    ]
+    + [_pk_sql("purchases", "id")]
+    + [
+        f"SELECT '{d.table}', '{d.key}', 'not_null', CAST(COUNT(*) FILTER (WHERE {d.key} IS NULL) AS BIGINT) FROM {d.table}"
+        for d in ops.DIMENSIONS
+    ]
+    + [_pk_sql(d.table, d.key) for d in ops.DIMENSIONS]
+)

@@ -21,6 +21,8 @@ SQL_CASES = [
     ("branch_version_at_sale", wr.BRANCH_VERSION_AT_SALE_SQL),
     ("current_dimension_members", wr.CURRENT_DIMENSION_MEMBERS_SQL),
     ("dimension_value_conflicts", wr.DIMENSION_VALUE_CONFLICTS_SQL),
+    ("sales_by_current_branch", wr.SALES_BY_CURRENT_BRANCH_SQL),
+    ("constraint_audit", wr.CONSTRAINT_AUDIT_SQL),
 ]
 
 
