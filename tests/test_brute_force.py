@@ -9,6 +9,7 @@ import math
 import re
 
 import pyarrow.parquet as pq
+import pytest
 
 from shopflow.plans import intake_reports as ir
 from shopflow.plans import sentiment_reports as sr
@@ -80,7 +81,9 @@ def _events(tables_dir, topic="sales_info"):
                 yield m, pos, e
 
 
-def test_decode_sale_events(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_decode_sale_events(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     expected = []
     for m, pos, e in _events(sf001):
         date = e.get("date")
@@ -200,3 +203,121 @@ def test_apply_dimension_changes(spark, sf001):
         active = [r for r in out if r.master_branch_id == m and r.is_active]
         assert len(active) == 1 and active[0].expiry_date is None
     assert math.isclose(len(out), len(dim) + len(kept))
+
+
+def _blank(v):
+    return v is None or not str(v).strip(SPACE)
+
+
+DIMS = (
+    ("product_dim", "product_id", "product_name", "master_product_id", "product_name", "product_id"),
+    ("state_dim", "state_id", "state_name", "master_state_id", "state", "state_id"),
+    ("city_dim", "city_id", "city_name", "master_branch_id", "city", "city_id"),
+    ("branch_dim", "branch_id", "branch_name", "master_branch_id", "branch", "branch_id"),
+    ("shopping_dim", "experience_id", "shopping_experience", "master_shopping_id", "shopping_experience", "shopping_experience"),
+    ("payment_method_dim", "payment_id", "payment_method", "master_payment_id", "payment_method", "payment_method"),
+)
+
+
+def _resolver(rows, key, value, master, follow):
+    """value -> key by the load rules, or None when the value needs a new member."""
+    by_value = {}
+    for r in rows:
+        by_value.setdefault(r[value], []).append(r)
+    active_of_master = {}
+    for r in rows:
+        if r["is_active"] is True and r[master] is not None:
+            active_of_master[r[master]] = max(active_of_master.get(r[master], r[key]), r[key])
+    earliest = dt.datetime.min.replace(tzinfo=dt.timezone.utc)
+
+    def resolve(v):
+        cands = by_value.get(v, [])
+        if not cands:
+            return None
+        act = [r[key] for r in cands if r["is_active"] is True]
+        if not follow:
+            return max(act) if act else max(r[key] for r in cands)
+        if act:
+            return max(act)
+        latest = max(cands, key=lambda r: (r["effective_date"] or earliest, r[key]))
+        succ = active_of_master.get(latest[master])
+        if succ is not None:
+            return succ
+        live = [active_of_master[r[master]] for r in cands if r[master] in active_of_master]
+        return max(live) if live else None
+
+    return resolve
+
+
+def _loadable(r):
+    return (all(not _blank(r[c]) for c in ("product_name", "state", "city", "branch", "shopping_experience", "payment_method"))
+            and r["quantity"] not in (None, 0) and r["total_amount"] is not None)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_star_schema_load_and_extension(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
+    sales = [r for r in _table(sf001, "purchases") if _loadable(r)]
+    facts = {r.id: r for r in wr.star_schema_load(spark, sf001).collect()}
+    ext = wr.extend_dimensions(spark, sf001).collect()
+    assert set(facts) == {r["id"] for r in sales}
+    for table, key, value, master, col, fact_col in DIMS:
+        rows = _table(sf001, table)
+        resolve = _resolver(rows, key, value, master, table == "branch_dim")
+        top = max(r[key] for r in rows)
+        unseen = {}
+        for r in sales:
+            k = resolve(r[col])
+            got = getattr(facts[r["id"]], fact_col)
+            if k is None:
+                assert got > top
+                assert unseen.setdefault(r[col], got) == got
+            else:
+                assert got == k, (table, r[col], got, k)
+        first_seen = {}
+        for r in sales:
+            if r[col] in unseen and r["timestamp"] is not None:
+                t = r["timestamp"].astimezone(dt.timezone.utc).replace(tzinfo=None)
+                first_seen[r[col]] = min(first_seen.get(r[col], t), t)
+        mine = {e.value: e for e in ext if e.dimension == table}
+        assert set(mine) == set(unseen), table
+        for v, e in mine.items():
+            assert e.new_key == unseen[v] == e.master_id and e.is_active is True
+            assert e.effective_date == first_seen.get(v)
+        assert len({e.new_key for e in mine.values()}) == len(mine)
+
+
+def test_split_analysis_and_present_values(spark, sf001):
+    rows, latest = [], {}
+    for m in _table(sf001, "topic_messages"):
+        if m["topic"] != "aggregated_analysis_data" or m["key"] is None or m["value"] is None:
+            continue
+        if m["key"].decode("utf-8", "replace") != "total_sales_per_location":
+            continue
+        try:
+            doc = json.loads(m["value"].decode("utf-8", "replace"))
+        except ValueError:
+            continue
+        if not isinstance(doc, dict):
+            continue
+        strs = [doc.get(k) if isinstance(doc.get(k), str) or doc.get(k) is None else json.dumps(doc.get(k))
+                for k in ("state", "city", "branch")]
+        q = doc.get("total_quantity")
+        q = None if isinstance(q, bool) or q is None else (int(str(q)) if INT_RE.match(str(q).strip()) else None)
+        s = doc.get("total_sales")
+        s = None if s is None or isinstance(s, bool) else _money(s, strict=False)
+        rows.append((m["partition"], m["offset"], *strs, q, canon(s)))
+        order = (m["timestamp"], m["partition"], m["offset"])
+        if tuple(strs) not in latest or order > latest[tuple(strs)][0]:
+            latest[tuple(strs)] = (order, q, canon(s))
+    assert_same_rows(spark_rows(tr.split_analysis_messages(spark, sf001)), rows)
+    assert_same_rows(spark_rows(tr.current_location_totals(spark, sf001)),
+                     [(*k, q, s) for k, (_, q, s) in latest.items()])
+
+
+def test_explode_relayed_events(spark, sf001):
+    expected = []
+    for m, pos, e in _events(sf001, topic="processed_sales_info"):
+        expected.append((m["partition"], m["offset"], pos))
+    got = [r[:3] for r in spark_rows(tr.explode_relayed_events(spark, sf001))]
+    assert_same_rows(got, expected)
