@@ -227,11 +227,20 @@ def branch_version_at_sale(sales: DataFrame, branch_dim: DataFrame) -> DataFrame
 def loadable_sales(sales: DataFrame) -> DataFrame:
     """Sales the star load accepts: text fields present and not blank, quantity not 0,
     amount present."""
-    ok = F.lit(True)
+    return load_reject_reason(sales).where(F.col("reject_reason").isNull()).drop("reject_reason")
+
+
+def load_reject_reason(sales: DataFrame) -> DataFrame:
+    """Each sale with the first star-load rule it breaks, or null when it loads."""
+    blank = F.lit(False)
     for name in ("product_name", "state", "city", "branch", "shopping_experience", "payment_method"):
-        ok = ok & ~is_blank(F.col(name))
-    ok = ok & F.col("quantity").isNotNull() & (F.col("quantity") != 0) & F.col("total_amount").isNotNull()
-    return sales.where(ok)
+        blank = blank | is_blank(F.col(name))
+    reason = (
+        F.when(blank, "blank_field")
+        .when(F.col("quantity").isNull() | (F.col("quantity") == 0), "no_quantity")
+        .when(F.col("total_amount").isNull(), "no_amount")
+    )
+    return sales.withColumn("reject_reason", reason)
 
 
 def dimension_values(sales: DataFrame) -> DataFrame:

@@ -51,6 +51,14 @@ def extend_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.extend_dimensions(_sales(spark, tables_dir), read_dimensions(spark, tables_dir))
 
 
+def star_load_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales the star load skips, counted per first failed rule, with their revenue."""
+    checked = ops.load_reject_reason(_sales(spark, tables_dir)).where(F.col("reject_reason").isNotNull())
+    return checked.groupBy("reject_reason").agg(
+        F.count(F.lit(1)).alias("sales"), F.sum("total_amount").cast("decimal(20,2)").alias("total_sales")
+    )
+
+
 def star_schema_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.star_facts(_sales(spark, tables_dir), read_dimensions(spark, tables_dir))
 
@@ -296,3 +304,17 @@ CONSTRAINT_AUDIT_SQL = "\nUNION ALL\n".join(
     ]
     + [_pk_sql(d.table, d.key) for d in ops.DIMENSIONS]
 )
+
+STAR_LOAD_REJECTS_SQL = """
+WITH r AS (
+  SELECT total_amount, CASE
+    WHEN """ + " OR ".join(
+    f"regexp_matches(coalesce({c}, ''), '^[\\s\\p{{Z}}]*$')"
+    for c in ("product_name", "state", "city", "branch", "shopping_experience", "payment_method")
+) + """ THEN 'blank_field'
+    WHEN quantity IS NULL OR quantity = 0 THEN 'no_quantity'
+    WHEN total_amount IS NULL THEN 'no_amount' END AS reject_reason
+  FROM purchases)
+SELECT reject_reason, COUNT(*) AS sales, CAST(SUM(total_amount) AS DECIMAL(20,2)) AS total_sales
+FROM r WHERE reject_reason IS NOT NULL GROUP BY reject_reason
+"""

@@ -321,3 +321,27 @@ def test_explode_relayed_events(spark, sf001):
         expected.append((m["partition"], m["offset"], pos))
     got = [r[:3] for r in spark_rows(tr.explode_relayed_events(spark, sf001))]
     assert_same_rows(got, expected)
+
+
+def test_sale_intake(spark, sf001):
+    catalog = {}
+    for r in _table(sf001, "product_catalog"):
+        catalog[r["product_name"]] = min(catalog.get(r["product_name"], r["product_id"]), r["product_id"])
+    posts = {r["submission_id"]: r for r in _table(sf001, "submissions")}
+    fields = ("product_name", "quantity", "state", "city", "branch", "shopping_experience", "payment_method", "total_amount")
+    expected = {}
+    for sid, r in posts.items():
+        q, a = _int(r["quantity"]), _money(r["total_amount"])
+        if any(_blank(r[f]) for f in fields) or q in (None, 0) or a is None or r["product_name"] not in catalog:
+            continue
+        ts = r["received_at"].astimezone(dt.timezone.utc).replace(tzinfo=None)
+        time = ts.strftime("%H:%M:%S") + (f".{ts.microsecond:06d}" if ts.microsecond else "")
+        expected[sid] = (r["customer_id"], catalog[r["product_name"]], r["product_name"], q, r["state"], r["city"],
+                         r["branch"], ts, ts.date(), time, ts.month, ts.year, r["shopping_experience"],
+                         r["payment_method"], canon(a))
+    got = spark_rows(ir.sale_intake(spark, sf001))
+    top = max(r["id"] for r in _table(sf001, "purchases"))
+    assert sorted(r[0] for r in got) == sorted(expected)
+    assert len({r[1] for r in got}) == len(got) and min(r[1] for r in got) > top
+    for r in got:
+        assert r[2:] == expected[r[0]], r

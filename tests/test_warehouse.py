@@ -23,6 +23,7 @@ SQL_CASES = [
     ("dimension_value_conflicts", wr.DIMENSION_VALUE_CONFLICTS_SQL),
     ("sales_by_current_branch", wr.SALES_BY_CURRENT_BRANCH_SQL),
     ("constraint_audit", wr.CONSTRAINT_AUDIT_SQL),
+    ("star_load_rejects", wr.STAR_LOAD_REJECTS_SQL),
 ]
 
 
