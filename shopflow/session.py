@@ -7,7 +7,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on. UTC keeps event-time buckets and calendar parts stable;
-# adaptive execution coalesces small shuffles and splits skewed join partitions at run time.
+# adaptive execution coalesces small shuffles and splits skewed join partitions at run time;
+# streaming state lives in RocksDB off the JVM heap, so large running aggregates spill to
+# local disk and are snapshotted to the checkpoint instead of filling executor memory.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -15,6 +17,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
