@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shopflow.functions.parsing import parse_utc_timestamp
 from shopflow.functions.text import review_label
 from shopflow.operators import sentiment as ops
-from shopflow.session import checkpoint_root, scratch_path
+from shopflow.session import scratch_path
 from shopflow.sources.tables import path_exists, read_table, replace_partitions
 
 # Bookmark and window used by the registered incremental and upsert reports.
@@ -104,9 +104,13 @@ def upsert_sentiment_labels(spark: SparkSession, tables_dir: str, window=DEFAULT
 
 
 def predict_review_sentiment(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
-    """Fit a text classifier on the stored labels, save it, and predict every sale's label."""
+    """Fit a text classifier on the stored labels, save it, and predict every sale's label.
+
+    The model is saved to ``model_path`` (which must not exist yet) or to a new folder
+    under the checkpoint root; load it later with ``PipelineModel.load``.
+    """
     model = ops.fit_sentiment_model(_labels(spark, tables_dir))
-    model.write().overwrite().save(model_path or f"{checkpoint_root(spark)}/models/review_sentiment")
+    model.write().save(model_path or scratch_path(spark, "models/review-sentiment"))
     reviews = ops.review_extract(_sales(spark, tables_dir))
     return ops.predict_labels(model, reviews).select("sales_id", "predicted")
 
@@ -152,7 +156,8 @@ def read_bookmark(spark: SparkSession, bookmark_path: str) -> dt.datetime | None
 
 
 def write_bookmark(spark: SparkSession, bookmark_path: str, value: dt.datetime) -> None:
-    spark.createDataFrame([(value,)], "bookmark timestamp").write.mode("overwrite").parquet(bookmark_path)
+    """Record a new bookmark. The log is append-only; the bookmark is its greatest value."""
+    spark.createDataFrame([(value,)], "bookmark timestamp").write.mode("append").parquet(bookmark_path)
 
 
 def run_incremental_sentiment(

@@ -46,7 +46,7 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_
     folder owned by this run), then copied with dynamic partition overwrite: untouched
     partitions stay as they are, and touched ones change together when the job commits.
     """
-    df.write.mode("overwrite").parquet(staging)
+    df.write.parquet(staging)
     staged = spark.read.parquet(staging)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
