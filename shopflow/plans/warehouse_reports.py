@@ -154,9 +154,11 @@ def run_star_load(spark: SparkSession, sales: DataFrame, warehouse: str) -> None
     ops.extend_dimensions(sales, dims).write.parquet(stage)
     try:
         extension = spark.read.parquet(stage)
+        grown = {r["dimension"] for r in extension.groupBy("dimension").count().collect()}
         for d in ops.DIMENSIONS:
-            rows = ops.new_member_rows(extension, d, dims[d.table].schema)
-            rows.write.mode("append").parquet(table_path(warehouse, d.table))
+            if d.table in grown:
+                rows = ops.new_member_rows(extension, d, dims[d.table].schema)
+                rows.write.mode("append").parquet(table_path(warehouse, d.table))
         dims = read_warehouse(spark, warehouse)
         facts = ops.star_facts(sales, dims, extension=extension.where(F.lit(False)))
         loaded = spark.read.parquet(table_path(warehouse, star_spec.FACT_TABLE)).select("id")

@@ -162,3 +162,27 @@ def test_create_star_tables(spark, sf001):
     assert spark.read.parquet(f"{wh}/branch_dim.parquet").count() == spark.read.parquet(f"{sf001}/branch_dim.parquet").count()
     assert spark.read.parquet(f"{wh}/sales_fact.parquet").count() == 0
     assert wr.create_tables(spark, wh) == []
+
+
+def test_load_split_by_time_changes_only_key_numbers(spark, sf001):
+    sales = spark.read.parquet(f"{sf001}/purchases.parquet")
+    cut = sales.approxQuantile("id", [0.5], 0.0)[0]
+    whole, parts = (os.path.join(tempfile.mkdtemp(prefix="wh-"), "star") for _ in range(2))
+    for wh in (whole, parts):
+        wr.create_tables(spark, wh, seed=wr.read_dimensions(spark, sf001))
+    wr.run_star_load(spark, sales, whole)
+    wr.run_star_load(spark, sales.where(F.col("id") <= cut), parts)
+    wr.run_star_load(spark, sales.where(F.col("id") > cut), parts)
+
+    def values(wh):
+        facts = spark.read.parquet(f"{wh}/sales_fact.parquet")
+        out = facts.select("id", "quantity", "total_amount", "timestamp")
+        for d in ops.DIMENSIONS:
+            dim = spark.read.parquet(f"{wh}/{d.table}.parquet").select(
+                F.col(d.key).alias(d.fact_column), F.col(d.value).alias(f"v_{d.table}"))
+            out = out.join(facts.select("id", d.fact_column).join(dim, d.fact_column).drop(d.fact_column), "id")
+        return out
+
+    a, b = values(whole), values(parts)
+    assert a.count() == b.count() == ops.loadable_sales(sales).count()
+    assert a.exceptAll(b).count() == 0
