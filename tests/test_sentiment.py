@@ -131,3 +131,25 @@ def test_scorer_agreement(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/sentiment_labels.parquet").where("sentiment_result IS NOT NULL")
     assert sum(r.rows for r in rows.values()) == labels.count()
     assert all(0 <= r.agreement <= 1 and r.agreeing <= r.rows for r in rows.values())
+
+
+def test_sentiment_timer_labels_new_sales(spark, sf001):
+    import time
+
+    root = tempfile.mkdtemp(prefix="timer-")
+    labels_path, bm = os.path.join(root, "labels"), os.path.join(root, "bookmark")
+    sr.write_bookmark(spark, bm, dt.datetime(2025, 4, 15))
+    q = sr.start_sentiment_timer(spark, f"{sf001}/purchases.parquet", labels_path, bm, interval="1 second",
+                                 checkpoint=os.path.join(root, "ck"))
+    top = spark.read.parquet(f"{sf001}/purchases.parquet").agg(F.max("timestamp")).first()[0]
+    try:
+        # The timer's source never runs dry, so wait for the bookmark to reach the newest sale.
+        deadline = time.time() + 180
+        while time.time() < deadline and sr.read_bookmark(spark, bm) != top:
+            time.sleep(2)
+    finally:
+        q.stop()
+    sales = spark.read.parquet(f"{sf001}/purchases.parquet")
+    new = sales.where(F.col("timestamp") > F.lit(dt.datetime(2025, 4, 15))).count()
+    assert sr.read_labels_table(spark, labels_path).count() == new
+    assert sr.read_bookmark(spark, bm) == sales.agg(F.max("timestamp")).first()[0]
