@@ -53,10 +53,6 @@ DIMENSIONS = (
               "payment_method", "payment_method"),
 )
 DIMENSION_BY_TABLE = {d.table: d for d in DIMENSIONS}
-FACT_COLUMNS = (
-    "id", "product_id", "quantity", "state_id", "city_id", "branch_id",
-    "shopping_experience", "payment_method", "total_amount", "timestamp",
-)
 
 
 def _active(col: str = "is_active") -> Column:

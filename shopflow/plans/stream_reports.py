@@ -10,11 +10,10 @@ continuously over Kafka or a growing folder with a processing-time trigger.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopflow.schemas import ANALYSIS_TOPIC
 from shopflow.session import scratch_path
-from shopflow.sources.tables import read_table, table_path
+from shopflow.sources.tables import table_path
 from shopflow.sources.topics import read_published, stream_records
 from shopflow.streaming import live
 from shopflow.streaming.relay import start_relay
