@@ -207,3 +207,10 @@ FROM v JOIN p USING (submission_id)
 WHERE v.reject_reason IS NOT NULL
 GROUP BY ALL
 """
+
+REJECTED_SUBMISSION_SUMMARY_SQL = f"""
+SELECT reject_reason, COUNT(*) AS posts
+FROM ({VALIDATE_SUBMISSIONS_SQL}) v
+WHERE reject_reason IS NOT NULL
+GROUP BY reject_reason
+"""

@@ -19,6 +19,7 @@ SQL_CASES = [
     (ir, "product_id_lookup", ir.PRODUCT_ID_LOOKUP_SQL, False),
     (ir, "unknown_product_submissions", ir.UNKNOWN_PRODUCT_SUBMISSIONS_SQL, False),
     (ir, "validate_submissions", ir.VALIDATE_SUBMISSIONS_SQL, False),
+    (ir, "rejected_submission_summary", ir.REJECTED_SUBMISSION_SUMMARY_SQL, False),
     (ir, "calendar_mismatches", ir.CALENDAR_MISMATCHES_SQL, False),
     (ir, "rejections_by_day", ir.REJECTIONS_BY_DAY_SQL, False),
     (tr, "topic_partition_read", tr.TOPIC_PARTITION_READ_SQL, True),
