@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.functions.calendar import sale_date
 from shopflow.operators import intake as ops
-from shopflow.sources.tables import read_table
+from shopflow.operators.messages import encode_sale_events
+from shopflow.schemas import SALES_SCHEMA, SALES_TOPIC
+from shopflow.session import scratch_path
+from shopflow.sources.tables import path_exists, read_table, remove_own_folder
+from shopflow.sources.topics import publish
 
 
 def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,12 +154,6 @@ def run_sale_intake(
     (re)appended, so a rerun over the same posts, or after a failure part-way, appends
     nothing twice.
     """
-    from shopflow.operators.messages import encode_sale_events
-    from shopflow.schemas import SALES_SCHEMA, SALES_TOPIC
-    from shopflow.session import scratch_path
-    from shopflow.sources.tables import path_exists, remove_own_folder
-    from shopflow.sources.topics import publish
-
     posts = ops.distinct_posts(submissions)
     for done in (ledger_path, quarantine_path):
         if path_exists(spark, done):
@@ -189,8 +188,6 @@ def run_sale_intake(
 
 def rejections_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct rejected posts per UTC day of receipt and reason, to watch intake quality."""
-    from shopflow.functions.calendar import sale_date
-
     checked = ops.validate(_posts(spark, tables_dir), _catalog(spark, tables_dir))
     return (
         checked.where(F.col("reject_reason").isNotNull())

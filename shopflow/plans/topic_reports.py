@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.operators import messages as ops
-from shopflow.schemas import ANALYSIS_TOPIC
+from shopflow.schemas import ANALYSIS_TOPIC, SALES_TOPIC, SENTIMENT_TOPIC
 from shopflow.sources.tables import read_table
+from shopflow.sources.topics import publish
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,15 +108,9 @@ HAVING COUNT(*) >= 2
 
 def publish_sales(sales: DataFrame, target: str) -> None:
     """Write every sale as a keyed JSON event to topic ``sales_info`` at ``target``."""
-    from shopflow.schemas import SALES_TOPIC
-    from shopflow.sources.topics import publish
-
     publish(ops.encode_sale_events(sales), SALES_TOPIC, target)
 
 
 def publish_sentiment(labels: DataFrame, target: str) -> None:
     """Write every stored label as an unkeyed JSON event to topic ``sentiment_data``."""
-    from shopflow.schemas import SENTIMENT_TOPIC
-    from shopflow.sources.topics import publish
-
     publish(ops.encode_sentiment_events(labels), SENTIMENT_TOPIC, target, key=None)
