@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopflow.session import ensure_checkpoint_dir
+
 
 def assign_keys(
     df: DataFrame,
@@ -20,6 +22,7 @@ def assign_keys(
     base: Column | int = 0,
     group_cols=(),
     buckets: int = 4096,
+    materialize: bool = True,
 ) -> DataFrame:
     """Add ``key`` = base + 1, base + 2, ... , unique within each group and gap-free.
 
@@ -27,9 +30,17 @@ def assign_keys(
     an arbitrary but still unique way). ``base`` is a literal or a column, for example
     the current maximum key joined onto each row. ``group_cols`` is meant for a handful
     of groups, such as the six dimensions of a star schema.
+
+    The input is read twice (bucket counts, then numbering), so by default it is
+    checkpointed once to the shared checkpoint folder: whatever produced it (a scan of
+    the sales, a validation join) runs once, and the keys cannot change between the two
+    reads.
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     group_cols = list(group_cols)
+    if materialize:
+        ensure_checkpoint_dir(df.sparkSession)
+        df = df.checkpoint(eager=True)
     tagged = df.withColumn("_bucket", F.pmod(F.xxhash64(*order_cols), F.lit(buckets)))
     counts = tagged.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(
