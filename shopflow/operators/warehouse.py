@@ -174,7 +174,7 @@ def sales_by_current_branch(complete_sales: DataFrame, branch_dim: DataFrame) ->
         F.col("_value").alias("branch"), F.coalesce("_a", "_successor").alias("branch_id")
     )
     totals = (
-        complete_sales.join(keys, "branch", "left")
+        lookup_join(complete_sales, keys, "branch")
         .groupBy("branch_id")
         .agg(
             F.sum(F.col("quantity").cast("bigint")).alias("total_quantity"),
@@ -427,6 +427,9 @@ def apply_changes(dim_df: DataFrame, kept: DataFrame, d: Dimension) -> DataFrame
     change adds a version valid until the master's next kept change; the last stays
     active. Other columns (``is_main``) come from the master's latest stored row.
     """
+    # The kept changes feed two branches below; materialize them so the fold runs once.
+    ensure_checkpoint_dir(kept.sparkSession)
+    kept = kept.checkpoint(eager=True)
     first = kept.groupBy("master_id").agg(F.min("change_time").alias("_first_change"))
     touched = dim_df.join(first, dim_df[d.master] == first["master_id"], "left")
     expire = _active() & F.col("_first_change").isNotNull()
