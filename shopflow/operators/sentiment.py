@@ -126,7 +126,7 @@ def label_audit(labels: DataFrame, sales: DataFrame) -> DataFrame:
     """Per (sales_id, problem): 'no_sale', 'fields_differ' or 'repeated', with its row count.
 
     Each label row meets at most one sale row (ids are unique in the sales table), and
-    the per-id verdicts come from one aggregation over the joined rows.
+    the per-id findings come from one aggregation over the joined rows.
     """
     s = sales.select(
         F.col("id").alias("sales_id"),
