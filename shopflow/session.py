@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 # adaptive execution coalesces small shuffles and splits skewed join partitions at run time;
 # streaming state lives in RocksDB off the JVM heap, so large running aggregates spill to
 # local disk and are snapshotted to the checkpoint instead of filling executor memory.
+# A checkpoint keeps the provider it was created with: to resume a checkpoint written with
+# the default provider, pass that provider class in ``extra_conf``.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
