@@ -79,6 +79,11 @@ def apply_dimension_changes(spark: SparkSession, tables_dir: str, table: str = "
     return ops.apply_changes(dim, kept, d)
 
 
+def product_dimension_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole product dimension after applying its change feed as type 2 versions."""
+    return apply_dimension_changes(spark, tables_dir, table="product_dim")
+
+
 def constraint_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.constraint_audit(_sales(spark, tables_dir), read_dimensions(spark, tables_dir))
 

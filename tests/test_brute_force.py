@@ -181,27 +181,31 @@ def test_effective_dimension_changes_on_odd_rows(spark, odd_dir):
     assert_same_rows(spark_rows(wr.effective_dimension_changes(spark, odd_dir)), [tuple(canon(v) for v in r) for r in expected])
 
 
-def test_apply_dimension_changes(spark, sf001):
-    dim = _table(sf001, "branch_dim")
-    kept = _fold_changes(dim, _table(sf001, "dimension_changes"), "branch_dim", "master_branch_id", "branch_name")
-    out = wr.apply_dimension_changes(spark, sf001).collect()
-    by_key = {r.branch_id: r for r in out}
-    top = max(r["branch_id"] for r in dim)
+@pytest.mark.parametrize("table,key,value,master,query", [
+    ("branch_dim", "branch_id", "branch_name", "master_branch_id", "apply_dimension_changes"),
+    ("product_dim", "product_id", "product_name", "master_product_id", "product_dimension_changes"),
+])
+def test_apply_dimension_changes(spark, sf001, table, key, value, master, query):
+    dim = _table(sf001, table)
+    kept = _fold_changes(dim, _table(sf001, "dimension_changes"), table, master, value)
+    out = [r.asDict() for r in getattr(wr, query)(spark, sf001).collect()]
+    by_key = {r[key]: r for r in out}
+    top = max(r[key] for r in dim)
     first = {}
     for _, m, _, t, _ in kept:
         first.setdefault(m, t)
     for r in dim:
-        o = by_key[r["branch_id"]]
-        if r["is_active"] is True and r["master_branch_id"] in first:
-            assert o.is_active is False and o.expiry_date == first[r["master_branch_id"]]
+        o = by_key[r[key]]
+        if r["is_active"] is True and r[master] in first:
+            assert o["is_active"] is False and o["expiry_date"] == first[r[master]]
         else:
-            assert o.is_active == r["is_active"] and o.branch_name == r["branch_name"]
-    added = sorted((r for r in out if r.branch_id > top), key=lambda r: (r.master_branch_id, r.effective_date, r.branch_id))
-    assert [(r.master_branch_id, r.branch_name, r.effective_date) for r in added] == [
+            assert o["is_active"] == r["is_active"] and o[value] == r[value]
+    added = sorted((r for r in out if r[key] > top), key=lambda r: (r[master], r["effective_date"], r[key]))
+    assert [(r[master], r[value], r["effective_date"]) for r in added] == [
         (m, v, t) for _, m, v, t, _ in sorted(kept, key=lambda k: (k[1], k[3], k[4]))]
     for m in {k[1] for k in kept}:
-        active = [r for r in out if r.master_branch_id == m and r.is_active]
-        assert len(active) == 1 and active[0].expiry_date is None
+        active = [r for r in out if r[master] == m and r["is_active"]]
+        assert len(active) == 1 and active[0]["expiry_date"] is None
     assert math.isclose(len(out), len(dim) + len(kept))
 
 
