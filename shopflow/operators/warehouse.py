@@ -409,15 +409,41 @@ def effective_changes(changes: DataFrame, dim_df: DataFrame, d: Dimension) -> Da
     """Changes that create a new version of ``d``, after repeats, no-ops and stale ones.
 
     Spark first drops changes no later than the master's stored latest version, which
-    can never apply. The remaining changes of a master form a short ordered list that
-    is folded in one grouped pandas call, because whether a change applies depends on
-    the changes kept before it (a value can return, and changes can share a time).
+    can never apply. For a master whose remaining changes all have distinct times, the
+    rule reduces to window functions: a change applies when no earlier change left the
+    stored active values and its own value is not among them, or when one did and its
+    value differs from the previous change's. Masters with changes sharing a time need
+    the changes kept before them, so their short ordered lists are folded in one grouped
+    pandas call each.
     """
     state = _master_state(dim_df, d)
     cand = _clean_changes(changes, d.table).join(state, "master_id", "left").where(
         F.col("_latest").isNull() | (F.col("change_time") > F.col("_latest"))
     )
-    return cand.groupBy("dimension", "master_id").applyInPandas(_fold_master, _KEPT_SCHEMA)
+    per_master = Window.partitionBy("dimension", "master_id")
+    tied = cand.withColumn(
+        "_tied",
+        F.max(F.count(F.lit(1)).over(Window.partitionBy("dimension", "master_id", "change_time"))).over(per_master) > 1,
+    )
+    ordered = per_master.orderBy("change_time", "sequence")
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    in_stored = F.coalesce(F.array_contains(F.col("_active_values"), F.col("value")), F.lit(False))
+    plain = tied.where(~F.col("_tied")).select(
+        "*",
+        F.coalesce(F.min(in_stored.cast("int")).over(before), F.lit(1)).alias("_all_before_stored"),
+        F.lag("value").over(ordered).alias("_prev"),
+    )
+    kept_plain = plain.where(
+        ((F.col("_all_before_stored") == 1) & ~in_stored)
+        | ((F.col("_all_before_stored") == 0) & (F.col("value") != F.col("_prev")))
+    ).select("dimension", "master_id", "value", "change_time", "sequence")
+    kept_tied = (
+        tied.where(F.col("_tied"))
+        .drop("_tied")
+        .groupBy("dimension", "master_id")
+        .applyInPandas(_fold_master, _KEPT_SCHEMA)
+    )
+    return kept_plain.unionByName(kept_tied)
 
 
 def apply_changes(dim_df: DataFrame, kept: DataFrame, d: Dimension) -> DataFrame:
