@@ -15,7 +15,10 @@ from shopflow.streaming.live import start_preview
 
 
 def test_jdbc_round_trip(spark, sf001):
-    db = os.path.join(tempfile.mkdtemp(prefix="derby-"), "shop")
+    root = tempfile.mkdtemp(prefix="derby-")
+    db = os.path.join(root, "shop")
+    # Keep the embedded database's log beside it rather than in the working directory.
+    spark.sparkContext._jvm.java.lang.System.setProperty("derby.stream.error.file", os.path.join(root, "derby.log"))
     url = f"jdbc:derby:{db};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     sales = spark.read.parquet(f"{sf001}/purchases.parquet").select("id", "state", "quantity", "total_amount")
