@@ -21,7 +21,7 @@ SPLIT = regex.compile(
 #: A space amid other white space or at a text's end, where cutting before each space would be wrong.
 _RUN = re.compile(r"\s (?:\s|\Z)")
 #: Characters handled at once, and texts whose ids a task remembers at most.
-SLICE_CHARS, CACHE_SIZE = 4_000_000, 400_000
+SLICE_CHARS, CACHE_SIZE = 4_000_000, 1_000_000
 NO_MERGE = np.iinfo(np.int64).max
 
 
@@ -60,6 +60,8 @@ class ByteBpe:
         order = np.argsort(pairs, kind="stable")
         self.pairs, self.ranks = pairs[order], order
         self.merged = np.array([vocab[a + b] for a, b in merges], np.int64)
+        bytes_pairs = (self.byte_ids[:, None] << 32) | self.byte_ids
+        self.byte_leaves = self._leaf(bytes_pairs >> 32, bytes_pairs & 0xFFFFFFFF, np.int64(0)).ravel()
         self.split_added = re.compile("(" + "|".join(map(re.escape, self.added)) + ")") if self.added else None
         self.after_space: dict[str, bytes] = {}
 
@@ -112,8 +114,10 @@ class ByteBpe:
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
         words = [[p] if p[p[:1] == " ":].isalpha() else SPLIT.findall(p) for p in pieces]
-        distinct = dict.fromkeys(w for group in words for w in group)
-        ids = dict(zip(distinct, self._merge_all([w.encode("utf-8", "replace") for w in distinct])))
+        known = self.after_space
+        ids = {w: known.get(w[1:]) if w[:1] == " " else None for group in words for w in group}
+        fresh = [w for w, found in ids.items() if found is None]
+        ids.update(zip(fresh, self._merge_all([w.encode("utf-8", "replace") for w in fresh])))
         return [ids[g[0]] if len(g) == 1 else b"".join([ids[w] for w in g]) for g in words]
 
     def _merge_all(self, words: list[bytes]) -> list[bytes]:
@@ -146,15 +150,15 @@ class ByteBpe:
         rows = np.arange(n)
         filled = np.arange(width) < lengths[:, None]
         symbols = np.full((n, width + 1), -1, np.int64)
-        symbols[:, :width][filled] = self.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
+        data = np.frombuffer(b"".join(words), np.uint8)
+        symbols[:, :width][filled] = self.byte_ids[data]
         after = np.broadcast_to(np.minimum(np.arange(1, width + 2), width), (n, width + 1)).copy()
         before = np.broadcast_to(np.arange(-1, width), (n, width + 1)).copy()
         after[rows, np.maximum(lengths - 1, 0)] = width
         tree = np.full((n, 2 * width), NO_MERGE, np.int64)
-        pair = filled.copy()
-        pair[rows, np.maximum(lengths - 1, 0)] = False
-        r, c = np.nonzero(pair)
-        tree[r, width + c] = self._leaf(symbols[r, c], symbols[r, c + 1], c)
+        r, c = np.nonzero(filled)
+        leaves = self.byte_leaves[data[:-1] * np.int64(256) + data[1:]]
+        tree[r[:-1], width + c[:-1]] = np.where((r[1:] == r[:-1]) & (leaves != NO_MERGE), leaves | c[:-1], NO_MERGE)
         size = width
         while size > 1:
             half = size // 2
