@@ -94,39 +94,52 @@ def near_links(values: DataFrame, max_distance: int) -> DataFrame:
     key's smallest one. What these links leave apart is compared next, and only where two
     members of a key are still in different components.
     """
-    column = values.columns[0]
-    masks = plan_search(values, max_distance)
-    keyed = values.select(
-        F.col(column).alias("value"), F.posexplode(F.array(*[F.lit(m) for m in masks])).alias("mask", "bits")
-    ).select("value", "mask", F.col("value").bitwiseAND(F.col("bits")).alias("key"))
+    nodes = values.toDF("value")
+    masks = plan_search(nodes, max_distance)
+    keyed = _keyed(nodes, masks)
     shared = keyed.groupBy("mask", "key").agg(F.min("value").alias("least"), F.count("*").alias("n")).where("n > 1")
-    members = keyed.join(shared, ["mask", "key"]).select("mask", "key", "value", "least", "n").checkpoint()
-    near = _distance(F.col("value"), F.col("least")) <= max_distance
-    first = members.where("value != least").where(near).select("value", "least").distinct().checkpoint()
-    rest = _apart(members.where("n > 2").select("mask", "key", "value"), first, max_distance)
-    return first.union(rest).toDF("a", "b")
+    first = (
+        keyed.join(shared, ["mask", "key"])
+        .where((F.col("value") != F.col("least")) & (_distance(F.col("value"), F.col("least")) <= max_distance))
+        .select("value", "least")
+        .distinct()
+        .checkpoint()
+    )
+    return first.union(_apart(nodes, first, masks, max_distance)).toDF("a", "b")
+
+
+def _keyed(nodes: DataFrame, masks: list[int]) -> DataFrame:
+    """A row for each node and mask, with the bits that the mask leaves."""
+    return nodes.select("*", F.posexplode(F.array(*[F.lit(m) for m in masks])).alias("mask", "bits")).withColumn(
+        "key", F.col("value").bitwiseAND(F.col("bits"))
+    ).drop("bits")
 
 
-def _apart(members: DataFrame, links: DataFrame, max_distance: int) -> DataFrame:
-    """Near pairs of one key's members that ``links`` leave in different components.
+def _apart(nodes: DataFrame, links: DataFrame, masks: list[int], max_distance: int) -> DataFrame:
+    """Near pairs with a common key that ``links`` leave in different components.
 
-    Of a key's members, those outside its largest component meet all others; the members of
-    the largest one need not be compared among themselves.
+    Members of a key outside its main component, the one that is largest overall, meet all
+    others; the members of the main one need not be compared among themselves. Keys of two
+    members are settled by their link.
     """
     roots = connected_components(links)
-    placed = members.join(roots, F.col("value") == F.col("node"), "left").select(
-        "mask", "key", "value", F.coalesce("root", "value").alias("root")
+    sizes = roots.groupBy("root").count()
+    placed = nodes.join(roots.join(sizes, "root"), F.col("value") == F.col("node"), "left").select(
+        "value", F.coalesce("root", "value").alias("root"), F.coalesce("count", F.lit(1)).alias("size")
+    ).checkpoint()
+    keyed = _keyed(placed, masks)
+    split = (
+        keyed.groupBy("mask", "key")
+        .agg(F.count("*").alias("n"), F.min("root").alias("one"), F.max("root").alias("other"),
+             F.max(F.struct("size", "root")).alias("main"))
+        .where("n > 2 and one != other")
+        .select("mask", "key", F.col("main.root").alias("main"))
     )
-    sizes = placed.groupBy("mask", "key", "root").count()
-    largest = (
-        sizes.groupBy("mask", "key")
-        .agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("parts"))
-        .where("parts > 1")
+    minor = keyed.join(split, ["mask", "key"]).where("root != main").select(
+        "mask", "key", F.col("value").alias("a"), F.col("root").alias("own")
     )
-    open_keys = placed.join(largest, ["mask", "key"]).select("mask", "key", "value", "root", "main")
-    minor = open_keys.where("root != main").select("mask", "key", F.col("value").alias("a"), F.col("root").alias("own"))
     return (
-        minor.join(open_keys, ["mask", "key"])
+        keyed.join(minor, ["mask", "key"])
         .where((F.col("own") != F.col("root")) & (_distance(F.col("a"), F.col("value")) <= max_distance))
         .select("a", "value")
         .distinct()
