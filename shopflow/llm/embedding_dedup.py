@@ -58,7 +58,7 @@ def similar_vectors(
 
     Equal vectors are searched once and counted as often as they occur. The search is
     repeated more widely until it finds ``settings.recall`` of the links of audited vectors,
-    which are compared with all others; the last attempt compares everything.
+    which are compared with all others; the third attempt compares everything.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     rows = vectors.select(
@@ -73,14 +73,14 @@ def similar_vectors(
         .checkpoint()
     )
     audited = _audit(kinds, threshold)
-    centres = _centres(kinds, settings)
+    centres, probes = _centres(kinds, settings), settings.probes
     while True:
         found = _search_all(kinds, centres, threshold, settings).checkpoint()
         counts = found.groupBy("node").agg(F.sum("links").alias("links"))
         if settings.patience is None or _recall(counts, audited) >= settings.recall:
             break
-        wider = settings.probes * 4
-        settings = replace(settings, probes=wider, patience=settings.patience * 4 if wider < MAX_CENTRES else None)
+        widest = settings.probes > probes
+        settings = replace(settings, probes=MAX_CENTRES if widest else 4 * probes, patience=None if widest else 4 * settings.patience)
     roots = connected_components(found.select("node", "root"))
     grouped = (
         kinds.join(counts, "node", "left")
@@ -210,7 +210,11 @@ def _search_all(kinds: DataFrame, centres: dict, threshold: float, settings: Gra
     built = members.select(*SHARD, "node", "vector").groupBy(*SHARD).applyInArrow(
         lambda shard: _build(shard, settings), "node bigint, near array<bigint>"
     )
-    graph = built.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
+    # Links run both ways, so that each node can be reached from those that it names.
+    links = built.select("node", F.explode("near").alias("near"))
+    both = links.select("node", "near", F.explode(F.array(F.lit(False), F.lit(True))).alias("back"))
+    start, end = F.when(F.col("back"), F.col("near")), F.when(F.col("back"), F.col("node"))
+    graph = both.groupBy(F.coalesce(start, "node").alias("node")).agg(F.collect_set(F.coalesce(end, "near")).alias("near"))
     each = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
     index = members.join(graph, "node").select(
         *SHARD, each("chunks").alias("chunk"), "node", "vector", "copies", "near", (F.col("rank") == 0).alias("home")
