@@ -37,7 +37,7 @@ def reply_examples(
     context. Turns after the last reply form an example of the whole conversation with
     nothing to learn, so no turn is lost. Examples count from 0.
 
-    Turns stand in order of ``turn_col``, equal ones by role and text; repeated rows are
+    Turns stand in order of ``turn_col``, null first, equal ones by role and text; repeated rows are
     repeated turns. Null roles and texts count as empty; rows with a null id form one
     conversation. Control strings inside roles and texts are escaped and can be restored.
     """

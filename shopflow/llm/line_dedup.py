@@ -45,7 +45,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     suspects = halves.join(shared, "half", "left_semi").select("first.*").distinct()
     texts = lines.join(suspects, ["doc", "line"]).select(place.alias("first"), "text").distinct().checkpoint()
     earlier = _one_edit_earlier(texts).select("first").distinct()
-    # Lines that only occur once and have no earlier neighbour need no second look.
+    # A kind of line keeps its first place, or none where an earlier neighbour stands for it.
     again = kinds.where("n > 1").select("digest", "first")
     late = kinds.join(earlier, "first", "left_semi").select("digest", F.lit(None).cast(again.schema["first"].dataType).alias("first"))
     keep = again.join(late.select("digest"), "digest", "left_anti").union(late)
@@ -125,8 +125,7 @@ def _one_edit_earlier(texts: DataFrame) -> DataFrame:
     replaced = cut.groupBy("n", "gap", "key").agg(F.min("first").alias("other"), F.count("*").alias("lines")).where("lines > 1")
     by_replacing = cut.join(replaced, ["n", "gap", "key"]).select("first", "other")
     # A line that is another one without a character: either may be the earlier.
-    longer = cut.groupBy("n", "key", "first").agg(F.lit(1).alias("one")).select("n", "key", F.col("first").alias("long"))
-    pairs = whole.join(longer, ["n", "key"])
+    pairs = whole.join(cut.select("n", "key", F.col("first").alias("long")), ["n", "key"])
     by_adding = pairs.select(F.greatest("first", "long").alias("first"), F.least("first", "long").alias("other"))
     found = by_replacing.union(by_adding).where("other < first").distinct()
     other = texts.select(F.col("first").alias("other"), F.col("text").alias("other_text"))
