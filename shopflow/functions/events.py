@@ -33,19 +33,33 @@ JSON_WRITE_OPTIONS = {
 
 def utf8(col: Column) -> Column:
     """Binary to text; invalid UTF-8 sequences become U+FFFD."""
-    return col.cast("string")
+    return F.make_valid_utf8(col.cast("string"))
+
+
+def whole_json(text: Column) -> Column:
+    """The text if it is exactly one JSON value, else null.
+
+    Parsing alone ignores what follows the first value. As the only element of an array,
+    a value followed by anything is an error or gives more elements.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(T.StringType()), strict)
+    return F.when(F.size(wrapped) == 1, text)
 
 
 def json_elements(text: Column) -> Column:
-    """The elements of a JSON value as raw JSON texts.
+    """The objects of a JSON value as raw JSON texts.
 
-    An array gives its elements and an object a one-element array; anything else gives
-    null, which explodes to no rows. Broken objects are dropped when they are parsed.
+    An array gives its elements, null for those that are no objects, and an object a
+    one-element array; anything else, broken values included, gives null, which explodes to
+    no rows. A text element is no object, even where it holds the JSON text of one.
     """
     trimmed = strip_spaces(text)
-    return F.when(trimmed.startswith("["), F.from_json(text, T.ArrayType(T.StringType()))).when(
-        trimmed.startswith("{"), F.array(text)
-    )
+    raw = F.from_json(text, T.ArrayType(T.StringType()))
+    typed = F.from_json(text, T.ArrayType(T.VariantType()))
+    objects = F.transform(raw, lambda e, i: F.when(F.schema_of_variant(F.get(typed, i)).startswith("OBJECT"), e))
+    elements = F.when(trimmed.startswith("["), objects).when(trimmed.startswith("{"), F.array(text))
+    return F.when(whole_json(text).isNotNull(), elements)
 
 
 def _int(col: Column) -> Column:

@@ -14,18 +14,20 @@ from pyspark.sql import functions as F
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # ASCII decimal: optional sign, digits, optional point followed by digits.
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-# Leading or trailing white space, including the Unicode space characters.
-_EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+# Leading or trailing white space, including the Unicode space characters. The look-behind
+# starts a trailing match only at the first character of a run, so long runs inside a text
+# are read once.
+EDGE_SPACE = r"^[\s\p{Z}]+|(?<![\s\p{Z}])[\s\p{Z}]+$"
 
 
 def strip_spaces(col: Column) -> Column:
     """Remove leading and trailing white space (ASCII and Unicode)."""
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    return F.regexp_replace(col, EDGE_SPACE, "")
 
 
 def is_blank(col: Column) -> Column:
     """True when the value is null, empty or white space only."""
-    return col.isNull() | (F.length(strip_spaces(col)) == 0)
+    return col.isNull() | ~col.rlike(r"[^\s\p{Z}]")
 
 
 def parse_int(col: Column) -> Column:

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shopflow.functions.parsing import strip_spaces
+
 # Opinion words that mark a sentence as approving.
 POSITIVE_WORDS = (
     "amazing", "brilliant", "delightful", "enjoyed", "excellent", "fantastic", "friendly",
@@ -30,7 +32,6 @@ NEGATIVE_WORDS = (
 NEGATORS = ("not", "never", "no", "hardly", "isn't", "wasn't", "weren't", "don't", "didn't")
 
 SENTENCE_BREAK = r"[.!?]"
-_EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
 
 
 def _literal_array(values) -> Column:
@@ -39,7 +40,7 @@ def _literal_array(values) -> Column:
 
 def sentences(text: Column) -> Column:
     """Trimmed, non-empty pieces of ``text`` between sentence terminators (empty for null)."""
-    pieces = F.transform(F.split(F.coalesce(text, F.lit("")), SENTENCE_BREAK), lambda s: F.regexp_replace(s, _EDGE_SPACE, ""))
+    pieces = F.transform(F.split(F.coalesce(text, F.lit("")), SENTENCE_BREAK), strip_spaces)
     return F.filter(pieces, lambda s: F.length(s) > 0)
 
 

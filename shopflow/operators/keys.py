@@ -63,27 +63,3 @@ def with_max(df: DataFrame, table: DataFrame, column: str, alias: str) -> DataFr
     """Attach ``max(table.column)`` (0 when empty) to every row via a one-row cross join."""
     top = table.agg(F.coalesce(F.max(column), F.lit(0)).cast("bigint").alias(alias))
     return df.crossJoin(F.broadcast(top))
-
-
-# Largest lookup table (rows) that joins broadcast; larger ones shuffle-join instead.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def lookup_join(df: DataFrame, keys: DataFrame, on, how: str = "left", max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``df`` to a lookup table, broadcasting it only when its counted size is small.
-
-    The row count is measured, not estimated, so a lookup that grows with the data (such
-    as review texts) falls back to a shuffle join instead of exhausting executor memory.
-    """
-    small = keys.count() <= max_rows
-    return df.join(F.broadcast(keys) if small else keys, on, how)
-
-
-def small_tables(tables: dict[str, DataFrame], max_rows: int = BROADCAST_ROW_LIMIT) -> set[str]:
-    """Names of the tables whose row count is within ``max_rows``, counted in one job."""
-    parts = [df.select(F.lit(name).alias("_table")) for name, df in tables.items()]
-    tagged = parts[0]
-    for p in parts[1:]:
-        tagged = tagged.unionByName(p)
-    counts = {r["_table"]: r["n"] for r in tagged.groupBy("_table").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return {name for name in tables if counts.get(name, 0) <= max_rows}

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopflow.functions.events import event_json, explode_events, json_elements, utf8
+from shopflow.functions.events import event_json, explode_events, json_elements, utf8, whole_json
 from shopflow.functions.calendar import hour_start
 from shopflow.functions.parsing import parse_utc_timestamp, strip_spaces
 from shopflow.operators.sales import complete_events
@@ -121,7 +121,7 @@ def parse_analysis(messages: DataFrame, analysis: str, keep=("partition", "offse
     )
     text = utf8(F.col("value"))
     picked = on_topic(messages, ANALYSIS_TOPIC).where(
-        (utf8(F.col("key")) == analysis) & strip_spaces(text).startswith("{")
+        (utf8(F.col("key")) == analysis) & strip_spaces(text).startswith("{") & whole_json(text).isNotNull()
     )
     parsed = picked.select(
         *keep, F.from_json(text, raw_schema, {"columnNameOfCorruptRecord": "_malformed"}).alias("r")
@@ -155,9 +155,9 @@ def current_results(messages: DataFrame) -> DataFrame:
     the newest row per group. Columns: analysis, group_key (JSON of the keys), row (JSON
     of the whole row), and the timestamp, partition and offset of its message.
     """
-    picked = on_topic(messages, ANALYSIS_TOPIC).where(F.col("key").isNotNull())
     name = utf8(F.col("key"))
     text = utf8(F.col("value"))
+    picked = on_topic(messages, ANALYSIS_TOPIC).where(F.col("key").isNotNull() & whole_json(text).isNotNull())
     group_key = F.lit(None).cast("string")
     row = F.lit(None).cast("string")
     for analysis, schema in ANALYSIS_SCHEMAS.items():

@@ -103,16 +103,11 @@ def product_units(events: DataFrame) -> DataFrame:
 def payment_share(events: DataFrame) -> DataFrame:
     """Each payment method's revenue and share of all revenue (null when the total is 0).
 
-    The grand total is a one-row aggregate, so the cross join adds no shuffle of the
-    per-method rows and its broadcast side has a fixed size.
+    The grand total is summed over the per-method rows, so the sales are read once.
     """
-    per_method = payment_revenue(events)
-    grand = events.agg(F.sum("total_amount").alias("_grand"))
-    return per_method.crossJoin(F.broadcast(grand)).select(
-        "payment_method",
-        "total_revenue",
-        F.try_divide(F.col("total_revenue"), F.col("_grand")).cast("double").alias("share"),
-    )
+    total = F.sum("total_revenue").over(Window.partitionBy())
+    share = F.try_divide(F.col("total_revenue"), total).cast("double")
+    return payment_revenue(events).select("payment_method", "total_revenue", share.alias("share"))
 
 
 def hourly_series(events: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopflow.functions.parsing import is_blank
-from shopflow.operators.keys import assign_keys, lookup_join, small_tables
+from shopflow.operators.keys import assign_keys
 from shopflow.session import ensure_checkpoint_dir
 
 
@@ -174,7 +174,7 @@ def sales_by_current_branch(complete_sales: DataFrame, branch_dim: DataFrame) ->
         F.col("_value").alias("branch"), F.coalesce("_a", "_successor").alias("branch_id")
     )
     totals = (
-        lookup_join(complete_sales, keys, "branch")
+        complete_sales.join(keys, "branch", "left")
         .groupBy("branch_id")
         .agg(
             F.sum(F.col("quantity").cast("bigint")).alias("total_quantity"),
@@ -191,9 +191,9 @@ def branch_version_at_sale(sales: DataFrame, branch_dim: DataFrame) -> DataFrame
     """For each timed sale, the version with its exact name valid at the sale time.
 
     Versions are gathered per name into one small list (the dimension is fixed-size),
-    joined to the sales by name with a size-checked broadcast, and the valid version is
+    joined to the sales by name, and the valid version is
     picked inside each row: effective_date <= ts < expiry_date (null expiry is open),
-    latest effective_date first, ties to the highest key. No shuffle of the sales.
+    latest effective_date first, ties to the highest key.
     """
     versions = (
         branch_dim.where(F.col("effective_date").isNotNull())
@@ -209,7 +209,7 @@ def branch_version_at_sale(sales: DataFrame, branch_dim: DataFrame) -> DataFrame
         )
     )
     timed = sales.where(F.col("timestamp").isNotNull()).select("id", "branch", "timestamp")
-    joined = lookup_join(timed, versions, "branch")
+    joined = timed.join(versions, "branch", "left")
     ts = F.col("timestamp")
     valid = F.filter("_versions", lambda v: (v["f"] <= ts) & (v["t"].isNull() | (v["t"] > ts)))
     best = F.array_max(F.transform(valid, lambda v: F.struct(v["f"].alias("f"), v["k"].alias("k"))))
@@ -336,9 +336,8 @@ def star_facts(sales: DataFrame, dims: dict[str, DataFrame], extension: DataFram
 
     ``extension`` holds the new members for values the dimensions cannot resolve; when
     omitted it is computed from the same sales and checkpointed once, because all six
-    lookups read it. Each lookup is broadcast when its measured size allows, so the
-    fixed dimensions add no shuffle of the sales; the review-text lookup, which grows
-    with the sales, shuffle-joins when it is large.
+    lookups read it. Adaptive execution broadcasts a lookup only when its measured bytes
+    allow; the review-text lookup, which grows with the sales, shuffle-joins when large.
     """
     loadable = loadable_sales(sales)
     if extension is None:
@@ -348,11 +347,10 @@ def star_facts(sales: DataFrame, dims: dict[str, DataFrame], extension: DataFram
         "id", "quantity", "total_amount", "timestamp", *{d.sale_column for d in DIMENSIONS}
     )
     tables = key_tables(dims, extension)
-    small = small_tables(tables)
     for d in DIMENSIONS:
         keys = tables[d.table]
         renamed = keys.withColumnRenamed("_value", d.sale_column).withColumnRenamed("_key", f"_k_{d.table}")
-        facts = facts.join(F.broadcast(renamed) if d.table in small else renamed, d.sale_column, "left")
+        facts = facts.join(renamed, d.sale_column, "left")
     return facts.select(
         F.col("id").cast("bigint").alias("id"),
         F.col("_k_product_dim").alias("product_id"),

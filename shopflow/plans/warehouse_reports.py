@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shopflow.operators import star_spec
 from shopflow.operators import warehouse as ops
 from shopflow.operators.sales import complete_events
-from shopflow.session import checkpoint_root, scratch_path
+from shopflow.session import scratch_path
 from shopflow.sources.tables import path_exists, read_table, remove_own_folder, table_path
 
 
@@ -99,7 +99,7 @@ def dimension_value_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame
 def create_star_tables(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Create the declared tables under ``warehouse`` if absent, seeding dimensions from
     ``tables_dir`` conformed to the declared types; returns the declared columns."""
-    warehouse = warehouse or f"{checkpoint_root(spark)}/star"
+    warehouse = warehouse or scratch_path(spark, "star")
     create_tables(spark, warehouse, seed=read_dimensions(spark, tables_dir))
     return describe_tables(spark, star_spec.STAR_SCHEMA)
 

@@ -48,13 +48,9 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_
     """
     df.write.parquet(staging)
     staged = spark.read.parquet(staging)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-        remove_own_folder(spark, staging)
+    # If this fails, the staged rows stay as the only whole copy.
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    remove_own_folder(spark, staging)
 
 
 def read_jdbc(

@@ -93,13 +93,9 @@ def publish(df: DataFrame, topic: str, target: str, key: str | None = "key", val
     out = records.withColumn("timestamp", F.current_timestamp())
     if batch_id is not None:
         out = out.withColumn("writer", F.lit(writer)).withColumn("batch", F.lit(batch_id).cast("bigint"))
-        spark = df.sparkSession
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            out.write.mode("overwrite").partitionBy("topic", "writer", "batch").parquet(target)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "topic", "writer", "batch"
+        ).parquet(target)
     else:
         out.write.mode("append").partitionBy("topic").parquet(target)
 

@@ -125,11 +125,3 @@ def start_hourly_append(
         .option("checkpointLocation", checkpoint)
     )
     return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
-
-
-def start_preview(df: DataFrame, name: str, output_mode: str = "complete", sink: str = "memory") -> StreamingQuery:
-    """Show a running result: an in-memory table named ``name`` or the console."""
-    writer = df.writeStream.outputMode(output_mode).format(sink)
-    if sink == "memory":
-        writer = writer.queryName(name)
-    return writer.start()

@@ -43,14 +43,8 @@ def start_star_load(messages: DataFrame, warehouse: str, checkpoint: str, trigge
         firsts.write.mode("overwrite").parquet(stage)
         fresh = spark.read.parquet(stage)
         run_star_load(spark, fresh.drop("partition", "offset", "position"), warehouse)
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            fresh.select("id", F.lit(batch_id).cast("bigint").alias("batch")).write.mode("overwrite").partitionBy(
-                "batch"
-            ).parquet(ledger)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        loaded = fresh.select("id", F.lit(batch_id).cast("bigint").alias("batch"))
+        loaded.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(ledger)
 
     return (
         events.writeStream.foreachBatch(load_batch)

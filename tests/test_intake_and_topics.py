@@ -202,3 +202,28 @@ def test_current_results_agree_with_location_totals(spark, sf001):
     assert set(r.analysis for r in tr.current_results(spark, sf001).select("analysis").distinct().collect()) <= {
         "total_sales_per_location", "top_products_by_revenue", "customer_purchase_trends",
         "payment_method_distribution", "avg_customer_spending", "top_selling_products"}
+
+
+def test_only_whole_json_values_give_events(spark):
+    from shopflow.functions.events import json_elements
+
+    # Broken values, made up for the test.
+    texts = {
+        '{"id": 1}': 1, '[{"id": 1}, {"id": 2}]': 2, '[]': 0, '[{"id": 1}, "{\\"id\\": 2}", 3]': 1,
+        '{"id": 1} junk': None, '{"id": 1}{"id": 2}': None, '[{"id": 1}] junk': None, "{'id': 1}": None,
+        '{"id": 1}, {"id": 2}': None, '{"id": ': None, "text": None, "": None,
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "value string").select("value", json_elements(F.col("value")).alias("e"))
+    assert {r.value: None if r.e is None else sum(e is not None for e in r.e) for r in rows.collect()} == texts
+
+
+def test_long_runs_of_spaces_are_trimmed_in_linear_time(spark):
+    import time
+
+    from shopflow.functions.parsing import is_blank, strip_spaces
+
+    text = "a" + " " * 200_000 + "b"
+    frame = spark.createDataFrame([(f"  {text} 　",)], "t string")
+    start = time.perf_counter()
+    assert frame.select(strip_spaces(F.col("t")), is_blank(F.col("t"))).first()[:] == (text, False)
+    assert time.perf_counter() - start < 10

@@ -1,17 +1,11 @@
-"""JDBC round trip through embedded Derby, the generator, and the preview sink."""
+"""JDBC round trip through embedded Derby."""
 
 from __future__ import annotations
 
-import decimal
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
-from shopflow.schemas import SALES_COLUMNS
-from shopflow.sources import synthetic
 from shopflow.sources.tables import append_jdbc, read_jdbc
-from shopflow.streaming.live import start_preview
 
 
 def test_jdbc_round_trip(spark, sf001):
@@ -29,29 +23,3 @@ def test_jdbc_round_trip(spark, sf001):
     assert back.count() == sales.count()
     assert back.exceptAll(sales).count() == 0
     assert read_jdbc(spark, url, "SALES", properties=props).where("QUANTITY > 5").count() == sales.where("quantity > 5").count()
-
-
-def test_generator_ranges_and_repeatability(spark, sf001):
-    choices = synthetic.choice_lists(
-        spark.read.parquet(f"{sf001}/product_catalog.parquet"), spark.read.parquet(f"{sf001}/purchases.parquet")
-    )
-    a = synthetic.generate_sales(spark, 5000, choices, seed=3)
-    assert tuple(a.columns) == SALES_COLUMNS
-    stats = a.agg(F.min("quantity"), F.max("quantity"), F.min("total_amount"), F.max("total_amount"),
-                  F.min("customer_id"), F.max("customer_id"), F.countDistinct("id")).first()
-    assert stats[0] >= 1 and stats[1] <= 10 and stats[2] >= decimal.Decimal("10") and stats[3] <= decimal.Decimal("500")
-    assert stats[4] >= 1 and stats[5] <= 20 and stats[6] == 5000
-    assert a.where(F.col("shopping_experience").contains("{")).count() == 0
-    b = synthetic.generate_sales(spark, 5000, choices, seed=3, num_partitions=7)
-    assert a.exceptAll(b).count() == 0
-
-
-def test_preview_sink(spark, sf001):
-    from shopflow.sources.topics import stream_records
-    from shopflow.streaming.live import live_events
-    from shopflow.operators.sales import payment_revenue
-
-    q = start_preview(payment_revenue(live_events(stream_records(spark, f"{sf001}/topic_messages.parquet"))), "preview_payments")
-    q.processAllAvailable()
-    q.stop()
-    assert spark.table("preview_payments").count() > 0
