@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from shopflow.llm.bpe import text_rows
 
-BUCKETS = 2**18
+BUCKETS = 2**20
+#: Letters of the shortest and the longest beginning of a word that is a feature.
+BEGINNING = 4, 9
 #: Characters whose share in a text is a feature: capitals, digits, white space and each ASCII mark.
 _CLASS = np.zeros(256, np.int64)
 _CLASS[33:127] = np.arange(33, 127)
@@ -28,8 +30,9 @@ _WORD_BYTES = bytes(ord(" ") if 33 <= b < 65 or 90 < b < 97 or 122 < b < 127 els
 
 
 def features(text: bytes) -> np.ndarray:
-    """Hashed features of a whole text, each at most once: its words, and the shape of the text.
+    """Hashed features of a whole text, each at most once: its words, their beginnings, and the shape of the text.
 
+    Beginnings join the forms of a word that takes many endings, each of them rare.
     The shape is the share of capitals, digits, breaks and every mark, and how often words
     recur and follow themselves, each as a power of two.
     """
@@ -43,25 +46,48 @@ def features(text: bytes) -> np.ndarray:
     shares[0], shares[5], shares[6] = 0, repeats / len(words), len(distinct) / len(words)
     present = np.flatnonzero(shares)
     levels = np.clip(np.rint(-2 * np.log2(shares[present])), 0, 63).astype(np.int64)
-    return np.unique(np.concatenate([found, BUCKETS - 8192 + present * 64 + levels]))
+    return np.unique(np.concatenate([found, _beginnings(text), BUCKETS - 8192 + present * 64 + levels]))
+
+
+def _beginnings(text: bytes) -> np.ndarray:
+    """Hashes of the first letters of each word, for every length in ``BEGINNING``."""
+    shortest, longest = BEGINNING
+    letters = np.frombuffer(text.translate(_WORD_BYTES).decode("utf-8", "replace").encode("utf-32-le"), "<u4")
+    letters = np.concatenate([[32], letters, np.full(longest, 32)]).astype(np.uint64)
+    inside = letters > 32
+    at = np.flatnonzero(inside[1:] & ~inside[:-1]) + 1
+    hashes, found = np.zeros(len(at), np.uint64), []
+    for length in range(1, longest + 1):
+        going = inside[at]
+        at, hashes = at[going], hashes[going]
+        hashes = (hashes + letters[at]) * np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(29)
+        at = at + 1
+        if length >= shortest:
+            found.append(hashes)
+    return (np.concatenate(found) % np.uint64(BUCKETS - 8192)).astype(np.int64)
 
 
 @dataclass(frozen=True)
 class OrdinalModel:
-    """One weight per chosen feature, shared by all grades, and the scores at which grades begin."""
+    """For each grade from 1 on, the weights of the chosen features and the score at which it begins.
+
+    Each grade has weights of its own: what makes a text toxic is not half of what makes it poor.
+    """
 
     buckets: np.ndarray
-    weights: np.ndarray
+    weights: np.ndarray  # features x grades
     thresholds: np.ndarray
 
     def dense(self) -> np.ndarray:
-        weights = np.zeros(BUCKETS)
+        weights = np.zeros((BUCKETS, len(self.thresholds)))
         weights[self.buckets] = self.weights
         return weights
 
     def tails(self, scores: np.ndarray) -> np.ndarray:
-        """Probability of each grade from 1 on or a higher one, one column per grade."""
-        return 1 / (1 + np.exp(np.clip(self.thresholds[None] - scores[:, None], -50, 50)))
+        """Probability of each grade from 1 on or a higher one, one column per grade; it never rises."""
+        reached = 1 / (1 + np.exp(np.clip(self.thresholds[None] - scores, -50, 50)))
+        return np.minimum.accumulate(reached, axis=1)
 
 
 def fit_quality(
@@ -96,9 +122,9 @@ def fit_quality(
     rows = texts.select("text", "grade").mapInArrow(extract, "found binary, grade int").toArrow()
     grades = rows["grade"].to_numpy()
     if len(np.unique(grades)) < 2:
-        return OrdinalModel(np.zeros(0, np.int64), np.zeros(0), np.full(int(max([*grades, 0])), -50.0))
-    found = [np.frombuffer(f, "<i4") for f in rows["found"].to_pylist()]
-    return _fit(np.concatenate(found), np.repeat(np.arange(len(found)), [len(f) for f in found]), grades)
+        steps = int(max([*grades, 0]))
+        return OrdinalModel(np.zeros(0, np.int64), np.zeros((0, steps)), np.full(steps, -50.0))
+    return _fit([np.frombuffer(f.as_buffer(), "<i4") for f in rows["found"]], grades)
 
 
 def score_quality(
@@ -124,8 +150,8 @@ def score_quality(
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = shared.value.dense()
         for batch in batches:
-            scores = np.array([weights[features(t.as_py())].sum() for t in batch[1]])
-            tails = shared.value.tails(scores)
+            scores = np.array([weights[features(t.as_py())].sum(axis=0) for t in batch[1]])
+            tails = shared.value.tails(scores.reshape(batch.num_rows, weights.shape[1]))
             tail = tails[:, least_grade - 1] if tails.shape[1] >= least_grade else np.ones(len(scores))
             columns = [tails.sum(axis=1), tail, tail >= least_probability]
             yield pa.RecordBatch.from_arrays([batch[0], *map(pa.array, columns)], schema=schema)
@@ -134,43 +160,49 @@ def score_quality(
     return text_rows(docs, id_col, text_col).mapInArrow(score, columns)
 
 
-def _fit(feature: np.ndarray, row: np.ndarray, grades: np.ndarray, penalty: float = 1e-4) -> OrdinalModel:
-    """Regularised maximum likelihood over the features whose presence goes with the grade."""
-    n, steps = len(grades), int(grades.max())
-    frequency = np.bincount(feature, minlength=BUCKETS)
-    telling = np.zeros(BUCKETS, bool)
-    for grade in range(1, steps + 1):
-        share = (grades >= grade).mean()
-        hits = np.bincount(feature, (grades >= grade)[row], minlength=BUCKETS)
-        telling |= np.abs(hits - frequency * share) > 4 * np.sqrt(frequency * share * (1 - share) + 1)
-    buckets = np.flatnonzero(telling & (frequency >= 5))
+def _fit(found: list[np.ndarray], grades: np.ndarray) -> OrdinalModel:
+    """A fit for each grade from 1 on, over the features whose presence goes with reaching it."""
+    steps = int(grades.max())
+    hits = np.zeros((steps + 1, BUCKETS))
+    for features_of_text, grade in zip(found, grades):
+        hits[grade, features_of_text] += 1
+    frequency = hits.sum(axis=0)
+    telling = np.zeros((steps, BUCKETS), bool)
+    for step in range(steps):
+        share = (grades > step).mean()
+        surplus = np.abs(hits[step + 1 :].sum(axis=0) - frequency * share)
+        telling[step] = (surplus > 4 * np.sqrt(frequency * share * (1 - share) + 1)) & (frequency >= 5)
+    buckets = np.flatnonzero(telling.any(axis=0))
     place = np.full(BUCKETS, -1)
     place[buckets] = np.arange(len(buckets))
-    used = place[feature] >= 0
-    feature, row = place[feature[used]], row[used]
-    k, each = len(buckets), np.arange(n)
+    used = [p[p >= 0] for p in (place[f] for f in found)]
+    feature, row = np.concatenate(used), np.repeat(np.arange(len(used)), [len(u) for u in used])
+    weights, thresholds = np.zeros((len(buckets), steps)), np.zeros(steps)
+    for step in range(steps):
+        own = telling[step, buckets][feature]
+        weights[:, step], thresholds[step] = _fit_step(feature[own], row[own], grades > step, len(buckets))
+    return OrdinalModel(buckets, weights, thresholds)
+
+
+def _fit_step(
+    feature: np.ndarray, row: np.ndarray, reached: np.ndarray, k: int, penalty: float = 1e-4
+) -> tuple[np.ndarray, float]:
+    """Weights and threshold of regularised maximum likelihood for reaching one grade."""
+    if reached.all():
+        return np.zeros(k), -50.0
+    n, sign = len(reached), np.where(reached, 1.0, -1.0)
 
     def loss(v: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, gaps = v[:k], np.exp(np.clip(v[k + 1 :], -20, 20))
-        thresholds = v[k] + np.concatenate([[0.0], np.cumsum(gaps)])
-        scores = np.bincount(row, weights[feature], minlength=n)
-        below = 1 / (1 + np.exp(np.clip(scores[:, None] - thresholds[None], -50, 50)))
-        below = np.concatenate([np.zeros((n, 1)), below, np.ones((n, 1))], axis=1)
-        likelihood = np.maximum(below[each, grades + 1] - below[each, grades], 1e-12)
-        slope = below * (1 - below)
-        upper, lower = slope[each, grades + 1] / likelihood, slope[each, grades] / likelihood
-        of_thresholds = np.array([lower[grades == j + 1].sum() - upper[grades == j].sum() for j in range(steps)]) / n
-        tail_sums = np.cumsum(of_thresholds[::-1])[::-1]
-        of_weights = np.bincount(feature, (upper - lower)[row], minlength=k) / n + penalty * weights
-        gradient = np.concatenate([of_weights, tail_sums[:1], tail_sums[1:] * gaps])
-        return -np.log(likelihood).mean() + penalty / 2 * (weights @ weights), gradient
-
-    solution = _minimise(loss, np.zeros(k + steps))
-    thresholds = solution[k] + np.concatenate([[0.0], np.cumsum(np.exp(np.clip(solution[k + 1 :], -20, 20)))])
-    return OrdinalModel(buckets, solution[:k], thresholds)
-
-
-def _minimise(loss, v: np.ndarray, steps: int = 100, memory: int = 8) -> np.ndarray:
+        margins = sign * (np.bincount(row, v[feature], minlength=n) - v[k])
+        slope = -sign / (1 + np.exp(np.clip(margins, -50, 50))) / n
+        of_weights = np.bincount(feature, slope[row], minlength=k) + penalty * v[:k]
+        return np.logaddexp(0, -margins).mean() + penalty / 2 * (v[:k] @ v[:k]), np.append(of_weights, -slope.sum())
+
+    solution = _minimise(loss, np.zeros(k + 1))
+    return solution[:k], solution[k]
+
+
+def _minimise(loss, v: np.ndarray, steps: int = 300, memory: int = 8) -> np.ndarray:
     """Limited-memory quasi-Newton descent with step halving."""
     value, gradient = loss(v)
     past: list[tuple[np.ndarray, np.ndarray]] = []

@@ -197,3 +197,17 @@ def test_quality_separates_grades_on_new_texts(spark):
     model = quality.fit_quality(frame.where("doc_id < 600"), frame.where("doc_id < 600").select("doc_id", "grade"))
     scored = quality.score_quality(frame.where("doc_id >= 600"), model).collect()
     assert np.mean([r.accepted == (r.doc_id % 3 == 2) for r in scored]) > 0.95
+
+
+def test_quality_knows_toxic_words_by_their_beginning(spark):
+    # Made-up words: each toxic text has a form of one stem that no other text has.
+    rng = random.Random(8)
+    ending = lambda i: "".join("abcdefghij"[int(d)] for d in f"{i:04}")
+    rows = []
+    for i in range(900):
+        extra = {0: ["!!", "%%"], 1: [f"schäbig{ending(i)}"], 2: [f"wolke{ending(i)}"]}[i % 3]
+        rows.append((i, " ".join(rng.choices([f"w{j}" for j in range(80)], k=50) + extra), i % 3))
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, grade int")
+    model = quality.fit_quality(frame.where("doc_id < 600"), frame.select("doc_id", "grade"))
+    scored = quality.score_quality(frame.where("doc_id >= 600"), model).collect()
+    assert np.mean([r.accepted == (r.doc_id % 3 == 2) for r in scored]) > 0.95
