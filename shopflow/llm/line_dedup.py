@@ -18,8 +18,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Lines end at ``\\n`` and count from 0. Earlier means a smaller id, then a smaller line
     number. An edit inserts, deletes or replaces one character. A chain of lines, each one
     edit from the next, keeps those that have no earlier neighbour. Lines of fewer than
-    ``min_chars`` characters are never repeated lines, nor are those of documents with a null
-    id. Rows that share an id count as one document.
+    ``min_chars`` characters must be equal, as one edit can change what they say. Blank lines
+    are never repeated lines, nor are those of documents with a null id. Rows that share an id
+    count as one document.
 
     Each different line is represented by its first occurrence. Leaving out each character in
     turn gives the keys under which lines one edit apart meet. Two such lines also agree in
@@ -30,12 +31,13 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lines = (
         docs.where(F.col(id_col).isNotNull())
         .select(F.col(id_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("line", "text"))
-        .where(F.length("text") >= min_chars)
+        .where(F.col("text").rlike(r"\S"))
     )
     place = F.struct("doc", "line")
+    long_halves = F.when(F.length("text") >= min_chars, _halves(F.col("text")))
     # The digest stands for the whole line, so texts are not moved.
     kinds = (
-        lines.select(place.alias("place"), F.unhex(F.md5("text")).alias("digest"), _halves(F.col("text")).alias("halves"))
+        lines.select(place.alias("place"), F.unhex(F.md5("text")).alias("digest"), long_halves.alias("halves"))
         .groupBy("digest")
         .agg(F.min("place").alias("first"), F.any_value("halves").alias("halves"), F.count("*").alias("n"))
         .checkpoint()

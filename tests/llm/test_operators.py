@@ -120,13 +120,22 @@ def test_repeated_lines_match_all_pairs(spark):
         return a == b or len(a) == len(b) and a[at + 1 :] == b[at + 1 :] or len(a) + 1 == len(b) and a[at:] == b[at + 1 :]
 
     rows = [(i, "\n".join(edited(edited(rng.choice(base))) for _ in range(3))) for i in range(40)]
-    lines = [(i, j, t) for i, text in rows for j, t in enumerate(text.split("\n")) if len(t) >= 20]
-    expected = {(i, j) for k, (i, j, t) in enumerate(lines) if any(near(t, u) for *_, u in lines[:k])}
+    lines = [(i, j, t) for i, text in rows for j, t in enumerate(text.split("\n"))]
+    expected = {
+        (i, j) for k, (i, j, t) in enumerate(lines)
+        if any(t == u or min(len(t), len(u)) >= 20 and near(t, u) for *_, u in lines[:k])
+    }
     frame = spark.createDataFrame(rows + [(90, None), (91, ""), (None, "a" * 30)], "doc_id bigint, text string")
     assert {tuple(r) for r in line_dedup.repeated_lines(frame).collect()} == expected
     assert line_dedup.drop_repeated_lines(frame).count() == len(rows) + 3
 
 
+def test_short_lines_go_only_when_equal(spark):
+    rows = [(1, "Share this\n\nfirst\n \nRead on"), (2, "Share this\n\nsecond\n \nRead in"), (3, "x\nRead on\nx")]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {1: rows[0][1], 2: "\nsecond\n \nRead in", 3: "x"}
+
+
 def test_similar_vectors_match_brute_force(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(12, 16))
