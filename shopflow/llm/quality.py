@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from zlib import crc32
+from zlib import compress, crc32, decompress
 
 import numpy as np
 import pyarrow as pa
@@ -116,7 +116,8 @@ def fit_quality(
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [features(t.as_py()).astype("<i4").tobytes() for t in batch[0]]
+            # Gaps between sorted features pack well, which spares the driver's memory.
+            found = [compress(np.diff(features(t.as_py()), prepend=0).astype("<i4").tobytes(), 1) for t in batch[0]]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), batch[1]], ["found", "grade"])
 
     rows = texts.select("text", "grade").mapInArrow(extract, "found binary, grade int").toArrow()
@@ -124,7 +125,7 @@ def fit_quality(
     if len(np.unique(grades)) < 2:
         steps = int(max([*grades, 0]))
         return OrdinalModel(np.zeros(0, np.int64), np.zeros((0, steps)), np.full(steps, -50.0))
-    return _fit([np.frombuffer(f.as_buffer(), "<i4") for f in rows["found"]], grades)
+    return _fit(rows["found"], grades)
 
 
 def score_quality(
@@ -160,11 +161,12 @@ def score_quality(
     return text_rows(docs, id_col, text_col).mapInArrow(score, columns)
 
 
-def _fit(found: list[np.ndarray], grades: np.ndarray) -> OrdinalModel:
+def _fit(packed: pa.ChunkedArray, grades: np.ndarray) -> OrdinalModel:
     """A fit for each grade from 1 on, over the features whose presence goes with reaching it."""
+    unpacked = lambda: (np.cumsum(np.frombuffer(decompress(p.as_buffer()), "<i4")) for p in packed)
     steps = int(grades.max())
     hits = np.zeros((steps + 1, BUCKETS))
-    for features_of_text, grade in zip(found, grades):
+    for features_of_text, grade in zip(unpacked(), grades):
         hits[grade, features_of_text] += 1
     frequency = hits.sum(axis=0)
     telling = np.zeros((steps, BUCKETS), bool)
@@ -175,7 +177,7 @@ def _fit(found: list[np.ndarray], grades: np.ndarray) -> OrdinalModel:
     buckets = np.flatnonzero(telling.any(axis=0))
     place = np.full(BUCKETS, -1)
     place[buckets] = np.arange(len(buckets))
-    used = [p[p >= 0] for p in (place[f] for f in found)]
+    used = [p[p >= 0] for p in (place[f] for f in unpacked())]
     feature, row = np.concatenate(used), np.repeat(np.arange(len(used)), [len(u) for u in used])
     weights, thresholds = np.zeros((len(buckets), steps)), np.zeros(steps)
     for step in range(steps):
