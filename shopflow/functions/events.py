@@ -36,15 +36,22 @@ def utf8(col: Column) -> Column:
     return F.make_valid_utf8(col.cast("string"))
 
 
-def whole_json(text: Column) -> Column:
-    """The text if it is exactly one JSON value, else null.
+def _wrapped(text: Column) -> Column:
+    """The value parsed as member ``v`` of an object whose last member is a digest of the text.
 
-    Parsing alone ignores what follows the first value. As the only element of an array,
-    a value followed by anything is an error or gives more elements.
+    Parsing stops where the first value is complete, so a text that goes on after its value, or
+    closes the wrapping object itself, never reaches the right digest.
     """
+    digest = F.xxhash64(text).cast("string")
+    whole = F.concat(F.lit('{"v":'), text, F.lit(',"end":"'), digest, F.lit('"}'))
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(T.StringType()), strict)
-    return F.when(F.size(wrapped) == 1, text)
+    parsed = F.from_json(whole, "v array<string>, end string", strict)
+    return F.when(parsed["end"] == digest, parsed)
+
+
+def whole_json(text: Column) -> Column:
+    """The text if it is exactly one JSON value, else null."""
+    return F.when(_wrapped(text).isNotNull(), text)
 
 
 def json_elements(text: Column) -> Column:
@@ -55,11 +62,12 @@ def json_elements(text: Column) -> Column:
     no rows. A text element is no object, even where it holds the JSON text of one.
     """
     trimmed = strip_spaces(text)
-    raw = F.from_json(text, T.ArrayType(T.StringType()))
+    whole = _wrapped(text)
     typed = F.from_json(text, T.ArrayType(T.VariantType()))
-    objects = F.transform(raw, lambda e, i: F.when(F.schema_of_variant(F.get(typed, i)).startswith("OBJECT"), e))
-    elements = F.when(trimmed.startswith("["), objects).when(trimmed.startswith("{"), F.array(text))
-    return F.when(whole_json(text).isNotNull(), elements)
+    objects = F.transform(
+        whole["v"], lambda e, i: F.when(F.schema_of_variant(F.get(typed, i)).startswith("OBJECT"), e)
+    )
+    return F.when(trimmed.startswith("["), objects).when(trimmed.startswith("{") & whole.isNotNull(), F.array(text))
 
 
 def _int(col: Column) -> Column:

@@ -11,8 +11,10 @@ negative sentences. Zero, or no text, is 'na'.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopflow.functions.parsing import strip_spaces
 
@@ -80,3 +82,14 @@ def review_label(text: Column) -> Column:
     """'positive', 'negative' or 'na' for a whole review; null or blank text is 'na'."""
     signs = F.transform(sentences(text), lambda s: F.signum(sentence_score(s)).cast("int"))
     return label_of(F.aggregate(signs, F.lit(0), lambda acc, x: acc + x))
+
+
+@F.pandas_udf(T.StringType())
+def _composed(text: pd.Series) -> pd.Series:
+    """Unicode normal form C, which Spark has no function for."""
+    return text.str.normalize("NFC")
+
+
+def normal_form(values: DataFrame, column: str, out: str) -> DataFrame:
+    """Add ``out``: the text in Unicode normal form C, without white space at its ends, in lower case."""
+    return values.withColumn(out, F.lower(strip_spaces(_composed(F.col(column)))))

@@ -11,17 +11,18 @@ hot review's partition.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopflow.functions.parsing import is_blank
+from shopflow.functions.text import normal_form
 from shopflow.operators.keys import assign_keys
 from shopflow.session import ensure_checkpoint_dir
 
 
-
 def _earliest() -> Column:
     """A time before any effective date, so a null date sorts first."""
     return F.lit("0001-01-01 00:00:00").cast("timestamp")
@@ -112,17 +113,14 @@ def resolve_keys(dim_df: DataFrame, d: Dimension) -> DataFrame:
 
     Without rename following: the highest active key, else the highest key. With it
     (branches): an active row with the name, else the active row of the master of the
-    most recently effective row with the name, else an active row of any master holding
-    the name. Values not resolvable are absent and need a new member.
+    most recently effective row with the name. Values not resolvable are absent and need a
+    new member, also where that master is closed.
     """
     if not d.follow_renames:
         return value_keys(dim_df, d)
     active = active_value_keys(dim_df, d).withColumnRenamed("_key", "_a")
     succ = successor_keys(dim_df, d).select("_value", "_successor")
-    live = live_master_keys(dim_df, d)
-    names = dim_df.select(F.col(d.value).alias("_value")).distinct()
-    out = names.join(active, "_value", "left").join(succ, "_value", "left").join(live, "_value", "left")
-    return out.select("_value", F.coalesce("_a", "_successor", "_live").alias("_key")).where(
+    return active.join(succ, "_value", "full").select("_value", F.coalesce("_a", "_successor").alias("_key")).where(
         F.col("_key").isNotNull()
     )
 
@@ -280,17 +278,38 @@ def max_keys(dims: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def once_held_values(dims: dict[str, DataFrame]) -> DataFrame:
+    """(dimension, value) of names that some master with an active row once held."""
+    parts = [
+        live_master_keys(dims[d.table], d).select(F.lit(d.table).alias("dimension"), F.col("_value").alias("value"))
+        for d in DIMENSIONS
+        if d.follow_renames
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def extend_dimensions(sales: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """New members needed to load ``sales``: one per unseen (dimension, value).
+    """New members for values that no member holds or ever held: one per (dimension, value).
+
+    A branch name counts as held while any master that had it has an active row. The load
+    itself also adds a member where the name's latest master is closed (:func:`missing_members`).
+    """
+    known = resolvable_values(dims).select("dimension", "value").unionByName(once_held_values(dims))
+    return _new_members(sales, dims, known)
 
-    A value is unseen when its dimension cannot resolve it (for branches: no active row
-    with the name and no master holding the name has an active row). New keys continue
-    each dimension's largest key; a new member is active, its own master, and effective
-    from the first sale carrying the value.
+
+def missing_members(sales: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """New members needed to load ``sales``: one per (dimension, value) that no lookup resolves."""
+    return _new_members(sales, dims, resolvable_values(dims).select("dimension", "value"))
+
+
+def _new_members(sales: DataFrame, dims: dict[str, DataFrame], known: DataFrame) -> DataFrame:
+    """A member for each value of ``sales`` that is not known.
+
+    New keys continue each dimension's largest key; a new member is active, its own master,
+    and effective from the first sale carrying the value.
     """
-    values = dimension_values(loadable_sales(sales))
-    known = resolvable_values(dims).select("dimension", "value")
-    unseen = values.join(known, ["dimension", "value"], "left_anti")
+    unseen = dimension_values(loadable_sales(sales)).join(known, ["dimension", "value"], "left_anti")
     based = unseen.join(F.broadcast(max_keys(dims)), "dimension")
     keyed = assign_keys(based, "new_key", ["value"], base=F.col("_max"), group_cols=["dimension"])
     return keyed.select(
@@ -342,7 +361,7 @@ def star_facts(sales: DataFrame, dims: dict[str, DataFrame], extension: DataFram
     loadable = loadable_sales(sales)
     if extension is None:
         ensure_checkpoint_dir(sales.sparkSession)
-        extension = extend_dimensions(sales, dims).checkpoint(eager=True)
+        extension = missing_members(sales, dims).checkpoint(eager=True)
     facts = loadable.select(
         "id", "quantity", "total_amount", "timestamp", *{d.sale_column for d in DIMENSIONS}
     )
@@ -365,6 +384,18 @@ def star_facts(sales: DataFrame, dims: dict[str, DataFrame], extension: DataFram
     )
 
 
+#: The values that a fact's six keys stand for, named as in their dimensions.
+MEMBER_VALUES = tuple(d.value for d in DIMENSIONS)
+
+
+def with_member_values(facts: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Facts with the values of the members that their keys name in place of the keys; null if none."""
+    for d in DIMENSIONS:
+        members = dims[d.table].select(F.col(d.key).alias(d.fact_column), F.col(d.value).alias(f"_{d.value}"))
+        facts = facts.join(members, d.fact_column, "left").drop(d.fact_column).withColumnRenamed(f"_{d.value}", d.value)
+    return facts
+
+
 # ---------------------------------------------------------------------------------------
 # Type 2 history
 
@@ -384,23 +415,29 @@ def _master_state(dim_df: DataFrame, d: Dimension) -> DataFrame:
     )
 
 
-_KEPT_SCHEMA = "dimension string, master_id bigint, value string, change_time timestamp, sequence bigint"
-
+def _kept_of_tied(tied: DataFrame) -> DataFrame:
+    """Fold each master's changes in order, keeping those that create a version."""
+    change = F.struct("change_time", "sequence", "value")
+    start = F.struct(
+        F.coalesce("_active_values", F.array().cast("array<string>")).alias("active"),
+        F.col("_latest").alias("latest"),
+        F.array().cast("array<struct<change_time:timestamp,sequence:bigint,value:string>>").alias("kept"),
+    )
 
-def _fold_master(pdf):
-    """Apply one master's changes in order; keep those that create a version."""
-    import pandas as pd
+    def step(state: Column, c: Column) -> Column:
+        stale = F.coalesce(c["change_time"] <= state["latest"], F.lit(False))
+        applied = F.struct(
+            F.array(c["value"]).alias("active"), c["change_time"].alias("latest"), F.array_append(state["kept"], c).alias("kept")
+        )
+        return F.when(stale | F.array_contains(state["active"], c["value"]), state).otherwise(applied)
 
-    pdf = pdf.sort_values(["change_time", "sequence"], kind="mergesort")
-    active = set(pdf["_active_values"].iloc[0]) if pdf["_active_values"].iloc[0] is not None else set()
-    latest = pdf["_latest"].iloc[0]
-    kept = []
-    for row in pdf.itertuples(index=False):
-        if row.value in active or (not pd.isna(latest) and row.change_time <= latest):
-            continue
-        kept.append((row.dimension, row.master_id, row.value, row.change_time, row.sequence))
-        active, latest = {row.value}, row.change_time
-    return pd.DataFrame(kept, columns=["dimension", "master_id", "value", "change_time", "sequence"])
+    lists = tied.groupBy("dimension", "master_id").agg(
+        F.array_sort(F.collect_list(change)).alias("changes"),
+        F.first("_active_values").alias("_active_values"),
+        F.first("_latest").alias("_latest"),
+    )
+    kept = lists.select("dimension", "master_id", F.explode(F.aggregate("changes", start, step)["kept"]).alias("c"))
+    return kept.select("dimension", "master_id", "c.value", "c.change_time", "c.sequence")
 
 
 def effective_changes(changes: DataFrame, dim_df: DataFrame, d: Dimension) -> DataFrame:
@@ -411,8 +448,8 @@ def effective_changes(changes: DataFrame, dim_df: DataFrame, d: Dimension) -> Da
     rule reduces to window functions: a change applies when no earlier change left the
     stored active values and its own value is not among them, or when one did and its
     value differs from the previous change's. Masters with changes sharing a time need
-    the changes kept before them, so their short ordered lists are folded in one grouped
-    pandas call each.
+    the changes kept before them, so their short ordered lists are folded in one
+    expression each.
     """
     state = _master_state(dim_df, d)
     cand = _clean_changes(changes, d.table).join(state, "master_id", "left").where(
@@ -435,13 +472,7 @@ def effective_changes(changes: DataFrame, dim_df: DataFrame, d: Dimension) -> Da
         ((F.col("_all_before_stored") == 1) & ~in_stored)
         | ((F.col("_all_before_stored") == 0) & (F.col("value") != F.col("_prev")))
     ).select("dimension", "master_id", "value", "change_time", "sequence")
-    kept_tied = (
-        tied.where(F.col("_tied"))
-        .drop("_tied")
-        .groupBy("dimension", "master_id")
-        .applyInPandas(_fold_master, _KEPT_SCHEMA)
-    )
-    return kept_plain.unionByName(kept_tied)
+    return kept_plain.unionByName(_kept_of_tied(tied.where(F.col("_tied"))))
 
 
 def apply_changes(dim_df: DataFrame, kept: DataFrame, d: Dimension) -> DataFrame:
@@ -576,3 +607,138 @@ def constraint_audit(sales: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def broken_fact_keys(facts: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Per fact column and key that names no row of its dimension, or is null: facts and revenue.
+
+    The six keys of a fact are stacked and counted first, so the facts are read once and only
+    distinct keys meet the dimensions.
+    """
+    stacked = facts.select(
+        F.inline(F.array(*[
+            F.struct(F.lit(d.fact_column).alias("column_name"), F.col(d.fact_column).alias("key_value")) for d in DIMENSIONS
+        ])),
+        "total_amount",
+    )
+    used = stacked.groupBy("column_name", "key_value").agg(
+        F.count(F.lit(1)).alias("facts"), F.sum("total_amount").cast("decimal(20,2)").alias("total_sales")
+    )
+    held = reduce(DataFrame.unionByName, [
+        dims[d.table].select(F.lit(d.fact_column).alias("column_name"), F.col(d.key).alias("key_value")) for d in DIMENSIONS
+    ])
+    return used.join(held, ["column_name", "key_value"], "left_anti")
+
+
+def reconcile_facts(sales: DataFrame, facts: DataFrame) -> DataFrame:
+    """Sales that the fact table misses or holds wrongly, and facts that no loadable sale backs."""
+    compared = ("quantity", "total_amount", "timestamp")
+    checked = load_reject_reason(sales).select(
+        "id", F.struct(*compared).alias("sale"), F.col("reject_reason").isNull().alias("loadable")
+    )
+    both = checked.join(facts.select("id", F.struct(*compared).alias("fact")), "id", "full")
+    loadable = F.coalesce("loadable", F.lit(False))
+    differs = ~reduce(Column.__and__, [F.col(f"sale.{c}").eqNullSafe(F.col(f"fact.{c}")) for c in compared])
+    problem = (
+        F.when(loadable & F.col("fact").isNull(), "missing")
+        .when(~loadable & F.col("fact").isNotNull(), "surplus")
+        .when(loadable & differs, "differs")
+    )
+    return both.select(
+        "id", problem.alias("problem"), F.col("sale.total_amount").alias("sale_amount"),
+        F.col("fact.total_amount").alias("fact_amount"),
+    ).where("problem IS NOT NULL")
+
+
+def member_sales_history(facts: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Monthly units and revenue per product and branch member, beside the calendar month before.
+
+    Facts are summed by key first; only these sums meet the dimensions, where all versions of a
+    member share its master.
+    """
+    month = F.trunc("timestamp", "month").alias("month")
+    by_key = facts.where("timestamp IS NOT NULL").groupBy(month, "product_id", "branch_id").agg(
+        F.sum(F.col("quantity").cast("bigint")).alias("units"), F.sum("total_amount").alias("sales")
+    )
+    current = current_members(dims)
+    masters, names = ("product_master", "branch_master"), ("product_name", "branch_name")
+    for table, master in zip(("product_dim", "branch_dim"), masters):
+        d = DIMENSION_BY_TABLE[table]
+        versions = dims[table].select(F.col(d.key).alias(d.fact_column), F.col(d.master).cast("bigint").alias(master))
+        by_key = by_key.join(versions, d.fact_column, "left")
+    totals = by_key.groupBy("month", *masters).agg(
+        F.sum("units").cast("bigint").alias("total_quantity"), F.sum("sales").cast("decimal(20,2)").alias("total_sales")
+    )
+    # A month without sales has no row, so the row before need not be the month before.
+    earlier = Window.partitionBy(*masters).orderBy("month")
+    follows = F.lag("month").over(earlier) == F.add_months("month", -1)
+    totals = totals.withColumn("previous_sales", F.when(follows, F.lag("total_sales").over(earlier)))
+    for table, master, name in zip(("product_dim", "branch_dim"), masters, names):
+        of_table = current.where(F.col("dimension") == table)
+        totals = totals.join(of_table.select(F.col("master_id").alias(master), F.col("current_value").alias(name)), master, "left")
+    return totals.select("month", *masters, *names, "total_quantity", "total_sales", "previous_sales")
+
+
+# ---------------------------------------------------------------------------------------
+# Repairs of stored facts and dimensions
+
+
+def version_keys(facts: DataFrame, history: DataFrame) -> DataFrame:
+    """Facts with ``new_branch_id``: the version of their branch that was valid at the sale.
+
+    The branch is the master of the row that ``branch_id`` names. Of several valid versions the
+    latest effective one counts, then the highest key; without any, the key stays. The few
+    versions of a master form one list, so each fact meets a single row.
+    """
+    versions = history.where("effective_date IS NOT NULL").groupBy("master_branch_id").agg(
+        F.collect_list(F.struct(F.col("effective_date").alias("f"), F.col("branch_id").alias("k"), F.col("expiry_date").alias("t"))).alias("_versions")
+    )
+    masters = history.select("branch_id", "master_branch_id").where("master_branch_id IS NOT NULL")
+    of_key = masters.join(versions, "master_branch_id").select("branch_id", "_versions")
+    ts = F.col("timestamp")
+    valid = F.filter("_versions", lambda v: (v["f"] <= ts) & (v["t"].isNull() | (v["t"] > ts)))
+    best = F.array_max(F.transform(valid, lambda v: F.struct(v["f"].alias("f"), v["k"].alias("k"))))["k"]
+    return facts.join(of_key, "branch_id", "left").withColumn("new_branch_id", F.coalesce(best, "branch_id")).drop("_versions")
+
+
+def stub_merges(dims: dict[str, DataFrame]) -> DataFrame:
+    """Members without a master (stubs) and the full member of the same name that replaces each.
+
+    Names match in Unicode normal form C, without outer white space, in lower case. An active
+    member is preferred, then the latest effective one, then the highest key.
+    """
+    parts = []
+    for d in DIMENSIONS:
+        named = normal_form(dims[d.table].where(~is_blank(F.col(d.value))), d.value, "_name")
+        rank = F.struct(
+            F.coalesce("is_active", F.lit(False)).alias("a"), F.coalesce(F.col("effective_date"), _earliest()).alias("e"), F.col(d.key).alias("k")
+        )
+        full = named.where(F.col(d.master).isNotNull()).groupBy("_name").agg(F.max(rank).alias("best"))
+        parts.append(
+            named.where(F.col(d.master).isNull()).join(full, "_name").select(
+                F.lit(d.table).alias("dimension"), F.col(d.key).cast("bigint").alias("stub_key"), F.col(d.value).alias("value"),
+                F.col("best.k").cast("bigint").alias("surviving_key"),
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
+def count_facts(merges: DataFrame, facts: DataFrame) -> DataFrame:
+    """Add the number of facts that name each stub."""
+    used = facts.select(F.inline(F.array(*[
+        F.struct(F.lit(d.table).alias("dimension"), F.col(d.fact_column).alias("stub_key")) for d in DIMENSIONS
+    ]))).groupBy("dimension", "stub_key").agg(F.count(F.lit(1)).alias("facts"))
+    return merges.join(used, ["dimension", "stub_key"], "left").withColumn("facts", F.coalesce("facts", F.lit(0)).cast("bigint"))
+
+
+def move_facts(facts: DataFrame, merges: DataFrame) -> DataFrame:
+    """Facts with surviving keys in place of stub keys; ``moved`` tells whether any key changed."""
+    moved = F.lit(False)
+    for d in DIMENSIONS:
+        survivors = merges.where(F.col("dimension") == d.table).select(F.col("stub_key").alias(d.fact_column), F.col("surviving_key").alias(f"_to_{d.table}"))
+        facts = facts.join(survivors, d.fact_column, "left")
+        moved = moved | F.col(f"_to_{d.table}").isNotNull()
+    facts = facts.withColumn("moved", moved)
+    return facts.withColumns({
+        d.fact_column: F.coalesce(f"_to_{d.table}", d.fact_column) for d in DIMENSIONS
+    }).drop(*[f"_to_{d.table}" for d in DIMENSIONS])

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions.calendar import sale_date
 from shopflow.operators import intake as ops
 from shopflow.operators.messages import encode_sale_events
-from shopflow.schemas import SALES_SCHEMA, SALES_TOPIC
-from shopflow.session import scratch_path
-from shopflow.sources.tables import path_exists, read_table, remove_own_folder
+from shopflow.schemas import SALES_TOPIC
+from shopflow.session import ensure_checkpoint_dir, scratch_path
+from shopflow.sources.committed import commit, current_version, read_committed, set_bookmark
+from shopflow.sources.tables import read_table
 from shopflow.sources.topics import publish
 
 
@@ -137,6 +141,29 @@ WHERE date IS DISTINCT FROM expected_date OR time IS DISTINCT FROM expected_time
 # Intake job
 
 
+def store_sales(spark: SparkSession, sales: DataFrame, path: str) -> None:
+    """Append sales to the table in ``path``, divided by the UTC date of the sale; create it if absent.
+
+    The date comes from ``timestamp`` alone and is null without one. Sales already stored are
+    left out; to find them, only the days that ``sales`` touch are read.
+    """
+    dated = ops.sales_columns(sales).withColumn("sale_date", sale_date(F.col("timestamp")))
+    if current_version(spark, path).number:
+        stored = read_committed(spark, path)
+        same_days = stored.join(dated.select("sale_date").distinct(), "sale_date", "left_semi")
+        known = same_days.select("id").unionByName(stored.where("sale_date IS NULL").select("id"))
+        dated = dated.join(known, "id", "left_anti")
+    commit(dated, path, partition_by=["sale_date"])
+
+
+def sales_table_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sales table stored by sale date, twice over to show that nothing repeats, and read back."""
+    path = scratch_path(spark, "sales-by-date")
+    for _ in range(2):
+        store_sales(spark, read_table(spark, tables_dir, "purchases"), path)
+    return read_committed(spark, path)
+
+
 def run_sale_intake(
     spark: SparkSession,
     submissions: DataFrame,
@@ -148,42 +175,51 @@ def run_sale_intake(
 ) -> None:
     """Validate posts, store accepted sales, quarantine rejects and publish sale events.
 
-    The ledger (accepted posts with their new sale ids) is written first and is the
-    source for everything after it, so ids are fixed once. Posts already in the ledger
-    or the quarantine are skipped, and ledger rows missing from the sales table are
-    (re)appended, so a rerun over the same posts, or after a failure part-way, appends
-    nothing twice.
+    The ledger (accepted posts with their new sale ids) is committed first and is the
+    source for everything after it, so ids are fixed once. Each later step notes how much of
+    the ledger it has handled and goes on from there: a rerun over the same posts adds
+    nothing, and one after a failure does what is missing. A folder topic gets each event
+    once; Kafka may get a batch again if the run fails right after sending it.
     """
+    accept_posts(spark, submissions, catalog, sales_path, ledger_path, quarantine_path)
+    deliver(spark, ledger_path, "sales", lambda batch, _: store_sales(spark, batch, sales_path))
+    if topic_target:
+        deliver(spark, ledger_path, "events", lambda batch, number: publish(
+            encode_sale_events(batch), SALES_TOPIC, topic_target, batch_id=number, writer="intake"))
+
+
+def accept_posts(
+    spark: SparkSession, submissions: DataFrame, catalog: DataFrame, sales_path: str, ledger_path: str, quarantine_path: str
+) -> None:
+    """Validate the posts not seen before: rejected ones go to the quarantine, others to the ledger."""
     posts = ops.distinct_posts(submissions)
-    for done in (ledger_path, quarantine_path):
-        if path_exists(spark, done):
-            posts = posts.join(spark.read.parquet(done).select("submission_id"), "submission_id", "left_anti")
-    checked = ops.validate(posts, catalog)
-    checked.where(F.col("reject_reason").isNotNull()).select(*submissions.columns, "reject_reason").write.mode(
-        "append"
-    ).parquet(quarantine_path)
-    sales = (
-        spark.read.parquet(sales_path)
-        if path_exists(spark, sales_path)
-        else spark.createDataFrame([], SALES_SCHEMA)
-    )
-    if path_exists(spark, ledger_path):
-        sales = sales.select("id").unionByName(spark.read.parquet(ledger_path).select("id"))
-    accepted = checked.where(F.col("reject_reason").isNull())
-    ops.enrich(ops.assign_sale_ids(accepted, sales)).write.mode("append").parquet(ledger_path)
-    ledger = spark.read.parquet(ledger_path)
-    stored = spark.read.parquet(sales_path).select("id") if path_exists(spark, sales_path) else None
-    missing = ledger if stored is None else ledger.join(stored, "id", "left_anti")
-    # Fix the set of rows to append before the append changes what "missing" means.
-    stage = scratch_path(spark, "intake-stage")
-    missing.write.parquet(stage)
-    try:
-        staged = spark.read.parquet(stage)
-        ops.sales_columns(staged).write.mode("append").parquet(sales_path)
-        if topic_target:
-            publish(encode_sale_events(staged), SALES_TOPIC, topic_target)
-    finally:
-        remove_own_folder(spark, stage)
+    taken = [spark.createDataFrame([], "id bigint")]
+    for path in (ledger_path, quarantine_path):
+        if current_version(spark, path).number:
+            posts = posts.join(read_committed(spark, path).select("submission_id"), "submission_id", "left_anti")
+    for path in (ledger_path, sales_path):
+        if current_version(spark, path).number:
+            taken.append(read_committed(spark, path).select("id"))
+    ensure_checkpoint_dir(spark)
+    checked = ops.validate(posts, catalog).checkpoint()
+    if checked.isEmpty():
+        return
+    commit(checked.where("reject_reason IS NOT NULL").select(*submissions.columns, "reject_reason"), quarantine_path)
+    accepted = ops.assign_sale_ids(checked.where("reject_reason IS NULL"), reduce(DataFrame.unionByName, taken))
+    commit(ops.enrich(accepted), ledger_path)
+
+
+def deliver(spark: SparkSession, ledger_path: str, step: str, write: Callable[[DataFrame, int], None]) -> None:
+    """Hand each batch of the ledger that ``step`` has not finished to ``write``, oldest first.
+
+    ``write`` gets the sales and the batch's number. It runs again for a batch whose earlier
+    run failed, so it must not add the same sales twice.
+    """
+    version = current_version(spark, ledger_path)
+    done = version.bookmarks.get(step, 0)
+    for number in sorted({added for added in version.folders.values() if added > done}):
+        write(read_committed(spark, ledger_path, number - 1, number), number)
+        set_bookmark(spark, ledger_path, step, number)
 
 
 def rejections_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ from shopflow.functions.parsing import parse_utc_timestamp
 from shopflow.functions.text import review_label
 from shopflow.operators import sentiment as ops
 from shopflow.session import scratch_path
-from shopflow.sources.tables import path_exists, read_table, replace_partitions
+from shopflow.sources.committed import PARTITIONS, commit, current_version, read_committed
+from shopflow.sources.tables import path_exists, read_table
 
 # Bookmark and window used by the registered incremental and upsert reports.
 DEFAULT_BOOKMARK = "2025-04-15T00:00:00"
@@ -127,25 +128,26 @@ def with_bucket(labels: DataFrame, width: int = LABEL_BUCKET_WIDTH) -> DataFrame
 
 
 def create_labels_table(spark: SparkSession, labels: DataFrame, labels_path: str) -> None:
-    """Write labels as a table partitioned by ``sales_bucket`` (ranges of sales ids)."""
-    with_bucket(labels.select(*ops.LABEL_COLUMNS)).write.mode("errorifexists").partitionBy(
-        "sales_bucket"
-    ).parquet(labels_path)
+    """Write labels as a committed table divided by ``sales_bucket`` (ranges of sales ids)."""
+    if current_version(spark, labels_path).number:
+        raise FileExistsError(f"{labels_path} already holds labels")
+    commit(with_bucket(labels.select(*ops.LABEL_COLUMNS)), labels_path, partition_by=["sales_bucket"])
 
 
 def read_labels_table(spark: SparkSession, labels_path: str) -> DataFrame:
-    return spark.read.parquet(labels_path).select(*ops.LABEL_COLUMNS)
+    return read_committed(spark, labels_path).select(*ops.LABEL_COLUMNS)
 
 
 def commit_labels(spark: SparkSession, labels_path: str, fresh: DataFrame) -> None:
-    """Replace all stored rows of the fresh sales ids, rewriting only the touched partitions."""
+    """Replace all stored rows of the fresh sales ids in one commit, or leave the table as it is.
+
+    Only the divisions that hold such ids are read and written.
+    """
     fresh = with_bucket(fresh.select(*ops.LABEL_COLUMNS))
-    stored = spark.read.parquet(labels_path)
     touched = fresh.select("sales_bucket").distinct()
-    in_touched = stored.join(touched, "sales_bucket", "left_semi")
+    in_touched = read_committed(spark, labels_path).join(touched, "sales_bucket", "left_semi")
     kept = in_touched.join(fresh.select("sales_id"), "sales_id", "left_anti")
-    result = kept.unionByName(fresh)
-    replace_partitions(spark, result, labels_path, ["sales_bucket"], scratch_path(spark, "labels-stage"))
+    commit(kept.unionByName(fresh), labels_path, PARTITIONS)
 
 
 def read_bookmark(spark: SparkSession, bookmark_path: str) -> dt.datetime | None:
@@ -185,7 +187,7 @@ def run_incremental_sentiment(
         return None
     batch = candidates.where(F.col("timestamp") <= F.lit(hi))
     fresh = ops.label_sales(batch)
-    if not path_exists(spark, labels_path):
+    if not current_version(spark, labels_path).number:
         create_labels_table(spark, fresh, labels_path)
     else:
         commit_labels(spark, labels_path, fresh)

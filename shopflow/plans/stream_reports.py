@@ -10,11 +10,16 @@ continuously over Kafka or a growing folder with a processing-time trigger.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from shopflow.schemas import ANALYSIS_TOPIC
-from shopflow.plans.warehouse_reports import create_tables, read_dimensions
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from shopflow.functions.parsing import parse_utc_timestamp
+from shopflow.operators.messages import on_topic
+from shopflow.operators.warehouse import MEMBER_VALUES, with_member_values
+from shopflow.schemas import ANALYSIS_SCHEMAS, ANALYSIS_TOPIC, SALES_TOPIC
+from shopflow.plans.warehouse_reports import create_tables, read_dimensions, read_facts, read_warehouse
 from shopflow.session import scratch_path
-from shopflow.sources.tables import table_path
+from shopflow.sources.tables import read_table, table_path
 from shopflow.sources.topics import read_published, stream_records
 from shopflow.streaming import live
 from shopflow.streaming.relay import start_relay
@@ -89,4 +94,40 @@ def stream_star_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     create_tables(spark, warehouse, seed=read_dimensions(spark, tables_dir))
     q = start_star_load(_messages(spark, tables_dir), warehouse, f"{work_dir}/checkpoint", RUN_ONCE)
     live.run_to_end([q])
-    return spark.read.parquet(table_path(warehouse, "sales_fact"))
+    return read_facts(spark, warehouse)
+
+
+def stream_star_load_restarts(spark: SparkSession, tables_dir: str, stop_at: str = "2025-03-07T00:00:00") -> DataFrame:
+    """Load re-sent and corrected sale events, stopping after those sent before ``stop_at`` and resuming.
+
+    Returns one row per sale with the values of the members that its fact names.
+    """
+    work_dir = scratch_path(spark, "stream-star-restarts")
+    warehouse, inbox = f"{work_dir}/warehouse", f"{work_dir}/inbox"
+    create_tables(spark, warehouse, seed=read_dimensions(spark, tables_dir))
+    messages = read_table(spark, tables_dir, "resent_sale_events")
+    early = F.col("timestamp") < parse_utc_timestamp(F.lit(stop_at))
+    for arrived in (messages.where(early), messages.where(~early)):
+        arrived.write.mode("append").parquet(inbox)
+        live.run_to_end([start_star_load(stream_records(spark, inbox), warehouse, f"{work_dir}/checkpoint", RUN_ONCE)])
+    facts = with_member_values(read_facts(spark, warehouse), read_warehouse(spark, warehouse))
+    return facts.select("id", *MEMBER_VALUES, "quantity", "total_amount", "timestamp")
+
+
+def hourly_trend_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly totals changed by each week's messages, as published, one trigger a week.
+
+    A week runs from Monday 12:30 UTC; the stream stops and resumes between weeks.
+    """
+    work_dir = scratch_path(spark, "hourly-updates")
+    inbox, topics = f"{work_dir}/inbox", f"{work_dir}/topics"
+    shift = F.expr("INTERVAL '12:30' HOUR TO MINUTE")
+    messages = on_topic(read_table(spark, tables_dir, "topic_messages"), SALES_TOPIC).withColumn(
+        "week", F.date_trunc("week", F.col("timestamp") - shift) + shift
+    )
+    for (week,) in messages.select("week").distinct().orderBy("week").collect():
+        messages.where(F.col("week") == F.lit(week)).drop("week").write.mode("append").parquet(inbox)
+        live.run_to_end([live.start_hourly_updates(
+            stream_records(spark, inbox), topics, f"{work_dir}/checkpoint", RUN_ONCE, trigger_start=week)])
+    row = T.StructType([T.StructField("trigger_start", T.TimestampType()), *ANALYSIS_SCHEMAS["customer_purchase_trends"]])
+    return read_published(spark, topics, ANALYSIS_TOPIC).select(F.from_json("value", row).alias("row")).select("row.*")

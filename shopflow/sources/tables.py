@@ -15,14 +15,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def write_table(df: DataFrame, path: str, mode: str = "append", partition_by=None) -> None:
-    """Write ``df`` as Parquet, optionally partitioned, with the given save mode."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through the Hadoop file system of the session."""
     jvm = spark.sparkContext._jvm
@@ -31,28 +23,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created in the same run (staging output only)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
-
-
-def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_by, staging: str) -> None:
-    """Replace exactly the partitions present in ``df`` with its rows, in one job commit.
-
-    ``df`` may read from ``path`` itself, so it is first written to ``staging`` (a new
-    folder owned by this run), then copied with dynamic partition overwrite: untouched
-    partitions stay as they are, and touched ones change together when the job commits.
-    """
-    df.write.parquet(staging)
-    staged = spark.read.parquet(staging)
-    # If this fails, the staged rows stay as the only whole copy.
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
-    remove_own_folder(spark, staging)
-
-
 def read_jdbc(
     spark: SparkSession,
     url: str,

@@ -8,6 +8,7 @@ the same ones the batch reports use.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -125,3 +126,35 @@ def start_hourly_append(
         .option("checkpointLocation", checkpoint)
     )
     return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
+
+
+def start_hourly_updates(
+    messages: DataFrame,
+    topic_target: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    delay: str = WATERMARK_DELAY,
+    trigger_start: dt.datetime | None = None,
+) -> StreamingQuery:
+    """Publish, on each trigger, only the hourly totals that it changed.
+
+    An hour closes once the watermark passes its end: later events of it are dropped and its
+    state is removed, so state stays as small as the hours still open. ``trigger_start``, by
+    default the time of the trigger, is written into each row.
+    """
+    hourly = ops.hourly_trends(live_events(messages, delay))
+    name = "customer_purchase_trends"
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        started = F.lit(trigger_start).cast("timestamp") if trigger_start else F.current_timestamp()
+        row = F.struct(started.alias("trigger_start"), *batch.columns, F.lit(name).alias("key"))
+        messages = batch.select(F.lit(name).alias("key"), F.to_json(row).alias("value"))
+        publish(messages, ANALYSIS_TOPIC, topic_target, batch_id=batch_id, writer="hourly-updates")
+
+    return (
+        hourly.writeStream.outputMode("update")
+        .foreachBatch(write_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"processingTime": "5 seconds"}))
+        .start()
+    )

@@ -1,10 +1,9 @@
 """Continuous star-schema load from the sale event stream.
 
-Each micro-batch decodes events that carry a sale id, keeps the earliest copy of each
-id (lowest partition, offset, array position), drops ids an earlier batch already
-handled, then extends the dimensions and appends facts through the batch star load.
-Handled ids are recorded per batch id, so a replayed micro-batch sees the same history
-and changes nothing twice.
+Each micro-batch decodes events that carry a sale id and keeps the earliest copy of each
+(lowest partition, offset, array position). The fact table remembers which message each fact
+came from, so an earlier message that turns up later still decides: restarts, replayed
+batches and the order of arrival leave the same facts.
 """
 
 from __future__ import annotations
@@ -14,40 +13,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopflow.operators.messages import decode_sale_events
-from shopflow.plans.warehouse_reports import run_star_load
+from shopflow.plans.warehouse_reports import run_event_load
 from shopflow.schemas import EVENT_FIELDS
-from shopflow.sources.tables import path_exists
 
 
 def first_copy_per_id(events: DataFrame) -> DataFrame:
-    """The event from the earliest message for each sale id."""
+    """The event from the earliest message for each sale id, with that place as ``source``."""
     order = F.struct("partition", "offset", "position")
     best = events.where(F.col("id").isNotNull()).groupBy("id").agg(
-        F.min_by(F.struct(*EVENT_FIELDS), order).alias("e"), F.min(order).alias("_at")
+        F.min_by(F.struct(*EVENT_FIELDS), order).alias("e"), F.min(order).alias("source")
     )
-    return best.select("id", "e.*", "_at.partition", "_at.offset", "_at.position")
+    return best.select("id", "e.*", "source")
 
 
 def start_star_load(messages: DataFrame, warehouse: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Start loading ``messages`` (streaming bus records) into the warehouse."""
-    ledger = f"{warehouse.rstrip('/')}/_loaded_ids"
-    events = decode_sale_events(messages)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        firsts = first_copy_per_id(batch)
-        if path_exists(spark, ledger):
-            seen = spark.read.parquet(ledger).where(F.col("batch") < batch_id).select("id")
-            firsts = firsts.join(seen, "id", "left_anti")
-        stage = f"{ledger}_stage/batch={batch_id}"
-        firsts.write.mode("overwrite").parquet(stage)
-        fresh = spark.read.parquet(stage)
-        run_star_load(spark, fresh.drop("partition", "offset", "position"), warehouse)
-        loaded = fresh.select("id", F.lit(batch_id).cast("bigint").alias("batch"))
-        loaded.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(ledger)
+        run_event_load(batch.sparkSession, first_copy_per_id(batch), warehouse)
 
     return (
-        events.writeStream.foreachBatch(load_batch)
+        decode_sale_events(messages).writeStream.foreachBatch(load_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "10 seconds"}))
         .start()

@@ -26,6 +26,7 @@ TABLES = (
     "shopping_dim",
     "payment_method_dim",
     "dimension_changes",
+    "sales_fact",
 )
 
 

@@ -223,8 +223,11 @@ DIMS = (
 )
 
 
-def _resolver(rows, key, value, master, follow):
-    """value -> key by the load rules, or None when the value needs a new member."""
+def _resolver(rows, key, value, master, follow, any_master=False):
+    """value -> key by the load rules, or None when the value needs a new member.
+
+    With ``any_master``, a branch name is also known while any master that had it is live.
+    """
     by_value = {}
     for r in rows:
         by_value.setdefault(r[value], []).append(r)
@@ -245,7 +248,7 @@ def _resolver(rows, key, value, master, follow):
             return max(act)
         latest = max(cands, key=lambda r: (r["effective_date"] or earliest, r[key]))
         succ = active_of_master.get(latest[master])
-        if succ is not None:
+        if succ is not None or not any_master:
             return succ
         live = [active_of_master[r[master]] for r in cands if r[master] in active_of_master]
         return max(live) if live else None
@@ -284,9 +287,11 @@ def test_star_schema_load_and_extension(spark, request, folder):
                 t = r["timestamp"].astimezone(dt.timezone.utc).replace(tzinfo=None)
                 first_seen[r[col]] = min(first_seen.get(r[col], t), t)
         mine = {e.value: e for e in ext if e.dimension == table}
-        assert set(mine) == set(unseen), table
+        unheld = _resolver(rows, key, value, master, table == "branch_dim", any_master=True)
+        assert set(mine) == {v for v in unseen if unheld(v) is None}, table
         for v, e in mine.items():
-            assert e.new_key == unseen[v] == e.master_id and e.is_active is True
+            assert e.new_key == e.master_id > top and e.is_active is True
+            assert table == "branch_dim" or e.new_key == unseen[v]
             assert e.effective_date == first_seen.get(v)
         assert len({e.new_key for e in mine.values()}) == len(mine)
 

@@ -154,24 +154,25 @@ def test_intake_job_is_rerun_safe(spark, sf001):
     import os
     import tempfile
 
+    from shopflow.sources.committed import read_committed
     from shopflow.sources.topics import read_published
 
     root = tempfile.mkdtemp(prefix="intake-")
     sales_path, ledger, quarantine, topics = (os.path.join(root, n) for n in ("sales", "ledger", "quarantine", "topics"))
-    spark.read.parquet(f"{sf001}/purchases.parquet").write.parquet(sales_path)
+    ir.store_sales(spark, spark.read.parquet(f"{sf001}/purchases.parquet"), sales_path)
     subs = spark.read.parquet(f"{sf001}/submissions.parquet")
     catalog = spark.read.parquet(f"{sf001}/product_catalog.parquet")
-    before = spark.read.parquet(sales_path).count()
+    before = read_committed(spark, sales_path).count()
     ir.run_sale_intake(spark, subs, catalog, sales_path, ledger, quarantine, topics)
     accepted = ir.validate_submissions(spark, sf001).where("accepted").count()
     rejected = ir.validate_submissions(spark, sf001).where("NOT accepted").count()
-    after = spark.read.parquet(sales_path)
+    after = read_committed(spark, sales_path)
     assert after.count() == before + accepted
     assert after.select("id").distinct().count() == after.count()
-    assert spark.read.parquet(quarantine).count() == rejected
+    assert read_committed(spark, quarantine).count() == rejected
     assert read_published(spark, topics, "sales_info").count() == accepted
     ir.run_sale_intake(spark, subs, catalog, sales_path, ledger, quarantine, topics)
-    assert spark.read.parquet(sales_path).count() == before + accepted
+    assert read_committed(spark, sales_path).count() == before + accepted
     assert read_published(spark, topics, "sales_info").count() == accepted
 
 
@@ -212,6 +213,8 @@ def test_only_whole_json_values_give_events(spark):
         '{"id": 1}': 1, '[{"id": 1}, {"id": 2}]': 2, '[]': 0, '[{"id": 1}, "{\\"id\\": 2}", 3]': 1,
         '{"id": 1} junk': None, '{"id": 1}{"id": 2}': None, '[{"id": 1}] junk': None, "{'id': 1}": None,
         '{"id": 1}, {"id": 2}': None, '{"id": ': None, "text": None, "": None,
+        '{"id":1}] junk': None, '{"id":1}]': None, '[{"id":1}]] x': None, '[{"id":1}] junk]': None, '{"id":1}} junk': None,
+        '{"id":1},"end":"1"} junk': None, '[{"id":1},]': None,
     }
     rows = spark.createDataFrame([(t,) for t in texts], "value string").select("value", json_elements(F.col("value")).alias("e"))
     assert {r.value: None if r.e is None else sum(e is not None for e in r.e) for r in rows.collect()} == texts

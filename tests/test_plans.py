@@ -13,7 +13,8 @@ REPORTS = [
     if not name.startswith(("_", "run_", "read_", "create_", "start_", "publish_", "describe_", "write_", "commit_", "with_"))
     and callable(getattr(mod, name))
     and getattr(getattr(mod, name), "__module__", "") == mod.__name__
-    and name not in {"complete_sales", "predict_review_sentiment", "effective_dimension_changes", "apply_dimension_changes"}
+    # Jobs that write and streams have tests of their own.
+    and name not in {"store_sales", "accept_posts", "deliver", "complete_sales", "predict_review_sentiment", "effective_dimension_changes", "apply_dimension_changes"}
 ]
 
 

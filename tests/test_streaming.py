@@ -121,7 +121,7 @@ def test_stream_star_load_matches_first_copies(spark, sf001):
 def test_stream_star_load_restarts_equal_batch(spark, sf001):
     from shopflow.operators import warehouse as wops
     from shopflow.operators.messages import decode_sale_events
-    from shopflow.plans.warehouse_reports import create_tables, read_dimensions
+    from shopflow.plans.warehouse_reports import create_tables, read_dimensions, read_facts
     from shopflow.streaming.star_load import first_copy_per_id, start_star_load
 
     root = tempfile.mkdtemp(prefix="star-stream-")
@@ -134,8 +134,8 @@ def test_stream_star_load_restarts_equal_batch(spark, sf001):
     for upto in (1, 2, 3, 3):
         _arrive(paths, inbox, upto)
         live.run_to_end([start_star_load(stream_records(spark, inbox, 1), wh, os.path.join(root, "ck"), ONCE)])
-    got = spark.read.parquet(os.path.join(wh, "sales_fact.parquet"))
-    firsts = first_copy_per_id(decode_sale_events(msgs)).drop("partition", "offset", "position")
+    got = read_facts(spark, wh)
+    firsts = first_copy_per_id(decode_sale_events(msgs))
     want = wops.star_facts(firsts, dims)
     cols = ["id", "quantity", "total_amount", "timestamp"]
     assert got.count() == got.select("id").distinct().count() == want.count()

@@ -24,6 +24,10 @@ SQL_CASES = [
     ("sales_by_current_branch", wr.SALES_BY_CURRENT_BRANCH_SQL),
     ("constraint_audit", wr.CONSTRAINT_AUDIT_SQL),
     ("star_load_rejects", wr.STAR_LOAD_REJECTS_SQL),
+    ("fact_key_audit", wr.FACT_KEY_AUDIT_SQL),
+    ("warehouse_reconciliation", wr.WAREHOUSE_RECONCILIATION_SQL),
+    ("member_sales_history", wr.MEMBER_SALES_HISTORY_SQL),
+    ("merge_stub_members", wr.MERGE_STUB_MEMBERS_SQL),
 ]
 
 
@@ -65,15 +69,15 @@ def test_star_load_job_is_idempotent(spark, sf001):
     wr.create_tables(spark, wh, seed=wr.read_dimensions(spark, sf001))
     sales = spark.read.parquet(f"{sf001}/purchases.parquet")
     wr.run_star_load(spark, sales, wh)
-    facts = spark.read.parquet(f"{wh}/sales_fact.parquet")
+    facts = wr.read_facts(spark, wh)
     n = facts.count()
     assert n == ops.loadable_sales(sales).count()
-    sizes = {d.table: spark.read.parquet(f"{wh}/{d.table}.parquet").count() for d in ops.DIMENSIONS}
+    sizes = {d.table: wr.read_warehouse(spark, wh)[d.table].count() for d in ops.DIMENSIONS}
     wr.run_star_load(spark, sales, wh)
-    assert spark.read.parquet(f"{wh}/sales_fact.parquet").count() == n
-    assert {d.table: spark.read.parquet(f"{wh}/{d.table}.parquet").count() for d in ops.DIMENSIONS} == sizes
+    assert wr.read_facts(spark, wh).count() == n
+    assert {d.table: wr.read_warehouse(spark, wh)[d.table].count() for d in ops.DIMENSIONS} == sizes
     expected = ops.star_facts(sales, wr.read_dimensions(spark, sf001))
-    got = spark.read.parquet(f"{wh}/sales_fact.parquet")
+    got = wr.read_facts(spark, wh)
     assert got.select("id", "quantity", "total_amount").exceptAll(expected.select("id", "quantity", "total_amount")).count() == 0
 
 
@@ -141,9 +145,9 @@ def test_dimension_change_job(spark, sf001):
     wr.create_tables(spark, wh, seed=wr.read_dimensions(spark, sf001))
     changes = spark.read.parquet(f"{sf001}/dimension_changes.parquet")
     wr.run_dimension_changes(spark, changes, wh)
-    first = sorted(map(tuple, spark.read.parquet(f"{wh}/branch_dim.parquet").collect()), key=str)
+    first = sorted(map(tuple, wr.read_warehouse(spark, wh)["branch_dim"].collect()), key=str)
     wr.run_dimension_changes(spark, changes, wh)
-    again = sorted(map(tuple, spark.read.parquet(f"{wh}/branch_dim.parquet").collect()), key=str)
+    again = sorted(map(tuple, wr.read_warehouse(spark, wh)["branch_dim"].collect()), key=str)
     assert first == again
 
 
@@ -159,8 +163,8 @@ def test_create_star_tables(spark, sf001):
     wh = os.path.join(tempfile.mkdtemp(prefix="wh-"), "star")
     out = wr.create_star_tables(spark, sf001, warehouse=wh)
     assert out.where("table_name = 'sales_fact'").count() == 10
-    assert spark.read.parquet(f"{wh}/branch_dim.parquet").count() == spark.read.parquet(f"{sf001}/branch_dim.parquet").count()
-    assert spark.read.parquet(f"{wh}/sales_fact.parquet").count() == 0
+    assert wr.read_warehouse(spark, wh)["branch_dim"].count() == spark.read.parquet(f"{sf001}/branch_dim.parquet").count()
+    assert wr.read_facts(spark, wh).count() == 0
     assert wr.create_tables(spark, wh) == []
 
 
@@ -175,10 +179,10 @@ def test_load_split_by_time_changes_only_key_numbers(spark, sf001):
     wr.run_star_load(spark, sales.where(F.col("id") > cut), parts)
 
     def values(wh):
-        facts = spark.read.parquet(f"{wh}/sales_fact.parquet")
+        facts = wr.read_facts(spark, wh)
         out = facts.select("id", "quantity", "total_amount", "timestamp")
         for d in ops.DIMENSIONS:
-            dim = spark.read.parquet(f"{wh}/{d.table}.parquet").select(
+            dim = wr.read_warehouse(spark, wh)[d.table].select(
                 F.col(d.key).alias(d.fact_column), F.col(d.value).alias(f"v_{d.table}"))
             out = out.join(facts.select("id", d.fact_column).join(dim, d.fact_column).drop(d.fact_column), "id")
         return out
