@@ -16,6 +16,7 @@ from shopflow.llm import (
     bpe,
     embedding_dedup,
     exact_dedup,
+    filter_audit,
     hidden_markov,
     license_scan,
     line_dedup,
@@ -91,3 +92,10 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected grade of every document, its chance of the top grade, and whether it is accepted."""
     docs = read_table(spark, tables_dir, "documents")
     return quality.score_quality(docs, fit_on_labels(spark, docs, tables_dir))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove in every order, for each source."""
+    labels = read_table(spark, tables_dir, "labels")
+    marks = labels.select("doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    return filter_audit.audit_filters(read_table(spark, tables_dir, "documents"), marks)
