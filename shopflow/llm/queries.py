@@ -23,6 +23,7 @@ from shopflow.llm import (
     packing,
     quality,
     simhash,
+    toxicity,
 )
 from shopflow.sources.tables import read_table
 
@@ -99,3 +100,12 @@ def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = read_table(spark, tables_dir, "labels")
     marks = labels.select("doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
     return filter_audit.audit_filters(read_table(spark, tables_dir, "documents"), marks)
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance that each document is toxic, learned from the labels of four fifths of the ids."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = read_table(spark, tables_dir, "labels").where(~held_out).select("doc_id", "toxic")
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "evidence")
