@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from zlib import compress, crc32, decompress
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.llm.bpe import text_rows
+from shopflow.session import ensure_checkpoint_dir
 
 BUCKETS = 2**20
 #: Letters of the shortest and the longest beginning of a word that is a feature.
@@ -70,24 +71,20 @@ def _beginnings(text: bytes) -> np.ndarray:
 
 @dataclass(frozen=True)
 class OrdinalModel:
-    """For each grade from 1 on, the weights of the chosen features and the score at which it begins.
-
-    Each grade has weights of its own: what makes a text toxic is not half of what makes it poor.
-    """
+    """One weight for each chosen feature, and for each grade from 1 on the score at which it begins."""
 
     buckets: np.ndarray
-    weights: np.ndarray  # features x grades
+    weights: np.ndarray
     thresholds: np.ndarray
 
     def dense(self) -> np.ndarray:
-        weights = np.zeros((BUCKETS, len(self.thresholds)))
+        weights = np.zeros(BUCKETS)
         weights[self.buckets] = self.weights
         return weights
 
     def tails(self, scores: np.ndarray) -> np.ndarray:
         """Probability of each grade from 1 on or a higher one, one column per grade; it never rises."""
-        reached = 1 / (1 + np.exp(np.clip(self.thresholds[None] - scores, -50, 50)))
-        return np.minimum.accumulate(reached, axis=1)
+        return 1 / (1 + np.exp(np.clip(self.thresholds[None] - scores[:, None], -50, 50)))
 
 
 def fit_quality(
@@ -100,11 +97,13 @@ def fit_quality(
 ) -> OrdinalModel:
     """Fit grades 0, 1, ... of rated documents; ``ratings`` holds ``id_col`` and ``grade_col``.
 
-    Rows without a grade or a document are left out. At most ``max_rows`` rated documents
-    are used, those whose ids have the smallest hashes; their features go to the driver. With
-    fewer than two different grades the model has no weights and gives every text the
-    highest grade seen.
+    At most ``max_rows`` rated documents are used, those whose ids have the smallest hashes. Of a
+    repeated rating the lowest grade counts, of a repeated document the first text in order;
+    rows without a grade or a document are left out. Tasks count the features by grade and choose
+    the telling ones; only these go to the driver. With fewer than two different grades the
+    model has no weights and gives every text the highest grade seen.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     chosen = (
         ratings.where(F.col(id_col).isNotNull() & F.col(grade_col).isNotNull())
         .groupBy(F.col(id_col).cast("bigint").alias("rated"))
@@ -116,16 +115,61 @@ def fit_quality(
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            # Gaps between sorted features pack well, which spares the driver's memory.
-            found = [compress(np.diff(features(t.as_py()), prepend=0).astype("<i4").tobytes(), 1) for t in batch[0]]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), batch[1]], ["found", "grade"])
+            found = [features(t.as_py()).astype("<i4") for t in batch["text"]]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32())), batch["grade"]], ["found", "grade"])
+
+    rows = (
+        texts.groupBy("rated").agg(F.min(F.struct("text", "grade")).alias("r")).select("r.*")
+        .mapInArrow(extract, "found array<int>, grade int").checkpoint()
+    )
+    sizes = {r.grade: r.n for r in rows.groupBy("grade").agg(F.count("*").alias("n")).collect()}
+    if len(sizes) < 2:
+        steps = max([*sizes, 0])
+        return OrdinalModel(np.zeros(0, np.int64), np.zeros(0), np.full(steps, -50.0))
+    by_grade = np.array([sizes.get(g, 0) for g in range(max(sizes) + 1)])
+    buckets = _telling(rows, by_grade)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = np.full(BUCKETS, -1, np.int32)
+        place[buckets] = np.arange(len(buckets))
+        for batch in batches:
+            used = [p[p >= 0] for p in (place[f.values.to_numpy()] for f in batch["found"])]
+            yield pa.RecordBatch.from_arrays([pa.array(used, pa.list_(pa.int32())), batch["grade"]], ["found", "grade"])
+
+    kept = rows.mapInArrow(keep, "found array<int>, grade int").toArrow().combine_chunks()
+    lists = kept["found"].combine_chunks()
+    sizes_of_rows = np.diff(lists.offsets.to_numpy())
+    row = np.repeat(np.arange(len(lists), dtype=np.int32), sizes_of_rows)
+    weights, thresholds = _fit(lists.flatten().to_numpy(), row, kept["grade"].to_numpy(), len(buckets))
+    return OrdinalModel(buckets, weights, thresholds)
 
-    rows = texts.select("text", "grade").mapInArrow(extract, "found binary, grade int").toArrow()
-    grades = rows["grade"].to_numpy()
-    if len(np.unique(grades)) < 2:
-        steps = int(max([*grades, 0]))
-        return OrdinalModel(np.zeros(0, np.int64), np.zeros((0, steps)), np.full(steps, -50.0))
-    return _fit(rows["found"], grades)
+
+def _telling(rows: DataFrame, by_grade: np.ndarray) -> np.ndarray:
+    """Features whose presence goes with reaching some grade: 4 standard deviations off, in 5 texts at least."""
+    names = [f"h{g}" for g in range(len(by_grade))]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hits = np.zeros((len(by_grade), BUCKETS), np.int32)
+        for batch in batches:
+            for found, grade in zip(batch["found"], batch["grade"].to_pylist()):
+                hits[grade, found.values.to_numpy()] += 1
+        seen = np.flatnonzero(hits.any(axis=0))
+        for start in range(0, len(seen), 65536):
+            part = seen[start : start + 65536]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int32()) for c in (part, *hits[:, part])], ["bucket", *names])
+
+    # Few tasks, so that each feature gives few rows; the rated texts are limited in number.
+    counts = (
+        rows.coalesce(8).mapInArrow(count, ", ".join(f"{c} int" for c in ["bucket", *names]))
+        .groupBy("bucket").agg(*[F.sum(h).alias(h) for h in names])
+    )
+    frequency = sum((F.col(h) for h in names), F.lit(0))
+    telling = F.lit(False)
+    for grade in range(1, len(by_grade)):
+        share = float(by_grade[grade:].sum() / by_grade.sum())
+        surplus = F.abs(sum((F.col(h) for h in names[grade:]), F.lit(0)) - frequency * share)
+        telling = telling | (surplus > 4 * F.sqrt(frequency * share * (1 - share) + 1))
+    return np.sort(counts.where(telling & (frequency >= 5)).select("bucket").toArrow()["bucket"].to_numpy())
 
 
 def score_quality(
@@ -151,8 +195,7 @@ def score_quality(
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = shared.value.dense()
         for batch in batches:
-            scores = np.array([weights[features(t.as_py())].sum(axis=0) for t in batch[1]])
-            tails = shared.value.tails(scores.reshape(batch.num_rows, weights.shape[1]))
+            tails = shared.value.tails(np.array([weights[features(t.as_py())].sum() for t in batch[1]]))
             tail = tails[:, least_grade - 1] if tails.shape[1] >= least_grade else np.ones(len(scores))
             columns = [tails.sum(axis=1), tail, tail >= least_probability]
             yield pa.RecordBatch.from_arrays([batch[0], *map(pa.array, columns)], schema=schema)
@@ -161,47 +204,33 @@ def score_quality(
     return text_rows(docs, id_col, text_col).mapInArrow(score, columns)
 
 
-def _fit(packed: pa.ChunkedArray, grades: np.ndarray) -> OrdinalModel:
-    """A fit for each grade from 1 on, over the features whose presence goes with reaching it."""
-    unpacked = lambda: (np.cumsum(np.frombuffer(decompress(p.as_buffer()), "<i4")) for p in packed)
-    steps = int(grades.max())
-    hits = np.zeros((steps + 1, BUCKETS))
-    for features_of_text, grade in zip(unpacked(), grades):
-        hits[grade, features_of_text] += 1
-    frequency = hits.sum(axis=0)
-    telling = np.zeros((steps, BUCKETS), bool)
-    for step in range(steps):
-        share = (grades > step).mean()
-        surplus = np.abs(hits[step + 1 :].sum(axis=0) - frequency * share)
-        telling[step] = (surplus > 4 * np.sqrt(frequency * share * (1 - share) + 1)) & (frequency >= 5)
-    buckets = np.flatnonzero(telling.any(axis=0))
-    place = np.full(BUCKETS, -1)
-    place[buckets] = np.arange(len(buckets))
-    used = [p[p >= 0] for p in (place[f] for f in unpacked())]
-    feature, row = np.concatenate(used), np.repeat(np.arange(len(used)), [len(u) for u in used])
-    weights, thresholds = np.zeros((len(buckets), steps)), np.zeros(steps)
-    for step in range(steps):
-        own = telling[step, buckets][feature]
-        weights[:, step], thresholds[step] = _fit_step(feature[own], row[own], grades > step, len(buckets))
-    return OrdinalModel(buckets, weights, thresholds)
+def _fit(feature: np.ndarray, row: np.ndarray, grades: np.ndarray, k: int, penalty: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
+    """Shared weights and rising thresholds of regularised maximum likelihood.
 
+    A text has grade g if its score lies between the thresholds of g and g + 1, up to logistic noise.
+    """
+    n, steps = len(grades), int(grades.max())
+    logistic = lambda x: 1 / (1 + np.exp(np.clip(-x, -50, 50)))
 
-def _fit_step(
-    feature: np.ndarray, row: np.ndarray, reached: np.ndarray, k: int, penalty: float = 1e-4
-) -> tuple[np.ndarray, float]:
-    """Weights and threshold of regularised maximum likelihood for reaching one grade."""
-    if reached.all():
-        return np.zeros(k), -50.0
-    n, sign = len(reached), np.where(reached, 1.0, -1.0)
+    def thresholds(v: np.ndarray) -> np.ndarray:
+        return np.cumsum([v[k], *np.exp(v[k + 1 :])])
 
     def loss(v: np.ndarray) -> tuple[float, np.ndarray]:
-        margins = sign * (np.bincount(row, v[feature], minlength=n) - v[k])
-        slope = -sign / (1 + np.exp(np.clip(margins, -50, 50))) / n
+        bounds = np.array([-1e9, *thresholds(v), 1e9])
+        scores = np.bincount(row, v[feature], minlength=n)
+        above, below = logistic(scores - bounds[grades]), logistic(scores - bounds[grades + 1])
+        chance = np.maximum(above - below, 1e-12)
+        slope = (above + below - 1) / n
         of_weights = np.bincount(feature, slope[row], minlength=k) + penalty * v[:k]
-        return np.logaddexp(0, -margins).mean() + penalty / 2 * (v[:k] @ v[:k]), np.append(of_weights, -slope.sum())
-
-    solution = _minimise(loss, np.zeros(k + 1))
-    return solution[:k], solution[k]
+        at = np.bincount(grades, above * (1 - above) / chance, minlength=steps + 2)
+        at[1:] -= np.bincount(grades, below * (1 - below) / chance, minlength=steps + 1)
+        # Each threshold is the first one plus all gaps up to it.
+        of_bounds = np.cumsum(at[1 : steps + 1][::-1])[::-1] / n
+        of_bounds[1:] *= np.exp(v[k + 1 :])
+        return -np.log(chance).mean() + penalty / 2 * (v[:k] @ v[:k]), np.append(of_weights, of_bounds)
+
+    solution = _minimise(loss, np.zeros(k + steps))
+    return solution[:k], thresholds(solution)
 
 
 def _minimise(loss, v: np.ndarray, steps: int = 300, memory: int = 8) -> np.ndarray:

@@ -79,8 +79,11 @@ def simhash_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def grade() -> Column:
-    """Grade of a label: 0 for poor text, 1 for sound but toxic text, 2 for sound clean text; else null."""
-    return F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when((F.col("quality") == 1) & (F.col("toxic") == 0), 2)
+    """Grade of a label: 0 for toxic text, 1 for other poor text, 2 for sound clean text; else null.
+
+    Toxic text ranks lowest: its words then may weigh as much as it takes.
+    """
+    return F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when((F.col("quality") == 1) & (F.col("toxic") == 0), 2)
 
 
 def fit_on_labels(spark: SparkSession, docs: DataFrame, tables_dir: str) -> quality.OrdinalModel:
