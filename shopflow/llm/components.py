@@ -57,3 +57,16 @@ def _small_star(links: DataFrame) -> DataFrame:
     least = links.groupBy("high").agg(F.min("low").alias("least"))
     moved = F.explode(F.array("high", "low")).alias("high")
     return links.join(least, "high").select(moved, F.col("least").alias("low")).where("high != low").distinct()
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, total: int) -> DataFrame:
+    """Join ``rows`` with the one row that ``groups`` has for each ``key``, however many rows share it.
+
+    ``groups.n`` is the number of rows of each key. Keys of more than a thousandth of the ``total``,
+    fewer than a thousand, are broadcast, so their rows stay spread over tasks; the rest shuffles.
+    ``groups`` is read several times. Returns all columns but ``n``.
+    """
+    common = F.col("n") * 1000 > total
+    many, few = F.broadcast(groups.where(common)), groups.where(~common)
+    rest = rows.join(many.select(key), key, "left_anti").join(few, key)
+    return rows.join(many, key).unionByName(rest).drop("n")

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.llm.components import join_groups
 from shopflow.session import ensure_checkpoint_dir
 
 #: Row numbers in a range, which bounds the lists that meet in a task: 2 ** 14.
@@ -101,13 +102,9 @@ def _postings(rows: DataFrame, marks: DataFrame, n_rules: int) -> DataFrame:
     """``part, number, list``: one row for each document in each list; after the filters, good and toxic ones."""
     place = ["part", "number"]
     failing = rows.select(*place, F.explode("fails").alias("list"))
-    # Only texts that occur more than once meet the rows again. Those of more than a thousandth of all
-    # rows, fewer than a thousand, are sent to every task, so that no task gets all copies of one.
+    # Only texts that occur more than once meet the rows again.
     first = rows.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").checkpoint()
-    common = F.col("n") * 1000 > rows.count()
-    many, few = F.broadcast(first.where(common)), first.where(~common)
-    met = rows.join(many, "digest").unionByName(rows.join(many, "digest", "left_anti").join(few, "digest"))
-    copied = met.where("id > first OR (id IS NULL AND first IS NOT NULL)")
+    copied = join_groups(rows, first, "digest", rows.count()).where("id > first OR (id IS NULL AND first IS NOT NULL)")
     kinds = F.filter(F.array(F.when(F.col("good"), n_rules + 1), F.when(F.col("toxic"), n_rules + 2)), lambda k: k.isNotNull())
     marked = marks.groupBy("id").agg(F.bool_or("good").alias("good"), F.bool_or("toxic").alias("toxic"))
     return failing.union(copied.select(*place, F.lit(n_rules))).union(

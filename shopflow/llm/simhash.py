@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from shopflow.llm.bpe import text_rows
-from shopflow.llm.components import connected_components
+from shopflow.llm.components import connected_components, join_groups
 from shopflow.session import ensure_checkpoint_dir
 
 BITS = 64
 SEED = 42
 #: Fingerprints from which candidate counts are estimated. They steer the cost, never the result.
 SAMPLE_ROWS = 4096
+#: Bits up to which two fingerprints of the sample count as one group's.
+ALIKE = 20
 #: Cost of comparing a pair of fingerprints, in rows written for the search.
 PAIR_COST = 4.0
 
@@ -72,14 +74,16 @@ def simhash_groups(
     """
     ensure_checkpoint_dir(docs.sparkSession)
     prints = fingerprints(docs, id_col, text_col, shingle_words).checkpoint()
-    values = prints.groupBy("fingerprint").agg(F.min(id_col).alias("first")).checkpoint()
+    values = prints.groupBy("fingerprint").agg(F.min(id_col).alias("first"), F.count("*").alias("copies")).checkpoint()
     roots = connected_components(near_links(values.select("fingerprint"), max_distance))
     grouped = values.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
-    )
-    named = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
-    names = grouped.join(named, "root").select("fingerprint", "component_id")
-    return prints.join(names, "fingerprint").select(
+        "fingerprint", "first", "copies", F.coalesce("root", "fingerprint").alias("root")
+    ).checkpoint()
+    named = grouped.groupBy("root").agg(F.min("first").alias("component_id"), F.count("*").alias("n")).checkpoint()
+    names = join_groups(grouped, named, "root", grouped.count()).select(
+        "fingerprint", "component_id", F.col("copies").alias("n")
+    ).checkpoint()
+    return join_groups(prints, names, "fingerprint", prints.count()).select(
         id_col, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
@@ -223,6 +227,8 @@ def _cost(bits: list[int], allowed: int, sample: np.ndarray, total: int, pairs:
     seen = np.zeros(allowed + 1)
     for shift in range(1, min(half, 64)):
         apart = np.bitwise_count(part[: len(part) - shift] ^ part[shift:])
-        seen += np.bincount(apart, minlength=width + 1)[: allowed + 1] / len(apart) / min(half, 64)
+        # Members of a group of near copies meet by way of a few of them, not in pairs.
+        strangers = np.bitwise_count(sample[: len(sample) - shift] ^ sample[shift:]) > ALIKE
+        seen += np.bincount(apart[strangers], minlength=width + 1)[: allowed + 1] / len(apart) / min(half, 64)
     keys = np.array([comb(width - d, allowed - d) for d in range(allowed + 1)])
     return total * comb(width, allowed) + PAIR_COST * pairs * float((np.maximum(seen, at_random) * keys).sum())
