@@ -10,12 +10,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.llm.components import connected_components
+from shopflow.llm.components import connected_components, join_groups
 from shopflow.session import ensure_checkpoint_dir
 
 #: Rows from which cluster centres are fitted, and the most centres overall. Every row is indexed.
 FIT_ROWS, MAX_CENTRES = 50_000, 4096
-AUDIT_ROWS = 256
+#: Vectors compared with all others to judge the search, how many times, and linked ones wanted among them.
+AUDIT_ROWS, AUDIT_TIMES, AUDIT_LINKED = 512, 4, 40
+#: Members of a group that are compared with one another in a task.
+BLOCK_ROWS = 4096
 SHARD = ["label", "size", "cell", "part"]
 
 
@@ -30,7 +33,7 @@ class GraphSettings:
     without patience it compares all.
     """
 
-    shard_rows: int = 4096
+    shard_rows: int = 1024
     query_rows: int = 16_384
     overlap: int = 2
     probes: int = 4
@@ -56,9 +59,11 @@ def similar_vectors(
     Vectors that are null, zero or hold null or non-finite numbers, and those with a null
     label, have no links. Null ids are never smallest.
 
-    Equal vectors are searched once and counted as often as they occur. The search is
-    repeated more widely until it finds ``settings.recall`` of the links of audited vectors,
-    which are compared with all others; the third attempt compares everything.
+    Equal vectors are searched once and counted as often as they occur. The search over the graph
+    finds which vectors belong together; within a group all members are then compared, so a
+    link counts at both ends. The search is repeated more widely until audited vectors, which
+    are compared with all others, have on average ``settings.recall`` of their links; the third
+    attempt compares everything. Where too few have links to tell, the second one stands.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     rows = vectors.select(
@@ -75,20 +80,22 @@ def similar_vectors(
     audited = _audit(kinds, threshold)
     centres, probes = _centres(kinds, settings), settings.probes
     while True:
-        found = _search_all(kinds, centres, threshold, settings).checkpoint()
-        counts = found.groupBy("node").agg(F.sum("links").alias("links"))
-        if settings.patience is None or _recall(counts, audited) >= settings.recall:
-            break
+        roots = connected_components(_search_all(kinds, centres, threshold, settings))
+        members = kinds.join(roots.withColumnRenamed("node", "of"), F.col("node") == F.col("of")).drop("of").checkpoint()
+        counts = _count_links(members, threshold).checkpoint()
         widest = settings.probes > probes
+        if settings.patience is None or _recall(counts, audited, unknown=float(widest)) >= settings.recall:
+            break
         settings = replace(settings, probes=MAX_CENTRES if widest else 4 * probes, patience=None if widest else 4 * settings.patience)
-    roots = connected_components(found.select("node", "root"))
     grouped = (
-        kinds.join(counts, "node", "left")
-        .join(roots.withColumnRenamed("node", "of"), F.col("node") == F.col("of"), "left")
+        kinds.join(members.select(F.col("node"), "root"), "node", "left")
+        .join(counts, "node", "left")
         .select("label", "vector", "first", F.coalesce("root", "node").alias("root"),
                 (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+        .checkpoint()
     )
-    named = grouped.join(grouped.groupBy("root").agg(F.min("first").alias("component_id")), "root")
+    firsts = grouped.groupBy("root").agg(F.min("first").alias("component_id"), F.count("*").alias("n")).checkpoint()
+    named = join_groups(grouped, firsts, "root", grouped.count())
     component = F.coalesce("component_id", "id")
     return rows.withColumn("usable", usable).join(
         named.select(F.col("label").alias("of"), F.col("vector").alias("like"), "n_links", "component_id"),
@@ -114,9 +121,19 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return flat / np.linalg.norm(flat, axis=1, keepdims=True)
 
 
-def _audit(kinds: DataFrame, threshold: float) -> DataFrame:
-    """``node, links`` of a bounded number of vectors, each compared with all of its label."""
-    chosen = kinds.orderBy(F.xxhash64("node")).limit(AUDIT_ROWS).select("node", "label", "size", "vector").toArrow()
+def _audit(kinds: DataFrame, threshold: float) -> dict[int, int]:
+    """Links of a bounded number of vectors, each compared with all of its label, where there are any."""
+    linked: dict[int, int] = {}
+    for time in range(AUDIT_TIMES):
+        chosen = kinds.where(F.pmod(F.xxhash64("node", F.lit(2)), F.lit(AUDIT_TIMES)) == time).orderBy(F.xxhash64("node")).limit(AUDIT_ROWS)
+        found = _compare_with_all(kinds, chosen.select("node", "label", "size", "vector").toArrow(), threshold)
+        linked |= {r.node: r.links for r in found.where("links > 0").collect()}
+        if len(linked) >= AUDIT_LINKED:
+            break
+    return linked
+
+
+def _compare_with_all(kinds: DataFrame, chosen: pa.Table, threshold: float) -> DataFrame:
     nodes, sizes = chosen["node"].to_numpy(), chosen["size"].to_numpy()
     labels, queries = np.array(chosen["label"].to_pylist()), chosen["vector"]
     sets = [(label, size, np.flatnonzero((labels == label) & (sizes == size))) for label, size in {*zip(labels.tolist(), sizes.tolist())}]
@@ -133,15 +150,54 @@ def _audit(kinds: DataFrame, threshold: float) -> DataFrame:
                     links = batch["copies"].to_numpy()[at] @ near
                     yield pa.RecordBatch.from_arrays([pa.array(who), pa.array(links.astype(np.int64))], ["node", "links"])
 
-    compared = kinds.mapInArrow(compare, "node bigint, links bigint")
-    return compared.groupBy("node").agg(F.sum("links").alias("expected")).checkpoint()
+    return kinds.mapInArrow(compare, "node bigint, links bigint").groupBy("node").agg(F.sum("links").alias("links"))
 
 
-def _recall(counts: DataFrame, audited: DataFrame) -> float:
-    hit, all_links = audited.join(counts, "node", "left").agg(
-        F.sum(F.least("expected", F.coalesce("links", F.lit(0)))), F.sum("expected")
-    ).first()
-    return hit / all_links if all_links else 1.0
+def _recall(counts: DataFrame, audited: dict[int, int], unknown: float) -> float:
+    """Share of its links that an audited vector has on average; ``unknown`` where too few have any to tell."""
+    if len(audited) < AUDIT_LINKED // 4:
+        return unknown
+    found = {r.node: r.links for r in counts.where(F.col("node").isin(list(audited))).collect()}
+    return float(np.mean([min(found.get(node, 0) / links, 1.0) for node, links in audited.items()]))
+
+
+def _count_links(members: DataFrame, threshold: float) -> DataFrame:
+    """``node, links``: rows linked to each member of a group, all members being compared.
+
+    Small groups share a task; a large one is cut into blocks, and each pair of blocks has its own.
+    """
+    sizes = members.groupBy("root").agg(F.count("*").alias("n")).withColumn("blocks", F.ceil(F.col("n") / BLOCK_ROWS).cast("int")).checkpoint()
+    tasks = max(1, members.count() // BLOCK_ROWS)
+    task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("root"), F.lit(tasks))).otherwise(F.col("root"))
+    own = F.pmod(F.xxhash64("node", F.lit(4)), "blocks").cast("int")
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    asks = F.transform(every, lambda b: F.struct(F.col("own").alias("i"), b.alias("j"), F.lit(True).alias("asks")))
+    answers = F.transform(every, lambda b: F.struct(b.alias("i"), F.col("own").alias("j"), F.lit(False).alias("asks")))
+
+    def compare(group: pa.Table) -> pa.Table:
+        asking = group["asks"].to_numpy()
+        roots, nodes, copies, points = group["root"].to_numpy(), group["node"].to_numpy(), group["copies"].to_numpy(), _matrix(group["vector"])
+        order = np.lexsort((asking, roots))
+        cuts = np.flatnonzero(np.diff(roots[order])) + 1
+        found, links = [], []
+        for at in np.split(order, cuts):
+            there, here = at[~asking[at]], at[asking[at]]
+            for part in np.split(here, range(1024, len(here), 1024)):
+                near = points[part] @ points[there].T >= threshold
+                near &= nodes[part][:, None] != nodes[there]
+                found.append(nodes[part])
+                links.append(near @ copies[there])
+        return pa.table({"node": np.concatenate(found), "links": np.concatenate(links).astype(np.int64)})
+
+    return (
+        join_groups(members, sizes, "root", members.count())
+        .withColumns({"own": own, "task": task})
+        .select("root", "task", "blocks", "node", "vector", "copies", F.inline(F.concat(asks, answers)))
+        .groupBy("task", "blocks", "i", "j")
+        .applyInArrow(compare, "node bigint, links bigint")
+        .groupBy("node")
+        .agg(F.sum("links").alias("links"))
+    )
 
 
 def _centres(kinds: DataFrame, settings: GraphSettings) -> dict[tuple, np.ndarray]:
@@ -178,7 +234,7 @@ def _cluster(points: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
 
 
 def _search_all(kinds: DataFrame, centres: dict, threshold: float, settings: GraphSettings) -> DataFrame:
-    """``node, links, root``: rows linked to a node in one shard, and a node linked with it."""
+    """``node, root``: nodes and others that links lead to, as found in each shard."""
     shared = kinds.sparkSession.sparkContext.broadcast(centres)
     probes, overlap = settings.probes, settings.overlap
 
@@ -192,12 +248,12 @@ def _search_all(kinds: DataFrame, centres: dict, threshold: float, settings: Gra
                     order = np.argsort(-(_matrix(batch["vector"].take(pa.array(at))) @ middle.T), axis=1)[:, :probes]
                     for i, row in zip(at, order.tolist()):
                         cells[i] = row
-            columns = [*(batch[c] for c in ("node", "label", "size", "vector", "copies")), pa.array(cells, pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays(columns, ["node", "label", "size", "vector", "copies", "cells"])
+            columns = [*(batch[c] for c in ("node", "label", "size", "vector")), pa.array(cells, pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "label", "size", "vector", "cells"])
 
     label_type = kinds.schema["label"].dataType.simpleString()
-    placed = kinds.select("node", "label", "size", "vector", "copies").mapInArrow(
-        nearest, f"node bigint, label {label_type}, size int, vector array<double>, copies bigint, cells array<int>"
+    placed = kinds.select("node", "label", "size", "vector").mapInArrow(
+        nearest, f"node bigint, label {label_type}, size int, vector array<double>, cells array<int>"
     ).checkpoint()
     everywhere = placed.select("*", F.posexplode("cells").alias("rank", "cell")).drop("cells")
     pieces = lambda rows, most: F.greatest(F.ceil(rows / most), F.lit(1)).cast("int")
@@ -217,13 +273,13 @@ def _search_all(kinds: DataFrame, centres: dict, threshold: float, settings: Gra
     graph = both.groupBy(F.coalesce(start, "node").alias("node")).agg(F.collect_set(F.coalesce(end, "near")).alias("near"))
     each = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
     index = members.join(graph, "node").select(
-        *SHARD, each("chunks").alias("chunk"), "node", "vector", "copies", "near", (F.col("rank") == 0).alias("home")
+        *SHARD, each("chunks").alias("chunk"), "node", "vector", "near"
     )
     queries = dealt.withColumn("chunk", F.pmod(F.xxhash64("node", F.lit(1)), "chunks").cast("int")).select(
         "label", "size", "cell", each("parts").alias("part"), "chunk", "node", "vector"
     ).toDF(*(names := [f"{c}_asked" for c in [*SHARD, "chunk"]]), "asked", "target")
     return index.groupBy(*SHARD, "chunk").cogroup(queries.groupBy(*names)).applyInArrow(
-        lambda shard, wanted: _search(shard, wanted, threshold, settings), "node bigint, links bigint, root bigint"
+        lambda shard, wanted: _search(shard, wanted, threshold, settings), "node bigint, root bigint"
     )
 
 
@@ -257,14 +313,13 @@ def _build(shard: pa.Table, settings: GraphSettings) -> pa.Table:
 
 
 def _search(shard: pa.Table, wanted: pa.Table, threshold: float, settings: GraphSettings) -> pa.Table:
-    """Count each query's links to the nodes at home in this shard, and join linked nodes."""
-    empty = pa.table({c: pa.array([], pa.int64()) for c in ("node", "links", "root")})
+    """Join the nodes of this shard that are linked with a query, and the queries with them."""
+    empty = pa.table({c: pa.array([], pa.int64()) for c in ("node", "root")})
     if not len(shard) or not len(wanted):
         return empty
     shard = shard.sort_by("node")
     nodes, points = shard["node"].to_numpy(), _matrix(shard["vector"])
     asked, targets = wanted["asked"].to_numpy(), _matrix(wanted["target"])
-    weight = shard["copies"].to_numpy() * shard["home"].to_numpy(zero_copy_only=False).astype(np.int64)
     near = shard["near"].combine_chunks()
     ends = np.searchsorted(nodes, flat := near.flatten().to_numpy())
     starts = np.repeat(np.arange(len(nodes)), near.value_lengths().to_numpy())
@@ -274,7 +329,6 @@ def _search(shard: pa.Table, wanted: pa.Table, threshold: float, settings: Graph
     medoids = _medoids(points)
     group = np.arange(len(nodes))  # the smallest node known to be joined with each
     entry, linked = np.zeros(len(asked), np.int64), np.zeros(len(asked), bool)
-    links = np.zeros(len(asked), np.int64)
     for at in range(0, len(asked), 256):
         block = slice(at, at + 256)
         if settings.patience is None:
@@ -282,7 +336,6 @@ def _search(shard: pa.Table, wanted: pa.Table, threshold: float, settings: Graph
         else:
             inside = _expand(points, ends, first, medoids, nodes, asked[block], targets[block], threshold, settings.patience)
         inside &= nodes[None] != asked[block, None]
-        links[block] = inside @ weight
         entry[block], linked[block] = inside.argmax(axis=1), inside.any(axis=1)
         for row in inside[linked[block]]:
             joined = np.unique(group[row])
@@ -290,7 +343,6 @@ def _search(shard: pa.Table, wanted: pa.Table, threshold: float, settings: Graph
                 group[np.isin(group, joined)] = joined[0]
     return pa.table({
         "node": np.concatenate([asked[linked], nodes]),
-        "links": np.concatenate([links[linked], np.zeros(len(nodes), np.int64)]),
         "root": np.concatenate([nodes[group[entry[linked]]], nodes[group]]),
     })
 
