@@ -99,27 +99,21 @@ def near_links(values: DataFrame, max_distance: int) -> DataFrame:
     members of a key are still in different components.
     """
     nodes = values.toDF("value")
-    masks = plan_search(nodes, max_distance)
-    keyed = _keyed(nodes, masks)
+    bits = F.posexplode(F.array(*[F.lit(m) for m in plan_search(nodes, max_distance)])).alias("mask", "bits")
+    keyed = nodes.select("*", bits).select("mask", F.col("value").bitwiseAND(F.col("bits")).alias("key"), "value")
     shared = keyed.groupBy("mask", "key").agg(F.min("value").alias("least"), F.count("*").alias("n")).where("n > 1")
+    # Most keys have one member; all that follows reads only the others.
+    crowded = keyed.join(shared, ["mask", "key"]).checkpoint()
     first = (
-        keyed.join(shared, ["mask", "key"])
-        .where((F.col("value") != F.col("least")) & (_distance(F.col("value"), F.col("least")) <= max_distance))
+        crowded.where((F.col("value") != F.col("least")) & (_distance(F.col("value"), F.col("least")) <= max_distance))
         .select("value", "least")
         .distinct()
         .checkpoint()
     )
-    return first.union(_apart(nodes, first, masks, max_distance)).toDF("a", "b")
+    return first.union(_apart(crowded.where("n > 2"), first, max_distance)).toDF("a", "b")
 
 
-def _keyed(nodes: DataFrame, masks: list[int]) -> DataFrame:
-    """A row for each node and mask, with the bits that the mask leaves."""
-    return nodes.select("*", F.posexplode(F.array(*[F.lit(m) for m in masks])).alias("mask", "bits")).withColumn(
-        "key", F.col("value").bitwiseAND(F.col("bits"))
-    ).drop("bits")
-
-
-def _apart(nodes: DataFrame, links: DataFrame, masks: list[int], max_distance: int) -> DataFrame:
+def _apart(crowded: DataFrame, links: DataFrame, max_distance: int) -> DataFrame:
     """Near pairs with a common key that ``links`` leave in different components.
 
     Members of a key outside its main component, the one that is largest overall, meet all
@@ -128,22 +122,20 @@ def _apart(nodes: DataFrame, links: DataFrame, masks: list[int], max_distance: i
     """
     roots = connected_components(links)
     sizes = roots.groupBy("root").count()
-    placed = nodes.join(roots.join(sizes, "root"), F.col("value") == F.col("node"), "left").select(
-        "value", F.coalesce("root", "value").alias("root"), F.coalesce("count", F.lit(1)).alias("size")
+    placed = crowded.join(roots.join(sizes, "root"), F.col("value") == F.col("node"), "left").select(
+        "mask", "key", "value", F.coalesce("root", "value").alias("root"), F.coalesce("count", F.lit(1)).alias("size")
     ).checkpoint()
-    keyed = _keyed(placed, masks)
     split = (
-        keyed.groupBy("mask", "key")
-        .agg(F.count("*").alias("n"), F.min("root").alias("one"), F.max("root").alias("other"),
-             F.max(F.struct("size", "root")).alias("main"))
-        .where("n > 2 and one != other")
+        placed.groupBy("mask", "key")
+        .agg(F.min("root").alias("one"), F.max("root").alias("other"), F.max(F.struct("size", "root")).alias("main"))
+        .where("one != other")
         .select("mask", "key", F.col("main.root").alias("main"))
     )
-    minor = keyed.join(split, ["mask", "key"]).where("root != main").select(
+    minor = placed.join(split, ["mask", "key"]).where("root != main").select(
         "mask", "key", F.col("value").alias("a"), F.col("root").alias("own")
     )
     return (
-        keyed.join(minor, ["mask", "key"])
+        placed.join(minor, ["mask", "key"])
         .where((F.col("own") != F.col("root")) & (_distance(F.col("a"), F.col("value")) <= max_distance))
         .select("a", "value")
         .distinct()
