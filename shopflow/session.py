@@ -48,7 +48,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Streaming checkpoints, staged tables and saved models live under it, so they survive
     the loss of any executor. Without that setting the session's warehouse folder is
-    used; raises when neither is set.
+    used; raises when neither is set, or on a cluster if that folder is local to a machine.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -60,10 +60,18 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise ValueError(
                 "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
             )
+        local = warehouse.startswith("file:") or ("://" not in warehouse and not _shared_by_default(spark))
+        if local and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir is not set, and the warehouse folder is on one machine only")
         root = f"{warehouse.rstrip('/')}/_shopflow_state"
     return root.rstrip("/")
 
 
+def _shared_by_default(spark: SparkSession) -> bool:
+    """Whether paths without a scheme lead to a shared file system."""
+    return not spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///").startswith("file:")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Register ``spark.checkpoint.dir`` with the SparkContext so ``DataFrame.checkpoint`` works."""
     root = checkpoint_root(spark)
