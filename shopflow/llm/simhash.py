@@ -102,10 +102,11 @@ def near_links(values: DataFrame, max_distance: int) -> DataFrame:
     bits = F.posexplode(F.array(*[F.lit(m) for m in plan_search(nodes, max_distance)])).alias("mask", "bits")
     keyed = nodes.select("*", bits).select("mask", F.col("value").bitwiseAND(F.col("bits")).alias("key"), "value")
     shared = keyed.groupBy("mask", "key").agg(F.min("value").alias("least"), F.count("*").alias("n")).where("n > 1")
-    # Most keys have one member; all that follows reads only the others.
-    crowded = keyed.join(shared, ["mask", "key"]).checkpoint()
+    near = (F.col("value") != F.col("least")) & (_distance(F.col("value"), F.col("least")) <= max_distance)
+    # Most keys have one member, or two that are not near; all that follows reads only the others.
+    crowded = keyed.join(shared, ["mask", "key"]).where((F.col("n") > 2) | near).checkpoint()
     first = (
-        crowded.where((F.col("value") != F.col("least")) & (_distance(F.col("value"), F.col("least")) <= max_distance))
+        crowded.where(near)
         .select("value", "least")
         .distinct()
         .checkpoint()
