@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from importlib.resources import files
 from math import ceil, log
 from zlib import crc32
 
@@ -13,16 +14,25 @@ from pyspark.sql import DataFrame
 
 from shopflow.llm.bpe import text_rows
 
-#: Short notices by which texts and source files declare their license.
+_GNU = "terms of the GNU {} as published by the Free Software Foundation, either version {} of the License"
+#: Short notices by which texts and source files declare their license. Those that differ in a
+#: version or one word only are cut to a length at which that word decides.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD": "Use of this source code is governed by a BSD-style license",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "MIT": "Released under the MIT License",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "AGPL-3.0": [_GNU.format("Affero General Public License", 3)],
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
+    "BSD": ["Use of this source code is governed by a BSD-style license"],
+    "CC-BY-4.0": ["Licensed under CC BY 4.0"],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0"],
+    "GPL-2.0": [_GNU.format("General Public License", 2)],
+    "GPL-3.0": [
+        "This work is licensed under the GNU General Public License, version 3",
+        _GNU.format("General Public License", 3),
+    ],
+    "LGPL-2.1": [_GNU.format("Lesser General Public License", 2.1)],
+    "LGPL-3.0": [_GNU.format("Lesser General Public License", 3)],
+    "MIT": ["Released under the MIT License"],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
 }
 #: Probability with which a window that holds a notice shares a band with it, at least.
 FIND = 0.999
@@ -48,20 +58,32 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(_WORDS).split()
 
 
+def known_licenses() -> dict[str, list[str]]:
+    """Every license with its short notices and, where ``license_texts`` holds it, its text.
+
+    ``BSD`` stands for all licenses with the two clauses that these have in common.
+    """
+    known = {name: list(notices) for name, notices in NOTICES.items()}
+    for file in files("shopflow.llm").joinpath("license_texts").iterdir():
+        known.setdefault(file.name.removesuffix(".txt"), []).append(file.read_text("utf-8"))
+    return known
+
+
 def find_licenses(
     docs: DataFrame,
-    templates: dict[str, str] = NOTICES,
+    templates: dict[str, list[str]] | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
     shingle_words: int = 5,
     containment: float = 0.8,
 ) -> DataFrame:
-    """``id_col, license, containment, first_word, n_windows``: each document's license notices.
+    """``id_col, license, containment, first_word, n_windows``: each document's licenses.
 
-    A document holds a template when one window of its words contains at least
-    ``containment`` of the template's shingles, compared word by word. ``containment`` and
-    ``first_word`` (words before the window) are those of the best window, the first of
-    equals. Templates shorter than ``shingle_words`` are one shingle; empty ones are an error.
+    ``templates`` gives the texts that declare each license, by default ``known_licenses()``. A
+    document has a license when one window of its words contains at least ``containment`` of the
+    shingles of one of these texts, compared word by word. ``containment`` and ``first_word``
+    (words before the window) are those of the best window, the first of equals; ``n_windows``
+    counts all. Templates shorter than ``shingle_words`` are one shingle; empty ones are an error.
     Null and empty texts, and null ids, need no care: the former hold nothing, the latter are
     returned as null. Repeated rows give repeated results.
 
@@ -70,7 +92,7 @@ def find_licenses(
     from the least similarity between a template and a window that contains it: they share one
     with a probability of ``FIND`` or more. Only such pairs are compared in full.
     """
-    classes = _prepare(templates, shingle_words, containment)
+    classes = _prepare(known_licenses() if templates is None else templates, shingle_words, containment)
     schema = pa.schema([
         (id_col, pa.int64()), ("license", pa.string()), ("containment", pa.float64()),
         ("first_word", pa.int64()), ("n_windows", pa.int64()),
@@ -101,9 +123,9 @@ def bands_needed(template_shingles: int, window_shingles: int, containment: floa
     return ceil(log(1 - FIND) / log(1 - similarity)) if similarity < 1 else 1
 
 
-def _prepare(templates: dict[str, str], k: int, containment: float) -> list[_Class]:
+def _prepare(templates: dict[str, list[str]], k: int, containment: float) -> list[_Class]:
     by_size: dict[int, list[tuple[str, list[bytes]]]] = {}
-    for name, text in templates.items():
+    for name, text in ((name, text) for name, texts in templates.items() for text in texts):
         words = words_of(text.encode())
         if not words:
             raise ValueError(f"template {name!r} has no words")
@@ -112,7 +134,7 @@ def _prepare(templates: dict[str, str], k: int, containment: float) -> list[_Cla
     for group in by_size.values():
         span = max(k, *(len(words) for _, words in group))
         shingles = [set(_shingles(words, k)) for _, words in group]
-        bands = max(bands_needed(len(s), 2 * span - k + 1, containment) for s in shingles)
+        bands = max(bands_needed(len(s), 2 * span, containment) for s in shingles)
         factors = np.random.default_rng(span).integers(1, 2**63, bands, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
         hashes = [_hashes(words, k) for _, words in group]
         values = np.array([[_mixed(h, f).min() for h in hashes] for f in factors])
@@ -139,41 +161,39 @@ def _mixed(hashes: np.ndarray, factor: np.uint64) -> np.ndarray:
 
 
 def _scan(texts: list[list[bytes]], classes: list[_Class], k: int, containment: float) -> dict:
-    """Best match by text and template. All texts are laid end to end; no shingle crosses them."""
+    """Best match by text and license. All texts are laid end to end; no shingle or window crosses them."""
     lengths = np.array([len(t) for t in texts])
     ends = np.cumsum(lengths)
+    starts = ends - lengths
     words = [w for t in texts for w in t]
     found: dict = {}
     if not words:
         return found
-    hashes = _hashes(words, k)
-    crossing = (ends[:-1, None] - np.arange(1, k)[None]).ravel()
+    hashes = np.zeros(len(words), np.uint64)
+    complete = _hashes(words, k)
+    hashes[: len(complete)] = complete
+    valid = np.repeat(ends, lengths) - np.arange(len(words)) >= k
     # A text of fewer words than a shingle is one shingle of its own, as a short template is.
-    short = np.flatnonzero((lengths > 0) & (lengths < k))
-    valid = np.ones(len(hashes), bool)
-    valid[crossing[(crossing >= 0) & (crossing < len(hashes))]] = False
-    starts = ends - lengths
-    for i in short:
-        if starts[i] < len(hashes):
-            hashes[starts[i]], valid[starts[i]] = _hashes(texts[i], k)[0], True
+    for doc in np.flatnonzero((lengths > 0) & (lengths < k)):
+        hashes[starts[doc]], valid[starts[doc]] = _hashes(texts[doc], k)[0], True
     for c in classes:
-        blocks = np.arange(0, len(hashes), c.span)
+        blocks = -(-lengths // c.span)
+        doc_of = np.repeat(np.arange(len(texts)), blocks)
+        first = (np.arange(len(doc_of)) - np.repeat(np.cumsum(blocks) - blocks, blocks)) * c.span
+        last = np.append(doc_of[1:] != doc_of[:-1], True)
         hit: set[tuple[int, int]] = set()
         for factor, keys in zip(c.factors, c.bands):
             mixed = np.where(valid, _mixed(hashes, factor), NONE)
-            least = np.minimum.reduceat(mixed, blocks)
-            least = np.minimum(least, np.append(least[1:], NONE))
+            least = np.minimum.reduceat(mixed, starts[doc_of] + first)
+            least = np.minimum(least, np.where(last, NONE, np.append(least[1:], NONE)))
             for t, key in enumerate(keys):
                 hit.update((b, t) for b in np.flatnonzero(least == key).tolist())
         for block, t in sorted(hit):
-            low, high = block * c.span, min((block + 2) * c.span, len(words))
-            for doc in range(np.searchsorted(ends, low, "right"), np.searchsorted(ends, high - 1, "right") + 1):
-                begin = max(low, starts[doc])
-                inside = words[begin : min(high, ends[doc])]
-                part = len(c.shingles[t].intersection(_shingles(inside, k))) / len(c.shingles[t])
-                if part >= containment:
-                    key = (doc, c.names[t])
-                    best = found.get(key, (0.0, 0, 0))
-                    place = (part, int(begin - starts[doc])) if part > best[0] else best[:2]
-                    found[key] = (*place, best[2] + 1)
+            doc, begin = int(doc_of[block]), int(first[block])
+            inside = _shingles(texts[doc][begin : begin + 2 * c.span], k)
+            part = len(c.shingles[t].intersection(inside)) / len(c.shingles[t])
+            if part >= containment:
+                best, place, windows = found.get((doc, c.names[t]), (0.0, 0, 0))
+                best, place = max((best, -place), (part, -begin))
+                found[doc, c.names[t]] = (best, -place, windows + 1)
     return found

@@ -154,7 +154,7 @@ def test_similar_vectors_match_brute_force(spark):
 
 def test_licenses_are_found_in_other_text(spark):
     filler = " ".join(f"w{i}" for i in range(500))
-    notice = license_scan.NOTICES["GPL-3.0"]
+    notice = license_scan.NOTICES["GPL-3.0"][0]
     rows = [(1, f"{filler} {notice.upper()}! {filler}"), (2, filler), (3, None), (4, "released under the mit license"), (5, "mit")]
     found = license_scan.find_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert {(r.doc_id, r.license) for r in found} == {(1, "GPL-3.0"), (4, "MIT")}
