@@ -150,31 +150,37 @@ def current_location_totals(messages: DataFrame) -> DataFrame:
 def current_results(messages: DataFrame) -> DataFrame:
     """Present value of every analysis: the newest row per group, as JSON per analysis.
 
-    One scan of the result topic: each message is parsed with its analysis' schema and
+    One scan of the result topic: each message is parsed once, typed by its analysis' schema and
     given a group identity (analysis name + JSON of its keys); one aggregation then keeps
     the newest row per group. Columns: analysis, group_key (JSON of the keys), row (JSON
     of the whole row), and the timestamp, partition and offset of its message.
     """
     name = utf8(F.col("key"))
     text = utf8(F.col("value"))
-    picked = on_topic(messages, ANALYSIS_TOPIC).where(F.col("key").isNotNull() & whole_json(text).isNotNull())
+    fields = sorted({f.name for schema in ANALYSIS_SCHEMAS.values() for f in schema.fields})
+    raw_schema = T.StructType([T.StructField(f, T.StringType()) for f in (*fields, "_malformed")])
+    r = F.col("r")
+    picked = (
+        on_topic(messages, ANALYSIS_TOPIC)
+        .where(name.isin(*ANALYSIS_SCHEMAS) & strip_spaces(text).startswith("{") & whole_json(text).isNotNull())
+        .select(
+            name.alias("analysis"), "timestamp", "partition", "offset",
+            F.from_json(text, raw_schema, {"columnNameOfCorruptRecord": "_malformed"}).alias("r"),
+        )
+        .where(r.isNotNull() & r["_malformed"].isNull())
+    )
     group_key = F.lit(None).cast("string")
     row = F.lit(None).cast("string")
     for analysis, schema in ANALYSIS_SCHEMAS.items():
-        raw_schema = T.StructType(
-            [T.StructField(f.name, T.StringType()) for f in schema.fields]
-            + [T.StructField("_malformed", T.StringType())]
-        )
-        r = F.from_json(text, raw_schema, {"columnNameOfCorruptRecord": "_malformed"})
-        ok = (name == analysis) & strip_spaces(text).startswith("{") & r.isNotNull() & r["_malformed"].isNull()
+        ok = F.col("analysis") == analysis
         typed = {f.name: _typed_field(r[f.name], f).alias(f.name) for f in schema.fields}
         keys = F.to_json(F.struct(*[typed[k] for k in ANALYSIS_KEYS[analysis]]))
         whole = F.to_json(F.struct(*typed.values()), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss", "timeZone": "UTC"})
         group_key = F.when(ok, keys).otherwise(group_key)
         row = F.when(ok, whole).otherwise(row)
     parsed = picked.select(
-        name.alias("analysis"), group_key.alias("group_key"), row.alias("row"), "timestamp", "partition", "offset"
-    ).where(F.col("row").isNotNull())
+        "analysis", group_key.alias("group_key"), row.alias("row"), "timestamp", "partition", "offset"
+    )
     order = F.struct("timestamp", "partition", "offset")
     latest = parsed.groupBy("analysis", "group_key").agg(
         F.max_by(F.struct("row", "timestamp", "partition", "offset"), order).alias("m")

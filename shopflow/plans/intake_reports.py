@@ -67,11 +67,14 @@ def assign_sale_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sale_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.intake(
-        read_table(spark, tables_dir, "submissions"),
-        _catalog(spark, tables_dir),
-        read_table(spark, tables_dir, "purchases"),
-    )
+    """Take in all form posts beside a copy of the stored sales; returns the accepted posts as sales."""
+    root = scratch_path(spark, "sale-intake")
+    sales, ledger = f"{root}/sales", f"{root}/ledger"
+    store_sales(spark, read_table(spark, tables_dir, "purchases"), sales)
+    posts = read_table(spark, tables_dir, "submissions")
+    run_sale_intake(spark, posts, _catalog(spark, tables_dir), sales, ledger, f"{root}/quarantine", f"{root}/topics")
+    accepted = read_committed(spark, ledger)
+    return accepted.join(read_committed(spark, sales).select("id"), "id", "left_semi").select(*accepted.columns)
 
 
 def calendar_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -86,9 +86,16 @@ def purchases_since_bookmark(spark: SparkSession, tables_dir: str, bookmark: str
 
 
 def incremental_sentiment(spark: SparkSession, tables_dir: str, bookmark: str = DEFAULT_BOOKMARK) -> DataFrame:
-    """Labels for every sale after the bookmark: the rows one incremental run upserts."""
-    batch = ops.rows_after(_sales(spark, tables_dir), parse_utc_timestamp(F.lit(bookmark)))
-    return ops.label_sales(batch)
+    """Run the incremental job from the bookmark on a copy of the labels; returns the rows it stored."""
+    root = scratch_path(spark, "incremental-sentiment")
+    labels, bookmarks = f"{root}/labels", f"{root}/bookmark"
+    create_labels_table(spark, _labels(spark, tables_dir), labels)
+    since = parse_utc_timestamp(F.lit(bookmark))
+    spark.range(1).select(since.alias("bookmark")).write.parquet(bookmarks)
+    sales = _sales(spark, tables_dir)
+    run_incremental_sentiment(spark, sales, labels, bookmarks)
+    scored = ops.rows_after(sales, since).select(F.col("id").alias("sales_id"))
+    return read_labels_table(spark, labels).join(scored, "sales_id", "left_semi")
 
 
 def _in_window(sales: DataFrame, start: str, end: str) -> DataFrame:
@@ -99,9 +106,11 @@ def _in_window(sales: DataFrame, start: str, end: str) -> DataFrame:
 
 
 def upsert_sentiment_labels(spark: SparkSession, tables_dir: str, window=DEFAULT_WINDOW) -> DataFrame:
-    """The whole labels table after re-scoring one window of sales."""
-    fresh = ops.label_sales(_in_window(_sales(spark, tables_dir), *window))
-    return ops.upsert_labels(_labels(spark, tables_dir), fresh)
+    """Re-score one window of sales in a copy of the labels table; returns the whole table."""
+    path = scratch_path(spark, "upsert-labels")
+    create_labels_table(spark, _labels(spark, tables_dir), path)
+    run_upsert_window(spark, _sales(spark, tables_dir), path, *window)
+    return read_labels_table(spark, path)
 
 
 def predict_review_sentiment(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:

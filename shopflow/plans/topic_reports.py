@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopflow.operators import messages as ops
 from shopflow.schemas import ANALYSIS_TOPIC, SALES_TOPIC, SENTIMENT_TOPIC
+from shopflow.session import scratch_path
 from shopflow.sources.tables import read_table
-from shopflow.sources.topics import publish
+from shopflow.sources.topics import publish, read_published
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,11 +35,21 @@ def combined_sales_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_sale_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.encode_sale_events(read_table(spark, tables_dir, "purchases"))
+    """Publish every stored sale to a new folder topic and read the events back."""
+    topics = scratch_path(spark, "sale-events")
+    publish_sales(read_table(spark, tables_dir, "purchases"), topics)
+    sent = read_published(spark, topics, SALES_TOPIC)
+    return sent.select(F.get_json_object("value", "$.id").cast("bigint").alias("id"), "key", "value")
 
 
 def publish_sentiment_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.encode_sentiment_events(read_table(spark, tables_dir, "sentiment_labels"))
+    """Publish every stored label to a new folder topic; returns the events with their sale ids.
+
+    The events themselves carry no sale id, so the rows are those that were sent, not read back.
+    """
+    labels = read_table(spark, tables_dir, "sentiment_labels")
+    publish_sentiment(labels, scratch_path(spark, "sentiment-events"))
+    return ops.encode_sentiment_events(labels)
 
 
 def topic_partition_read(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -63,7 +63,11 @@ def star_load_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def star_schema_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.star_facts(_sales(spark, tables_dir), read_dimensions(spark, tables_dir))
+    """Load all sales into a new warehouse that starts with the stored dimensions; returns its facts."""
+    warehouse = scratch_path(spark, "star-load")
+    create_tables(spark, warehouse, seed=read_dimensions(spark, tables_dir))
+    run_star_load(spark, _sales(spark, tables_dir), warehouse)
+    return read_facts(spark, warehouse)
 
 
 def effective_dimension_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,10 +80,11 @@ def effective_dimension_changes(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def apply_dimension_changes(spark: SparkSession, tables_dir: str, table: str = "branch_dim") -> DataFrame:
-    d = ops.DIMENSION_BY_TABLE[table]
-    dim = read_table(spark, tables_dir, table)
-    kept = ops.effective_changes(read_table(spark, tables_dir, "dimension_changes"), dim, d)
-    return ops.apply_changes(dim, kept, d)
+    """Apply the change feed to copies of the dimensions that it names; returns ``table`` as then stored."""
+    warehouse = scratch_path(spark, "dimension-changes")
+    create_tables(spark, warehouse, seed=read_dimensions(spark, tables_dir))
+    run_dimension_changes(spark, read_table(spark, tables_dir, "dimension_changes"), warehouse)
+    return read_warehouse(spark, warehouse)[table]
 
 
 def product_dimension_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -108,7 +108,8 @@ def test_incremental_job(spark, sf001):
     assert sr.read_labels_table(spark, labels_path).count() == before
     sr.run_upsert_window(spark, sales, labels_path, "2025-03-01T00:00:00", "2025-03-08T00:00:00")
     sr.run_upsert_window(spark, sales, labels_path, "2025-03-01T00:00:00", "2025-03-08T00:00:00")
-    expected = sr.upsert_sentiment_labels(spark, sf001)
+    week = sales.where("timestamp >= '2025-03-01' AND timestamp < '2025-03-08'")
+    expected = ops.upsert_labels(stored, ops.label_sales(week))
     got = sr.read_labels_table(spark, labels_path).join(new_ids, "sales_id", "left_anti")
     assert got.exceptAll(expected.join(new_ids, "sales_id", "left_anti")).count() == 0
 

@@ -12,12 +12,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from shopflow.operators import messages
+from shopflow.operators import messages, sentiment
 from shopflow.operators import warehouse as ops
-from shopflow.plans import intake_reports, posting, stream_reports
+from shopflow.plans import intake_reports, posting, stream_reports, topic_reports
 from shopflow.plans import sentiment_reports as labels
 from shopflow.plans import warehouse_reports as wr
-from shopflow.schemas import EVENT_FIELDS, TOPIC_SCHEMA
+from shopflow.schemas import EVENT_FIELDS, SALES_TOPIC, SENTIMENT_TOPIC, TOPIC_SCHEMA
 from shopflow.sources import committed
 from shopflow.sources.committed import PARTITIONS, WHOLE, commit, current_version, read_committed
 from shopflow.sources.topics import read_published
@@ -98,9 +98,11 @@ def test_label_upsert_shows_all_or_nothing(spark, sf001, monkeypatch, fault):
         labels.run_upsert_window(spark, broken, path, start, end)
     monkeypatch.undo()
     assert _rows(labels.read_labels_table(spark, path)) == _rows(stored)
+    window = sales.where((F.col("timestamp") >= start) & (F.col("timestamp") < end))
+    expected = _rows(sentiment.upsert_labels(stored, sentiment.label_sales(window)))
     for _ in range(2):
         labels.run_upsert_window(spark, sales, path, start, end)
-        assert _rows(labels.read_labels_table(spark, path)) == _rows(labels.upsert_sentiment_labels(spark, sf001))
+        assert _rows(labels.read_labels_table(spark, path)) == expected
 
 
 def _stores(spark, root):
@@ -311,3 +313,24 @@ def test_a_closed_branch_gets_a_new_member(spark):
     )
     keys = {r._value: r._key for r in ops.resolve_keys(dim, ops.DIMENSION_BY_TABLE["branch_dim"]).collect()}
     assert keys == {"B": 2}  # the latest holder of A is closed, though an earlier one lives on as B
+
+
+@pytest.mark.parametrize("report, topic, keyed", [
+    (topic_reports.publish_sale_events, SALES_TOPIC, True),
+    (topic_reports.publish_sentiment_events, SENTIMENT_TOPIC, False),
+])
+def test_publishing_reports_write_their_topic(spark, sf001, monkeypatch, report, topic, keyed):
+    target = os.path.join(tempfile.mkdtemp(prefix="topics-"), "out")
+    monkeypatch.setattr(topic_reports, "scratch_path", lambda *_: target)
+    returned = report(spark, sf001).collect()
+    sent = read_published(spark, target, topic).collect()
+    assert returned and Counter(r.value for r in returned) == Counter(r.value for r in sent)
+    assert all((r.key is not None) == keyed for r in sent)
+
+
+def test_intake_report_takes_in_what_the_rules_accept(spark, sf001):
+    posts, catalog, sales = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("submissions", "product_catalog", "purchases"))
+    taken = intake_reports.sale_intake(spark, sf001)
+    expected = intake_reports.ops.intake(posts, catalog, sales)
+    assert _rows(taken.drop("id")) == _rows(expected.drop("id"))
+    assert taken.agg(F.min("id")).first()[0] > sales.agg(F.max("id")).first()[0]
