@@ -220,6 +220,20 @@ def redelivered_messages(messages: DataFrame, topic: str = SALES_TOPIC) -> DataF
     )
 
 
+def relay_differences(messages: DataFrame) -> DataFrame:
+    """Sale events that the staged topic holds more or less often than the intake topic.
+
+    Events are equal if all fourteen fields are; redelivered copies count. ``excess_sales`` is the
+    revenue that readers of the staged topic count too much, negative where events were lost.
+    """
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    sent = decode_sale_events(messages).select(*EVENT_FIELDS, one.alias("sent"), none.alias("relayed"))
+    relayed = explode_relayed_events(messages).select(*EVENT_FIELDS, none.alias("sent"), one.alias("relayed"))
+    counts = sent.unionByName(relayed).groupBy(*EVENT_FIELDS).agg(F.sum("sent").alias("sent"), F.sum("relayed").alias("relayed"))
+    excess = (F.col("relayed") - F.col("sent")).cast("decimal(18,0)") * F.col("total_amount")
+    return counts.where("sent != relayed").withColumn("excess_sales", excess.cast("decimal(20,2)"))
+
+
 def late_event_counts(messages: DataFrame, delay: str = "1 minute") -> DataFrame:
     """Per event-time hour: events, and those whose message came more than ``delay`` later."""
     events = decode_with_message_time(messages).where(F.col("timestamp").isNotNull())

@@ -9,7 +9,9 @@ not one row per sale.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.calendar import sale_date
@@ -187,3 +189,68 @@ def latest_sale(sales: DataFrame) -> DataFrame:
         F.max_by(F.struct(*sales.columns), F.struct("timestamp", "id")).alias("row")
     )
     return best.where(F.col("row").isNotNull()).select("row.*")
+
+
+#: The account that shops use for customers without one; what it bought says nothing about one person.
+GUEST_CUSTOMER = 1
+
+
+def products_bought_together(sales: DataFrame, guest: int = GUEST_CUSTOMER) -> DataFrame:
+    """Pairs of products that the same customers bought, with their lift over chance.
+
+    Each customer counts once per product, so the pairs of one customer are bounded by the
+    catalogue, however often they buy. Pairs are counted on each task before the shuffle.
+    """
+    bought = sales.where((F.col("quantity") > 0) & (F.col("customer_id") != guest)).select("customer_id", "product_name").distinct()
+    a = bought.withColumnRenamed("product_name", "product_a")
+    b = bought.withColumnRenamed("product_name", "product_b")
+    pairs = a.join(b, "customer_id").where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("customers"))
+    buyers = bought.groupBy("product_name").agg(F.count(F.lit(1)).alias("buyers"))
+    for side in ("a", "b"):
+        pairs = pairs.join(buyers.select(F.col("product_name").alias(f"product_{side}"), F.col("buyers").alias(f"customers_{side}")), f"product_{side}")
+    everyone = bought.agg(F.countDistinct("customer_id").cast("double").alias("_all"))  # one row
+    by_chance = F.col("customers_a").cast("double") * F.col("customers_b")
+    return pairs.crossJoin(everyone).select(
+        "product_a", "product_b", "customers", "customers_a", "customers_b", (F.col("customers") * F.col("_all") / by_chance).alias("lift")
+    )
+
+
+def _middle(units: Column) -> Column:
+    ordered, n = F.array_sort(units), F.size(units)
+    return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
+
+
+def demand_forecast(sales: DataFrame, start: dt.datetime, days: int = 14) -> DataFrame:
+    """Units of each product expected in the ``days`` from ``start``, learned from the sales before.
+
+    History is cut into periods of that length, counted back from ``start``. The forecast is the
+    mean or the median of a product's last periods. Which of the two, and over how many periods, is
+    learned: the choice that would have forecast the last period best from those before it, by the
+    absolute errors summed over all products. Never negative, as returns can outweigh sales.
+    """
+    length = days * 86_400_000_000
+    begin = F.lit(start.replace(tzinfo=start.tzinfo or dt.timezone.utc)).cast("timestamp")
+    age = F.unix_micros(begin) - F.unix_micros("timestamp")
+    known = sales.where(F.col("timestamp") < begin).select(
+        "product_name", F.floor((age - 1) / length).cast("int").alias("period"), F.col("quantity").cast("bigint").alias("quantity")
+    )
+    sums = known.groupBy("product_name", "period").agg(F.sum("quantity").alias("units"))
+    # The oldest period is cut off by the start of the records.
+    span = max(2, known.agg(F.max("period")).first()[0] or 0)
+    by_period = sums.groupBy("product_name").agg(F.map_from_entries(F.collect_list(F.struct("period", "units"))).alias("units"))
+    series = by_period.select("product_name", F.transform(
+        F.sequence(F.lit(0), F.lit(span - 1)), lambda p: F.coalesce(F.try_element_at("units", p), F.lit(0))
+    ).alias("units"))
+
+    def forecasts(first: int) -> dict[tuple, Column]:
+        found = {}
+        for n in range(1, span):
+            last = F.slice("units", first + 1, n)
+            mean = F.aggregate(last, F.lit(0).cast("bigint"), lambda total, u: total + u) / n
+            found |= {("mean", n): F.greatest(mean, F.lit(0.0)), ("median", n): F.greatest(_middle(last), F.lit(0.0))}
+        return found
+
+    choices = forecasts(1)
+    errors = series.agg(*[F.sum(F.abs(f - F.get("units", F.lit(0)))).alias(f"{kind}_{n}") for (kind, n), f in choices.items()]).first()
+    best = min(choices, key=lambda c: (errors[f"{c[0]}_{c[1]}"] or 0.0, c))
+    return series.select("product_name", forecasts(0)[best].alias("units_forecast"), F.get("units", F.lit(0)).alias("recent_units"))

@@ -38,9 +38,15 @@ def score_reviews(reviews: DataFrame, text: str = "text", label: Column | None =
     return reviews.withColumn("sentiment_result", label if label is not None else review_label(F.col(text)))
 
 
-def label_sales(sales: DataFrame) -> DataFrame:
-    """One stored-label row per sale: sales_id, state, branch, product_name, text, label."""
-    return score_reviews(review_extract(sales)).select(*LABEL_COLUMNS)
+def label_sales(sales: DataFrame, model=None) -> DataFrame:
+    """One stored-label row per sale: sales_id, state, branch, product_name, text, label.
+
+    The lexicon scorer labels the reviews, or ``model`` if given (:func:`fit_sentiment_model`).
+    """
+    reviews = review_extract(sales)
+    if model is None:
+        return score_reviews(reviews).select(*LABEL_COLUMNS)
+    return predict_labels(model, reviews).withColumnRenamed("predicted", "sentiment_result").select(*LABEL_COLUMNS)
 
 
 def sentence_rows(sales: DataFrame) -> DataFrame:
@@ -159,6 +165,31 @@ def label_audit(labels: DataFrame, sales: DataFrame) -> DataFrame:
     return per_id.select("sales_id", F.explode(problems).alias("problem"), "rows")
 
 
+def label_changes(labels: DataFrame, sales: DataFrame) -> DataFrame:
+    """What must change so that the labels are one sound row per sale: one row per such ``sales_id``.
+
+    A sale's label is sound if each stored row has the sale's own fields and text and all have the
+    same known label. ``change`` is 'added' (no label yet), 'rescored' (not sound), 'merged' (sound,
+    but stored more than once) or 'removed' (no such sale).
+    """
+    fields = ("state", "branch", "product_name", "text")
+    of_sale = review_extract(sales).select("sales_id", F.struct(*fields).alias("sale"))
+    known = F.array(*[F.lit(v) for v in SENTIMENT_LABELS])
+    of_label = labels.select("sales_id", F.struct(*fields).alias("stored"), F.array_position(known, F.col("sentiment_result")).alias("label"))
+    fits = F.col("stored").eqNullSafe(F.col("sale")) & (F.coalesce("label", F.lit(0)) > 0)
+    per_sale = of_sale.join(of_label, "sales_id", "full").groupBy("sales_id").agg(
+        F.count("sale").alias("sales"), F.count("stored").alias("rows"), F.bool_and(fits).alias("fits"),
+        (F.min("label") == F.max("label")).alias("agree"),
+    )
+    change = (
+        F.when(F.col("sales") == 0, "removed")
+        .when(F.col("rows") == 0, "added")
+        .when(~(F.col("fits") & F.col("agree")), "rescored")
+        .when(F.col("rows") > 1, "merged")
+    )
+    return per_sale.select("sales_id", change.alias("change")).where("change IS NOT NULL")
+
+
 def rows_after(sales: DataFrame, bookmark: Column) -> DataFrame:
     """Sales strictly after the bookmark; null timestamps are never read."""
     return sales.where(F.col("timestamp") > bookmark)

@@ -683,6 +683,28 @@ def member_sales_history(facts: DataFrame, dims: dict[str, DataFrame]) -> DataFr
 # Repairs of stored facts and dimensions
 
 
+def fact_changes(sales: DataFrame, facts: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """What must change so that the facts are one sound fact per loadable sale, and no others.
+
+    One row per id to change: ``change`` is 'added', 'corrected' or 'removed', and the six key
+    columns hold those stored keys that name a row of their dimension; the others are null and
+    must be resolved. Review texts stay out of the comparison, so only numbers are shuffled.
+    """
+    keys = [d.fact_column for d in DIMENSIONS]
+    for d in DIMENSIONS:
+        held = dims[d.table].select(F.col(d.key).alias(d.fact_column), F.lit(True).alias("_held")).distinct()
+        facts = facts.join(held, d.fact_column, "left").withColumn(d.fact_column, F.when(F.col("_held"), F.col(d.fact_column))).drop("_held")
+    compared = F.struct(F.col("quantity").cast("bigint").alias("quantity"), "total_amount", "timestamp")
+    both = loadable_sales(sales).select("id", compared.alias("sale")).join(facts.select("id", compared.alias("fact"), *keys), "id", "full")
+    unresolved = reduce(Column.__or__, [F.col(k).isNull() for k in keys])
+    change = (
+        F.when(F.col("sale").isNull(), "removed")
+        .when(F.col("fact").isNull(), "added")
+        .when(unresolved | ~F.col("sale").eqNullSafe(F.col("fact")), "corrected")
+    )
+    return both.select("id", change.alias("change"), *keys, unresolved.alias("unresolved")).where("change IS NOT NULL")
+
+
 def version_keys(facts: DataFrame, history: DataFrame) -> DataFrame:
     """Facts with ``new_branch_id``: the version of their branch that was valid at the sale.
 

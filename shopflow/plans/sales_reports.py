@@ -8,6 +8,8 @@ DuckDB as an independent check.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.operators import sales as ops
@@ -92,6 +94,15 @@ def latest_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.latest_sale(read_table(spark, tables_dir, "purchases"))
 
 
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.products_bought_together(read_table(spark, tables_dir, "purchases"))
+
+
+def forecast_product_demand(spark: SparkSession, tables_dir: str, start: dt.datetime = dt.datetime(2025, 4, 22)) -> DataFrame:
+    """Units of each product expected in the two weeks from ``start`` (UTC), beside those of the two weeks before."""
+    return ops.demand_forecast(read_table(spark, tables_dir, "purchases"), start)
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over a ``purchases`` view.
 
@@ -237,3 +248,13 @@ WHERE "timestamp" IS NOT NULL
 ORDER BY "timestamp" DESC, id DESC
 LIMIT 1
 """
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT customer_id, product_name FROM purchases WHERE quantity > 0 AND customer_id <> 1),
+n AS (SELECT product_name, COUNT(*) AS buyers FROM b GROUP BY product_name),
+p AS (SELECT x.product_name AS product_a, y.product_name AS product_b, COUNT(*) AS customers
+      FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.product_name < y.product_name GROUP BY ALL)
+SELECT product_a, product_b, customers, na.buyers AS customers_a, nb.buyers AS customers_b,
+       customers * CAST((SELECT COUNT(DISTINCT customer_id) FROM b) AS DOUBLE) / (CAST(na.buyers AS DOUBLE) * nb.buyers) AS lift
+FROM p JOIN n na ON na.product_name = product_a JOIN n nb ON nb.product_name = product_b
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shopflow.functions.parsing import parse_utc_timestamp
 from shopflow.functions.text import review_label
 from shopflow.operators import sentiment as ops
-from shopflow.session import scratch_path
+from shopflow.session import ensure_checkpoint_dir, scratch_path
 from shopflow.sources.committed import PARTITIONS, commit, current_version, read_committed
 from shopflow.sources.tables import path_exists, read_table
 
@@ -177,6 +177,7 @@ def run_incremental_sentiment(
     labels_path: str,
     bookmark_path: str,
     lookback: str | None = None,
+    model=None,
 ) -> dt.datetime | None:
     """Label sales newer than the bookmark, upsert their labels, then advance the bookmark.
 
@@ -184,6 +185,7 @@ def run_incremental_sentiment(
     during the run wait for the next one. The bookmark moves only after the labels
     commit; an empty batch leaves it alone. ``lookback`` (e.g. ``"2 hours"``) re-reads
     a margin before the bookmark to catch late rows; the upsert makes that harmless.
+    ``model`` is a fitted scorer, such as ``PipelineModel.load`` gives; the default is the lexicon.
     Returns the new bookmark, or None when there was nothing to label.
     """
     bookmark = read_bookmark(spark, bookmark_path)
@@ -195,7 +197,7 @@ def run_incremental_sentiment(
     if hi is None:
         return None
     batch = candidates.where(F.col("timestamp") <= F.lit(hi))
-    fresh = ops.label_sales(batch)
+    fresh = ops.label_sales(batch, model)
     if not current_version(spark, labels_path).number:
         create_labels_table(spark, fresh, labels_path)
     else:
@@ -204,9 +206,38 @@ def run_incremental_sentiment(
     return hi
 
 
-def run_upsert_window(spark: SparkSession, sales: DataFrame, labels_path: str, start: str, end: str) -> None:
+def run_upsert_window(spark: SparkSession, sales: DataFrame, labels_path: str, start: str, end: str, model=None) -> None:
     """Re-score the sales in ``[start, end)`` and replace their stored labels in one commit."""
-    commit_labels(spark, labels_path, ops.label_sales(_in_window(sales, start, end)))
+    commit_labels(spark, labels_path, ops.label_sales(_in_window(sales, start, end), model))
+
+
+def run_label_sync(spark: SparkSession, sales: DataFrame, labels_path: str, model=None) -> DataFrame:
+    """Bring the labels in line with the sales table; returns each changed ``sales_id`` with its ``change``.
+
+    Only reviews without a sound label are scored, and only divisions with a change are written,
+    all in one commit. A second run finds nothing to do.
+    """
+    ensure_checkpoint_dir(spark)
+    stored = read_committed(spark, labels_path)
+    changes = ops.label_changes(stored, sales).checkpoint()
+    if not changes.isEmpty():
+        unscored = changes.where("change IN ('added', 'rescored')").select(F.col("sales_id").alias("id"))
+        fresh = with_bucket(ops.label_sales(sales.join(unscored, "id", "left_semi"), model))
+        touched = with_bucket(changes).select("sales_bucket").distinct()
+        kept = stored.join(touched, "sales_bucket", "left_semi").join(changes.select("sales_id"), "sales_id", "left_anti")
+        merged = stored.join(changes.where("change = 'merged'").select("sales_id"), "sales_id", "left_semi").distinct()
+        commit(kept.unionByName(merged).unionByName(fresh), labels_path, PARTITIONS,
+               replaced=[f"sales_bucket={r.sales_bucket}" for r in touched.collect()])
+    return changes
+
+
+def sync_review_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A copy of the labels table after bringing it in line with the sales, with what happened to each label."""
+    path = scratch_path(spark, "label-sync")
+    create_labels_table(spark, _labels(spark, tables_dir), path)
+    changes = run_label_sync(spark, _sales(spark, tables_dir), path).where("change IN ('added', 'rescored')")
+    synced = read_labels_table(spark, path).join(changes, "sales_id", "left")
+    return synced.select("sales_id", F.coalesce("change", F.lit("kept")).alias("change"), *ops.LABEL_COLUMNS[1:])
 
 
 def start_sentiment_timer(

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from shopflow.functions.parsing import parse_utc_timestamp
 from shopflow.operators.messages import on_topic
+from shopflow.operators.sentiment import fit_sentiment_model
 from shopflow.operators.warehouse import MEMBER_VALUES, with_member_values
 from shopflow.schemas import ANALYSIS_SCHEMAS, ANALYSIS_TOPIC, SALES_TOPIC
 from shopflow.plans.warehouse_reports import create_tables, read_dimensions, read_facts, read_warehouse
@@ -23,6 +24,7 @@ from shopflow.sources.tables import read_table, table_path
 from shopflow.sources.topics import read_published, stream_records
 from shopflow.streaming import live
 from shopflow.streaming.relay import start_relay
+from shopflow.streaming.reviews import read_labelled, start_review_labels
 from shopflow.streaming.star_load import start_star_load
 
 RUN_ONCE = {"availableNow": True}
@@ -131,3 +133,12 @@ def hourly_trend_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
             stream_records(spark, inbox), topics, f"{work_dir}/checkpoint", RUN_ONCE, trigger_start=week)])
     row = T.StructType([T.StructField("trigger_start", T.TimestampType()), *ANALYSIS_SCHEMAS["customer_purchase_trends"]])
     return read_published(spark, topics, ANALYSIS_TOPIC).select(F.from_json("value", row).alias("row")).select("row.*")
+
+
+def live_review_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit and save a model on the stored labels, then label the reviews of the event stream with it."""
+    work_dir = scratch_path(spark, "live-reviews")
+    fit_sentiment_model(read_table(spark, tables_dir, "sentiment_labels")).write().save(f"{work_dir}/model")
+    stream = start_review_labels(_messages(spark, tables_dir), f"{work_dir}/model", f"{work_dir}/topics", f"{work_dir}/checkpoint", RUN_ONCE)
+    live.run_to_end([stream])
+    return read_labelled(spark, f"{work_dir}/topics")

@@ -80,6 +80,10 @@ def late_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.late_event_counts(_messages(spark, tables_dir))
 
 
+def relay_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.relay_differences(_messages(spark, tables_dir))
+
+
 def relay_sale_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The relay's output for the whole topic, computed as one batch."""
     return ops.relay_messages(_messages(spark, tables_dir))

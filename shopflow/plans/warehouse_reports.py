@@ -287,6 +287,53 @@ def run_dimension_changes(spark: SparkSession, changes: DataFrame, warehouse: st
             commit(ops.apply_changes(dim, kept, d), path, WHOLE)
 
 
+def run_fact_refresh(spark: SparkSession, sales: DataFrame, warehouse: str) -> DataFrame:
+    """Bring the stored facts in line with the sales table; returns each changed id with its ``change``.
+
+    Missed sales are added, changed ones corrected, keys that name no member resolved again, and
+    facts that no loadable sale backs removed. Facts that came from sale events follow their
+    messages (:func:`run_event_load`) and stay as they are. Only id ranges with a change are written,
+    in one commit; new members are stored before it, and a run after a failure in between finds them.
+    """
+    create_tables(spark, warehouse)
+    ensure_checkpoint_dir(spark)
+    path = table_path(warehouse, star_spec.FACT_TABLE)
+    stored = read_committed(spark, path)
+    own = sales.join(stored.where("source IS NOT NULL").select("id"), "id", "left_anti")
+    changes = ops.fact_changes(own, stored.where("source IS NULL"), read_warehouse(spark, warehouse)).checkpoint()
+    if not changes.isEmpty():
+        backed = changes.where("change != 'removed'")
+        dims = _add_members(spark, own.join(backed.where("unresolved").select("id"), "id", "left_semi"), warehouse)
+        none = spark.createDataFrame([], "dimension string, value string, new_key bigint")
+        resolved = ops.star_facts(own.join(backed.select("id"), "id", "left_semi"), dims, extension=none)
+        kept_keys = backed.select("id", *[F.col(d.fact_column).alias(f"_{d.fact_column}") for d in ops.DIMENSIONS])
+        fresh = _stored_facts(resolved.join(kept_keys, "id").withColumns({
+            d.fact_column: F.coalesce(f"_{d.fact_column}", d.fact_column) for d in ops.DIMENSIONS
+        }))
+        ranges = changes.where("change != 'added'").select(F.floor(F.col("id") / FACT_RANGE).cast("bigint").alias("id_range")).distinct()
+        touched = [f"id_range={r.id_range}" for r in ranges.collect()]
+        # Ranges that only gain facts are written anew too, where the same commit replaces others.
+        if touched:
+            near = changes.select(F.floor(F.col("id") / FACT_RANGE).cast("bigint").alias("id_range")).distinct()
+            kept = stored.join(near, "id_range", "left_semi").join(changes.select("id"), "id", "left_anti")
+            commit(kept.select(*fresh.columns).unionByName(fresh), path, PARTITIONS, replaced=touched)
+        else:
+            commit(fresh, path)
+    return changes.select("id", "change")
+
+
+def refresh_fact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The facts of a new warehouse, filled from the given tables, after bringing them in line with the sales."""
+    warehouse = scratch_path(spark, "fact-refresh")
+    facts = read_table(spark, tables_dir, "sales_fact")
+    create_tables(spark, warehouse, seed=read_dimensions(spark, tables_dir) | {star_spec.FACT_TABLE: facts})
+    changes = run_fact_refresh(spark, _sales(spark, tables_dir), warehouse)
+    named = ops.with_member_values(read_facts(spark, warehouse), read_warehouse(spark, warehouse)).join(changes, "id", "left")
+    return named.select(
+        "id", F.coalesce("change", F.lit("kept")).alias("change"), *ops.MEMBER_VALUES, "quantity", "total_amount", "timestamp"
+    )
+
+
 def _replace_facts(facts: DataFrame, changed: str, warehouse: str) -> None:
     """Store the given facts again, in the id ranges where ``changed`` holds for any of them."""
     spark = facts.sparkSession

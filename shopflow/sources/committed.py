@@ -60,11 +60,12 @@ def read_committed(spark: SparkSession, path: str, after: int = 0, upto: int | N
     return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)
 
 
-def commit(df: DataFrame, path: str, mode: str = APPEND, partition_by=None) -> int:
+def commit(df: DataFrame, path: str, mode: str = APPEND, partition_by=None, replaced=()) -> int:
     """Write ``df`` and publish it in one step; returns the new version's number.
 
     ``partition_by`` counts for the first version only; a table keeps its division. ``df`` may
-    read the table itself. With ``PARTITIONS``, a division that ``df`` has no rows for stays.
+    read the table itself. With ``PARTITIONS``, a division that ``df`` has no rows for stays, unless
+    ``replaced`` names it as its folder is named, such as ``day=2025-01-06``.
     Fails, and changes nothing, if another writer commits meanwhile.
     """
     spark = df.sparkSession
@@ -78,8 +79,8 @@ def commit(df: DataFrame, path: str, mode: str = APPEND, partition_by=None) -> i
     written = {f: number for f in _leaves(spark, path, folder, len(divided))}
     kept = dict(before.folders) if mode != WHOLE else {}
     if mode == PARTITIONS:
-        replaced = {f.partition("/")[2] for f in written}
-        kept = {f: added for f, added in kept.items() if f.partition("/")[2] not in replaced}
+        gone = {f.partition("/")[2] for f in written} | set(replaced)
+        kept = {f: added for f, added in kept.items() if f.partition("/")[2] not in gone}
     schema = before.schema if before.number and mode != WHOLE else df.schema.jsonValue()
     _publish(spark, path, replace(before, number=number, schema=schema, partition_by=divided, folders=kept | written))
     return number

@@ -1,7 +1,7 @@
 """Live sales analysis: six running aggregates over the sale event stream.
 
-Each analysis is its own stateful streaming query in complete mode over one decoded
-source, with its own checkpoint, so totals survive restarts and every result row is
+Each analysis is its own stateful streaming query in complete mode over events decoded
+once, with its own checkpoint, so totals survive restarts and every result row is
 re-published on each trigger keyed by the analysis name. The aggregation functions are
 the same ones the batch reports use.
 """
@@ -17,7 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopflow.operators import sales as ops
 from shopflow.operators.messages import decode_sale_events
-from shopflow.schemas import ANALYSIS_TOPIC
+from shopflow.schemas import ANALYSIS_TOPIC, EVENT_FIELDS, EVENT_SCHEMA
+from shopflow.sources.tables import make_folder
 from shopflow.sources.topics import publish
 
 WATERMARK_DELAY = "1 minute"
@@ -89,9 +90,28 @@ def start_analysis(
 def start_live_analysis(
     messages: DataFrame, work_dir: str, topic_target: str | None = None, trigger: dict | None = None, names=None
 ) -> list[StreamingQuery]:
-    """Start the six analyses (or ``names``) over one raw message stream."""
-    events = live_events(messages)
-    return [start_analysis(events, n, work_dir, topic_target, trigger) for n in (names or ANALYSES)]
+    """Start the six analyses (or ``names``) over one raw message stream.
+
+    Several analyses share one decoding: a first stream writes the complete events under
+    ``work_dir``, each once, and the analyses read them there.
+    """
+    names = list(names or ANALYSES)
+    if len(names) == 1:
+        return [start_analysis(live_events(messages), names[0], work_dir, topic_target, trigger)]
+    spark, staged = messages.sparkSession, f"{work_dir.rstrip('/')}/events"
+    decoding = (
+        ops.complete_events(decode_sale_events(messages)).select(*EVENT_FIELDS)
+        .writeStream.format("parquet")
+        .option("path", staged)
+        .option("checkpointLocation", f"{work_dir.rstrip('/')}/checkpoints/events")
+        .trigger(**(trigger or {"processingTime": "5 seconds"}))
+        .start()
+    )
+    if trigger and "processingTime" not in trigger:
+        run_to_end([decoding])  # A run that ends by itself reads only what is there when it starts.
+    make_folder(spark, staged)
+    events = spark.readStream.schema(EVENT_SCHEMA).parquet(staged).withWatermark("timestamp", WATERMARK_DELAY)
+    return [decoding, *[start_analysis(events, n, work_dir, topic_target, trigger) for n in names]]
 
 
 def read_result(spark: SparkSession, work_dir: str, name: str) -> DataFrame:
