@@ -70,6 +70,12 @@ def json_elements(text: Column) -> Column:
     return F.when(trimmed.startswith("["), objects).when(trimmed.startswith("{") & whole.isNotNull(), F.array(text))
 
 
+def parse_event(element: Column) -> Column:
+    """The fields of one event object as raw JSON texts; null for anything else."""
+    raw = F.from_json(element, _RAW_EVENT, {"columnNameOfCorruptRecord": _MALFORMED})
+    return F.when(strip_spaces(element).startswith("{") & raw[_MALFORMED].isNull(), raw)
+
+
 def _int(col: Column) -> Column:
     return strip_spaces(col).try_cast("int")
 
@@ -95,6 +101,11 @@ def typed_event_columns(raw: Column) -> dict[str, Column]:
     }
 
 
+def event_customer(element: Column) -> Column:
+    """The customer id of one event object; null if it has none or the text is no event."""
+    return _int(parse_event(element)["customer_id"])
+
+
 def explode_events(messages: DataFrame, value_col: str = "value", keep=()) -> DataFrame:
     """One row per event object in each message's JSON ``value``.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopflow.functions.events import event_json, explode_events, json_elements, utf8, whole_json
+from shopflow.functions.events import event_customer, event_json, explode_events, json_elements, parse_event, utf8, whole_json
 from shopflow.functions.calendar import hour_start
 from shopflow.functions.parsing import parse_utc_timestamp, strip_spaces
 from shopflow.operators.sales import complete_events
@@ -234,6 +234,37 @@ def relay_differences(messages: DataFrame) -> DataFrame:
     return counts.where("sent != relayed").withColumn("excess_sales", excess.cast("decimal(20,2)"))
 
 
+def without_customer(messages: DataFrame, customer_id: int) -> DataFrame:
+    """All messages, with the events of one customer taken out and the rows marked that this affects.
+
+    An event is the customer's by its ``customer_id`` or, without one, by the message key. ``gone``
+    marks messages that hold nothing else, also those without events under the customer's key. Other
+    messages that name the customer are ``changed``: the other events stay as they are, in order, and
+    the key becomes null. Array elements that are no objects are left out of an array written anew.
+    """
+    text, customer = utf8(F.col("value")), str(customer_id)
+    keyed = F.coalesce(utf8(F.col("key")) == customer, F.lit(False))
+    # Only values in which the id can occur, plainly or escaped, are parsed.
+    suspect = keyed | text.contains(customer) | text.contains("\\u")
+    marked = messages.withColumn("_elements", F.when(suspect, json_elements(text)))
+    marked = marked.withColumn("_elements", F.coalesce("_elements", F.array().cast("array<string>")))
+    owned = F.transform("_elements", lambda e: F.when(
+        parse_event(e).isNotNull(), F.coalesce(event_customer(e) == customer_id, keyed)))
+    marked = marked.withColumn("_owned", owned)
+    events = F.size(F.filter("_owned", lambda o: o.isNotNull()))
+    theirs = F.size(F.filter("_owned", lambda o: o))
+    others = F.filter("_elements", lambda e, i: e.isNotNull() & ~F.coalesce(F.get("_owned", i), F.lit(False)))
+    gone = F.when(events > 0, theirs == events).otherwise(keyed)
+    left = F.concat(F.lit("["), F.array_join(others, ","), F.lit("]")).cast("binary")
+    return marked.select(
+        *[c for c in messages.columns if c not in ("key", "value")],
+        F.when(~keyed, F.col("key")).alias("key"),
+        F.when(theirs > 0, left).otherwise(F.col("value")).alias("value"),
+        gone.alias("gone"),
+        (~gone & (keyed | (theirs > 0))).alias("changed"),
+    )
+
+
 def late_event_counts(messages: DataFrame, delay: str = "1 minute") -> DataFrame:
     """Per event-time hour: events, and those whose message came more than ``delay`` later."""
     events = decode_with_message_time(messages).where(F.col("timestamp").isNotNull())

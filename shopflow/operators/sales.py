@@ -10,6 +10,7 @@ not one row per sale.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -215,18 +216,14 @@ def products_bought_together(sales: DataFrame, guest: int = GUEST_CUSTOMER) -> D
     )
 
 
-def _middle(units: Column) -> Column:
-    ordered, n = F.array_sort(units), F.size(units)
-    return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
-
-
 def demand_forecast(sales: DataFrame, start: dt.datetime, days: int = 14) -> DataFrame:
     """Units of each product expected in the ``days`` from ``start``, learned from the sales before.
 
-    History is cut into periods of that length, counted back from ``start``. The forecast is the
-    mean or the median of a product's last periods. Which of the two, and over how many periods, is
-    learned: the choice that would have forecast the last period best from those before it, by the
-    absolute errors summed over all products. Never negative, as returns can outweigh sales.
+    History is cut into periods of that length, counted back from ``start``; the forecast is the
+    mean of a product's last periods. How many is learned: the number that would have forecast the
+    last period best from those before it, by absolute errors summed over all products. Quantities
+    beyond those of 99.8 % of all sales count as that bound, as rare bulk orders do not recur. Never
+    negative, although returns can outweigh sales.
     """
     length = days * 86_400_000_000
     begin = F.lit(start.replace(tzinfo=start.tzinfo or dt.timezone.utc)).cast("timestamp")
@@ -234,23 +231,23 @@ def demand_forecast(sales: DataFrame, start: dt.datetime, days: int = 14) -> Dat
     known = sales.where(F.col("timestamp") < begin).select(
         "product_name", F.floor((age - 1) / length).cast("int").alias("period"), F.col("quantity").cast("bigint").alias("quantity")
     )
-    sums = known.groupBy("product_name", "period").agg(F.sum("quantity").alias("units"))
-    # The oldest period is cut off by the start of the records.
-    span = max(2, known.agg(F.max("period")).first()[0] or 0)
-    by_period = sums.groupBy("product_name").agg(F.map_from_entries(F.collect_list(F.struct("period", "units"))).alias("units"))
-    series = by_period.select("product_name", F.transform(
-        F.sequence(F.lit(0), F.lit(span - 1)), lambda p: F.coalesce(F.try_element_at("units", p), F.lit(0))
-    ).alias("units"))
-
-    def forecasts(first: int) -> dict[tuple, Column]:
-        found = {}
-        for n in range(1, span):
-            last = F.slice("units", first + 1, n)
-            mean = F.aggregate(last, F.lit(0).cast("bigint"), lambda total, u: total + u) / n
-            found |= {("mean", n): F.greatest(mean, F.lit(0.0)), ("median", n): F.greatest(_middle(last), F.lit(0.0))}
-        return found
-
-    choices = forecasts(1)
-    errors = series.agg(*[F.sum(F.abs(f - F.get("units", F.lit(0)))).alias(f"{kind}_{n}") for (kind, n), f in choices.items()]).first()
-    best = min(choices, key=lambda c: (errors[f"{c[0]}_{c[1]}"] or 0.0, c))
-    return series.select("product_name", forecasts(0)[best].alias("units_forecast"), F.get("units", F.lit(0)).alias("recent_units"))
+    oldest, usual = known.agg(F.max("period"), F.percentile_approx("quantity", [0.001, 0.999], 10_000)).first()
+    low, high = usual or (0, 0)
+    # The oldest period is cut off by the start of the records, so it counts only where there are few.
+    span = max(2, oldest or 0)
+    sums = known.groupBy("product_name", "period").agg(
+        F.sum("quantity").alias("sold"), F.sum(F.greatest(F.least("quantity", F.lit(high)), F.lit(low))).alias("units")
+    )
+    series = sums.groupBy("product_name").agg(
+        F.coalesce(F.sum(F.when(F.col("period") == 0, F.col("sold"))), F.lit(0)).alias("recent_units"),
+        *[F.coalesce(F.sum(F.when(F.col("period") == p, F.col("units"))), F.lit(0)).alias(f"p{p}") for p in range(span)],
+    )
+
+    def mean(first: int, n: int) -> Column:
+        total = reduce(Column.__add__, [F.col(f"p{p}") for p in range(first, first + n)])
+        return F.greatest(total / F.lit(float(n)), F.lit(0.0))
+
+    choices = range(1, span)
+    errors = series.agg(*[F.sum(F.abs(mean(1, n) - F.col("p0"))) for n in choices]).first()
+    best = min(choices, key=lambda n: (errors[n - 1] or 0.0, n))
+    return series.select("product_name", mean(0, best).alias("units_forecast"), "recent_units")

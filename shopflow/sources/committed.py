@@ -86,6 +86,26 @@ def commit(df: DataFrame, path: str, mode: str = APPEND, partition_by=None, repl
     return number
 
 
+def rewrite(marked: DataFrame, path: str) -> None:
+    """Take rows out of a table, or change them, in one commit.
+
+    ``marked`` holds all rows of the table with two more columns: ``gone`` for rows to take out and
+    ``changed`` for rows whose values differ from the stored ones. Only divisions with such rows are
+    read again and written; without any, nothing is committed.
+    """
+    spark = marked.sparkSession
+    divided = current_version(spark, path).partition_by
+    columns = read_committed(spark, path).columns
+    folder = F.concat_ws("/", *[
+        F.concat(F.lit(f"{c}="), F.coalesce(F.col(c).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))) for c in divided
+    ]) if divided else F.lit("")
+    touched = [r[0] for r in marked.where("gone OR changed").select(folder).distinct().collect()]
+    if touched:
+        # A condition on partition columns alone, so other divisions are not opened.
+        kept = marked.where(folder.isin(touched) & ~F.col("gone"))
+        commit(kept.select(*columns), path, PARTITIONS if divided else WHOLE, replaced=touched)
+
+
 def set_bookmark(spark: SparkSession, path: str, name: str, value: int) -> None:
     """Keep with the table how far the step called ``name`` has worked."""
     before = current_version(spark, path)
