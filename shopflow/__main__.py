@@ -14,7 +14,9 @@ import inspect
 import sys
 
 from shopflow.plans import (
+    erasure,
     intake_reports,
+    posting,
     sales_reports,
     sentiment_reports,
     stream_reports,
@@ -23,7 +25,7 @@ from shopflow.plans import (
 )
 from shopflow.session import build_session
 
-MODULES = (intake_reports, sales_reports, topic_reports, stream_reports, sentiment_reports, warehouse_reports)
+MODULES = (intake_reports, sales_reports, topic_reports, stream_reports, sentiment_reports, warehouse_reports, posting, erasure)
 
 
 def reports() -> dict:

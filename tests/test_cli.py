@@ -10,7 +10,7 @@ from shopflow.__main__ import main, reports
 
 def test_lists_reports():
     names = reports()
-    assert "total_sales_per_location" in names and "read_dimensions" not in names
+    assert {"total_sales_per_location", "post_to_warehouse", "erase_customer"} <= set(names) and "read_dimensions" not in names
 
 
 def test_writes_a_report(spark, sf001):
