@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 from xxhash import xxh64_intdigest
 
 from shopflow.llm.bpe import text_rows
@@ -24,6 +25,8 @@ SAMPLE_ROWS = 4096
 ALIKE = 20
 #: Cost of comparing a pair of fingerprints, in rows written for the search.
 PAIR_COST = 4.0
+#: Members of a key that each one is compared with before components are formed.
+NEXT = 4
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4) -> DataFrame:
@@ -95,8 +98,9 @@ def near_links(values: DataFrame, max_distance: int) -> DataFrame:
     agree, but for the bits its threshold allows, in one of the parts that ``plan_search``
     makes. Masking those bits too gives both the same key. Rather than pairing all members
     of a key, which grows with the square of a group of near copies, each is compared with the
-    key's smallest one. What these links leave apart is compared next, and only where two
-    members of a key are still in different components.
+    key's smallest one and with the next few in an order that differs from mask to mask. What
+    these links leave apart is compared next, and only where two members of a key are still in
+    different components.
     """
     nodes = values.toDF("value")
     bits = F.posexplode(F.array(*[F.lit(m) for m in plan_search(nodes, max_distance)])).alias("mask", "bits")
@@ -108,18 +112,34 @@ def near_links(values: DataFrame, max_distance: int) -> DataFrame:
     first = (
         crowded.where(near)
         .select("value", "least")
+        .union(_neighbours(crowded.where("n > 2"), max_distance))
         .distinct()
         .checkpoint()
     )
-    return first.union(_apart(crowded.where("n > 2"), first, max_distance)).toDF("a", "b")
+    # Members of smaller keys have all met one another.
+    return first.union(_apart(crowded.where(F.col("n") > NEXT + 1), first, max_distance)).toDF("a", "b")
+
+
+def _neighbours(crowded: DataFrame, max_distance: int) -> DataFrame:
+    """Near pairs among each member of a key and the ``NEXT`` ones after it.
+
+    The order is that of the fingerprints with their bits rotated, by another number for each mask:
+    two that differ in few bits stand side by side wherever those bits come last.
+    """
+    turned = F.expr("shiftleft(value, mask * 13 % 64) | shiftrightunsigned(value, 64 - mask * 13 % 64)")
+    following = Window.partitionBy("mask", "key").orderBy(turned).rowsBetween(1, NEXT)
+    return (
+        crowded.select("value", F.collect_list("value").over(following).alias("others"))
+        .select("value", F.explode("others").alias("other"))
+        .where(_distance(F.col("value"), F.col("other")) <= max_distance)
+    )
 
 
 def _apart(crowded: DataFrame, links: DataFrame, max_distance: int) -> DataFrame:
     """Near pairs with a common key that ``links`` leave in different components.
 
     Members of a key outside its main component, the one that is largest overall, meet all
-    others; the members of the main one need not be compared among themselves. Keys of two
-    members are settled by their link.
+    others; the members of the main one need not be compared among themselves.
     """
     roots = connected_components(links)
     sizes = roots.groupBy("root").count()

@@ -106,6 +106,15 @@ def test_simhash_groups_match_all_pairs(spark, docs):
     assert found[30].component_id == found[28].component_id
 
 
+def test_links_of_a_large_group_grow_with_its_size_not_its_square(spark):
+    rng = random.Random(4)
+    values = set()
+    while len(values) < 1200:
+        values.add(0x0123456789ABCDEF ^ sum(1 << 2 * i for i in rng.sample(range(24), rng.randint(2, 8))))
+    links = simhash.near_links(spark.createDataFrame([(v,) for v in values], "v bigint"), 4)
+    assert links.count() < 10 * len(values)
+
+
 def test_repeated_lines_match_all_pairs(spark):
     rng = random.Random(3)
     base = ["".join(rng.choices("abc ", k=k)) for k in (20, 21, 63, 64, 65, 66, 130)]
