@@ -44,8 +44,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
     halves = kinds.select("first", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
-    suspects = halves.join(shared, "half", "left_semi").select("first.*").distinct()
-    texts = lines.join(suspects, ["doc", "line"]).select(place.alias("first"), "text").distinct().checkpoint()
+    suspects = halves.join(shared, "half", "left_semi").select("first.*").distinct().checkpoint()
+    texts = likely_lines(lines, suspects).join(suspects, ["doc", "line"]).select(place.alias("first"), "text").distinct().checkpoint()
     earlier = _one_edit_earlier(texts).select("first").distinct()
     # A kind of line keeps its first place, or none where an earlier neighbour stands for it.
     again = kinds.where("n > 1").select("digest", "first")
@@ -80,6 +80,20 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     )
 
 
+def likely_lines(lines: DataFrame, chosen: DataFrame) -> DataFrame:
+    """All ``lines`` whose ``doc, line`` are in ``chosen``, and about an eighth of the others.
+
+    A join with ``chosen`` then shuffles few texts in vain. The lines are held against a bitmap
+    with eight bits for each chosen line, broadcast in words of 64.
+    """
+    word = F.pmod(F.xxhash64("doc", "line"), F.lit(chosen.count() // 8 + 1)).alias("word")
+    # Another hash, so that the place in a word does not depend on which word it is.
+    bit = F.expr("shiftleft(1L, cast(pmod(xxhash64(line, doc), 64) as int))").alias("bit")
+    words = chosen.select(word, bit).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    likely = lines.select("*", word, bit).join(F.broadcast(words), "word").where(F.col("bits").bitwiseAND(F.col("bit")) != 0)
+    return likely.select(*lines.columns)
+
+
 def _halves(text: Column) -> Column:
     """Hashes of both halves of a line, as the shorter and as the longer of two neighbours.
 

@@ -115,6 +115,14 @@ def test_links_of_a_large_group_grow_with_its_size_not_its_square(spark):
     assert links.count() < 10 * len(values)
 
 
+def test_few_lines_are_moved_besides_the_chosen_ones(spark):
+    lines = spark.range(8000).selectExpr("id div 4 AS doc", "cast(id % 4 AS int) AS line", "cast(id AS string) AS text")
+    chosen = lines.where("doc % 20 = 3 AND line = 2").select("doc", "line")
+    likely = line_dedup.likely_lines(lines, chosen)
+    assert likely.join(chosen, ["doc", "line"]).count() == 100
+    assert likely.count() < 2000
+
+
 def test_repeated_lines_match_all_pairs(spark):
     rng = random.Random(3)
     base = ["".join(rng.choices("abc ", k=k)) for k in (20, 21, 63, 64, 65, 66, 130)]
