@@ -124,14 +124,21 @@ def _neighbours(crowded: DataFrame, max_distance: int) -> DataFrame:
     """Near pairs among each member of a key and the ``NEXT`` ones after it.
 
     The order is that of the fingerprints with their bits rotated, by another number for each mask:
-    two that differ in few bits stand side by side wherever those bits come last.
+    two that differ in few bits stand side by side wherever those bits come last. A near pair is
+    left out where one that stands between them is near to both: its own pairs link them.
     """
+
+    def unlinked(other: Column, place: Column) -> Column:
+        between = F.exists(
+            F.slice("others", F.lit(1), place),
+            lambda one: (_distance(F.col("value"), one) <= max_distance) & (_distance(one, other) <= max_distance),
+        )
+        return (_distance(F.col("value"), other) <= max_distance) & ~between
+
     turned = F.expr("shiftleft(value, mask * 13 % 64) | shiftrightunsigned(value, 64 - mask * 13 % 64)")
     following = Window.partitionBy("mask", "key").orderBy(turned).rowsBetween(1, NEXT)
-    return (
-        crowded.select("value", F.collect_list("value").over(following).alias("others"))
-        .select("value", F.explode("others").alias("other"))
-        .where(_distance(F.col("value"), F.col("other")) <= max_distance)
+    return crowded.select("value", F.collect_list("value").over(following).alias("others")).select(
+        "value", F.explode(F.filter("others", unlinked)).alias("other")
     )
 
 

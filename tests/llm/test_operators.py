@@ -115,6 +115,16 @@ def test_links_of_a_large_group_grow_with_its_size_not_its_square(spark):
     assert links.count() < 10 * len(values)
 
 
+def test_members_that_are_all_near_are_linked_in_few_steps(spark):
+    rng = random.Random(4)
+    values = set()
+    while len(values) < 600:
+        values.add(0x0123456789ABCDEF ^ sum(1 << i for i in rng.sample(range(63), 2)))
+    links = simhash.near_links(spark.createDataFrame([(v,) for v in values], "v bigint"), 4).collect()
+    assert len(links) < 8 * len(values)
+    assert len(set(groups({tuple(r) for r in links}, values).values())) == 1
+
+
 def test_few_lines_are_moved_besides_the_chosen_ones(spark):
     lines = spark.range(8000).selectExpr("id div 4 AS doc", "cast(id % 4 AS int) AS line", "cast(id AS string) AS text")
     chosen = lines.where("doc % 20 = 3 AND line = 2").select("doc", "line")
