@@ -366,7 +366,8 @@ def star_facts(sales: DataFrame, dims: dict[str, DataFrame], extension: DataFram
         "id", "quantity", "total_amount", "timestamp", *{d.sale_column for d in DIMENSIONS}
     )
     tables = key_tables(dims, extension)
-    for d in DIMENSIONS:
+    # Review texts first: joins that shuffle the facts after it move only their keys.
+    for d in sorted(DIMENSIONS, key=_holds_reviews, reverse=True):
         keys = tables[d.table]
         renamed = keys.withColumnRenamed("_value", d.sale_column).withColumnRenamed("_key", f"_k_{d.table}")
         facts = facts.join(renamed, d.sale_column, "left")
@@ -388,9 +389,17 @@ def star_facts(sales: DataFrame, dims: dict[str, DataFrame], extension: DataFram
 MEMBER_VALUES = tuple(d.value for d in DIMENSIONS)
 
 
+def _holds_reviews(d: Dimension) -> bool:
+    """Whether the dimension's values are review texts, by far the longest of a sale."""
+    return d.table == "shopping_dim"
+
+
 def with_member_values(facts: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Facts with the values of the members that their keys name in place of the keys; null if none."""
-    for d in DIMENSIONS:
+    """Facts with the values of the members that their keys name in place of the keys; null if none.
+
+    Review texts come last, so that no later join has to move them.
+    """
+    for d in sorted(DIMENSIONS, key=_holds_reviews):
         members = dims[d.table].select(F.col(d.key).alias(d.fact_column), F.col(d.value).alias(f"_{d.value}"))
         facts = facts.join(members, d.fact_column, "left").drop(d.fact_column).withColumnRenamed(f"_{d.value}", d.value)
     return facts

@@ -303,9 +303,14 @@ def run_fact_refresh(spark: SparkSession, sales: DataFrame, warehouse: str) -> D
     changes = ops.fact_changes(own, stored.where("source IS NULL"), read_warehouse(spark, warehouse)).checkpoint()
     if not changes.isEmpty():
         backed = changes.where("change != 'removed'")
-        dims = _add_members(spark, own.join(backed.where("unresolved").select("id"), "id", "left_semi"), warehouse)
+        # The texts of sales are shuffled once, and only those of the changed ones are kept.
+        ids = backed.groupBy("id").agg(F.max("unresolved").alias("unresolved"))
+        changed = own.join(ids, "id").select(
+            "id", "quantity", "total_amount", "timestamp", *[d.sale_column for d in ops.DIMENSIONS], "unresolved"
+        ).checkpoint()
+        dims = _add_members(spark, changed.where("unresolved"), warehouse)
         none = spark.createDataFrame([], "dimension string, value string, new_key bigint")
-        resolved = ops.star_facts(own.join(backed.select("id"), "id", "left_semi"), dims, extension=none)
+        resolved = ops.star_facts(changed, dims, extension=none)
         kept_keys = backed.select("id", *[F.col(d.fact_column).alias(f"_{d.fact_column}") for d in ops.DIMENSIONS])
         fresh = _stored_facts(resolved.join(kept_keys, "id").withColumns({
             d.fact_column: F.coalesce(f"_{d.fact_column}", d.fact_column) for d in ops.DIMENSIONS
@@ -328,7 +333,9 @@ def refresh_fact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     facts = read_table(spark, tables_dir, "sales_fact")
     create_tables(spark, warehouse, seed=read_dimensions(spark, tables_dir) | {star_spec.FACT_TABLE: facts})
     changes = run_fact_refresh(spark, _sales(spark, tables_dir), warehouse)
-    named = ops.with_member_values(read_facts(spark, warehouse), read_warehouse(spark, warehouse)).join(changes, "id", "left")
+    # Joined before the facts get their texts, so only numbers are shuffled by id.
+    facts = read_facts(spark, warehouse).join(changes, "id", "left")
+    named = ops.with_member_values(facts, read_warehouse(spark, warehouse))
     return named.select(
         "id", F.coalesce("change", F.lit("kept")).alias("change"), *ops.MEMBER_VALUES, "quantity", "total_amount", "timestamp"
     )

@@ -190,3 +190,11 @@ def test_load_split_by_time_changes_only_key_numbers(spark, sf001):
     a, b = values(whole), values(parts)
     assert a.count() == b.count() == ops.loadable_sales(sales).count()
     assert a.exceptAll(b).count() == 0
+
+
+def test_review_texts_are_joined_last(spark, sf001):
+    """So that joins which shuffle the facts need not move the texts."""
+    named = ops.with_member_values(wr.read_table(spark, sf001, "sales_fact"), wr.read_dimensions(spark, sf001))
+    plan = named._jdf.queryExecution().optimizedPlan().toString()
+    outermost = next(line for line in plan.splitlines() if "Join LeftOuter" in line)
+    assert "shopping_experience" in outermost
