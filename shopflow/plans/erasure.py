@@ -14,7 +14,7 @@ from shopflow.plans.intake_reports import store_sales
 from shopflow.plans.sentiment_reports import create_labels_table
 from shopflow.plans.warehouse_reports import create_tables, read_dimensions
 from shopflow.session import ensure_checkpoint_dir, scratch_path
-from shopflow.sources.committed import commit, read_committed, rewrite
+from shopflow.sources.committed import commit, find_changes, read_committed, rewrite
 from shopflow.sources.tables import read_table, table_path
 
 TOPICS = ("topic_messages", "resent_sale_events")
@@ -69,11 +69,9 @@ def run_erasure(spark: SparkSession, customer_id: int, root: str) -> DataFrame:
             key = "sales_id" if name == "sentiment_labels" else "id"
             found = sales.select(F.col("id").alias(key), F.lit(True).alias("_found"))
             marked = stored.join(found, key, "left").withColumns({"gone": F.col("_found").isNotNull(), "changed": F.lit(False)})
-        counts.append(marked.agg(
-            F.lit(name).alias("store"), F.count_if("gone").alias("rows_removed"), F.count_if("changed").alias("rows_rewritten"),
-            F.count_if(~F.col("gone")).alias("rows_left"),
-        ).checkpoint())
-        rewrite(marked, path)
+        changes = find_changes(marked, path)
+        counts.append(changes.totals().select(F.lit(name).alias("store"), "*"))
+        rewrite(marked, changes)
     return reduce(DataFrame.unionByName, counts)
 
 

@@ -15,10 +15,12 @@ import json
 import uuid
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopflow.session import ensure_checkpoint_dir
+
 #: Rows are added; they replace the partitions they fall in; or they replace the whole table.
 APPEND, PARTITIONS, WHOLE = "append", "partitions", "whole"
 
@@ -86,24 +88,54 @@ def commit(df: DataFrame, path: str, mode: str = APPEND, partition_by=None, repl
     return number
 
 
-def rewrite(marked: DataFrame, path: str) -> None:
-    """Take rows out of a table, or change them, in one commit.
+@dataclass(frozen=True)
+class Changes:
+    """What marked rows change in the table at ``path``, counted for each of its divisions."""
+
+    path: str
+    by_division: DataFrame
+
+    def totals(self) -> DataFrame:
+        """One row: ``rows_removed``, ``rows_rewritten`` and ``rows_left``."""
+        counts = [c for c in self.by_division.columns if c != "folder"]
+        return self.by_division.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts])
+
+
+def find_changes(marked: DataFrame, path: str) -> Changes:
+    """Count in one pass what :func:`rewrite` is to do.
 
     ``marked`` holds all rows of the table with two more columns: ``gone`` for rows to take out and
-    ``changed`` for rows whose values differ from the stored ones. Only divisions with such rows are
-    read again and written; without any, nothing is committed.
+    ``changed`` for rows whose values differ from the stored ones.
+    """
+    ensure_checkpoint_dir(marked.sparkSession)
+    counted = marked.groupBy(_folder(marked.sparkSession, path).alias("folder")).agg(
+        F.count_if("gone").alias("rows_removed"), F.count_if("changed").alias("rows_rewritten"),
+        F.count_if(~F.col("gone")).alias("rows_left"),
+    )
+    return Changes(path, counted.checkpoint())
+
+
+def rewrite(marked: DataFrame, changes: Changes) -> None:
+    """Take rows out of a table, or change them, in one commit.
+
+    Only divisions in which ``changes`` found such rows are read again and written; without any,
+    nothing is committed.
     """
-    spark = marked.sparkSession
+    spark, path = marked.sparkSession, changes.path
+    touched = [r.folder for r in changes.by_division.where("rows_removed + rows_rewritten > 0").select("folder").collect()]
+    if touched:
+        # A condition on partition columns alone, so other divisions are not opened.
+        kept = marked.where(_folder(spark, path).isin(touched) & ~F.col("gone"))
+        mode = PARTITIONS if current_version(spark, path).partition_by else WHOLE
+        commit(kept.select(*read_committed(spark, path).columns), path, mode, replaced=touched)
+
+
+def _folder(spark: SparkSession, path: str) -> Column:
+    """The division of a row, named as its folder is."""
     divided = current_version(spark, path).partition_by
-    columns = read_committed(spark, path).columns
-    folder = F.concat_ws("/", *[
+    return F.concat_ws("/", *[
         F.concat(F.lit(f"{c}="), F.coalesce(F.col(c).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))) for c in divided
     ]) if divided else F.lit("")
-    touched = [r[0] for r in marked.where("gone OR changed").select(folder).distinct().collect()]
-    if touched:
-        # A condition on partition columns alone, so other divisions are not opened.
-        kept = marked.where(folder.isin(touched) & ~F.col("gone"))
-        commit(kept.select(*columns), path, PARTITIONS if divided else WHOLE, replaced=touched)
 
 
 def set_bookmark(spark: SparkSession, path: str, name: str, value: int) -> None:

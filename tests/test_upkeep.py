@@ -17,7 +17,7 @@ from shopflow.plans import erasure, sales_reports, stream_reports, topic_reports
 from shopflow.plans import sentiment_reports as labels
 from shopflow.plans import warehouse_reports as wr
 from shopflow.schemas import EVENT_FIELDS, SENTIMENT_LABELS
-from shopflow.sources.committed import current_version, read_committed
+from shopflow.sources.committed import commit, current_version, find_changes, read_committed, rewrite
 from shopflow.sources.topics import stream_records
 from shopflow.streaming import live
 from shopflow.streaming.reviews import read_labelled, start_review_labels
@@ -247,3 +247,19 @@ def test_customer_is_erased_everywhere(spark, request, monkeypatch, folder, lost
         stored = read_committed(spark, erasure.store_paths(root)[name])
         got = Counter(repr(_erased(m.asDict(), -1)) for m in stored.select("key", "value").collect())
         assert got == Counter(repr(m) for m in rows if m)
+
+
+def test_rows_are_marked_once_to_count_and_find_changes(spark):
+    path = _new("table")
+    commit(spark.range(20).selectExpr("id", "id % 4 AS part"), path, partition_by=["part"])
+    marked = read_committed(spark, path).selectExpr("*", "id = 5 AS gone", "id = 6 AS changed")
+    changes = find_changes(marked, path)
+    assert tuple(changes.totals().first()) == (1, 1, 19)
+    rewrite(marked, changes)
+    assert {r.id for r in read_committed(spark, path).collect()} == set(range(20)) - {5}
+    version = current_version(spark, path)
+    assert sorted(version.folders.values()) == [1, 1, 2, 2]
+    unchanged = read_committed(spark, path).selectExpr("*", "false AS gone", "false AS changed")
+    none = find_changes(unchanged, path)
+    rewrite(unchanged.withColumn("gone", F.raise_error(F.lit("marked again")).cast("boolean")), none)
+    assert current_version(spark, path) == version
