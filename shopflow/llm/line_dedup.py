@@ -9,7 +9,10 @@ from pyspark.sql.window import Window
 from shopflow.session import ensure_checkpoint_dir
 
 #: Characters of a line that are hashed anew for each character left out.
-PIECE = 64
+PIECE = 32
+
+#: Words of 64 bits that a broadcast bitmap has at most.
+MOST_WORDS = 1 << 20
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 20) -> DataFrame:
@@ -24,8 +27,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     Each different line is represented by its first occurrence. Leaving out each character in
     turn gives the keys under which lines one edit apart meet. Two such lines also agree in
-    their first or second half, so only lines that share a half with another are taken apart
-    that way. Lines that share a key are not paired: each is compared with the earliest.
+    their first or second half, and in all but one piece, so characters are left out only in
+    pieces around which a line agrees with another. Lines that share a key are not paired:
+    each is compared with the earliest.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     lines = (
@@ -43,13 +47,17 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .checkpoint()
     )
     halves = kinds.select("first", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
-    suspects = halves.join(shared, "half", "left_semi").select("first.*").distinct().checkpoint()
+    shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half").checkpoint()
+    suspects = likely_lines(halves, shared).join(shared, "half").select("first.*").distinct().checkpoint()
     texts = likely_lines(lines, suspects).join(suspects, ["doc", "line"]).select(place.alias("first"), "text").distinct().checkpoint()
-    earlier = _one_edit_earlier(texts).select("first").distinct()
     # A kind of line keeps its first place, or none where an earlier neighbour stands for it.
     again = kinds.where("n > 1").select("digest", "first")
-    late = kinds.join(earlier, "first", "left_semi").select("digest", F.lit(None).cast(again.schema["first"].dataType).alias("first"))
+    late = (
+        _one_edit_earlier(texts)
+        .select(F.unhex(F.md5("text")).alias("digest"), F.lit(None).cast(again.schema["first"].dataType).alias("first"))
+        .distinct()
+        .checkpoint()
+    )
     keep = again.join(late.select("digest"), "digest", "left_anti").union(late)
     return (
         lines.select("doc", "line", F.unhex(F.md5("text")).alias("digest"))
@@ -81,14 +89,17 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 
 def likely_lines(lines: DataFrame, chosen: DataFrame) -> DataFrame:
-    """All ``lines`` whose ``doc, line`` are in ``chosen``, and about an eighth of the others.
+    """All ``lines``, or parts of lines, whose keys are in ``chosen``, and about an eighth of the others.
 
-    A join with ``chosen`` then shuffles few texts in vain. The lines are held against a bitmap
-    with eight bits for each chosen line, broadcast in words of 64.
+    The keys are the columns of ``chosen``. An inner join with it then shuffles few rows in
+    vain; a semi join would, as Spark moves it ahead of this. The lines are held against a
+    bitmap with eight bits for each chosen key, broadcast in words of 64. The bitmap stops
+    growing at ``MOST_WORDS``; with more keys, more of the others stay.
     """
-    word = F.pmod(F.xxhash64("doc", "line"), F.lit(chosen.count() // 8 + 1)).alias("word")
+    keys = chosen.columns
+    word = F.pmod(F.xxhash64(*keys), F.lit(min(chosen.count() // 8 + 1, MOST_WORDS))).alias("word")
     # Another hash, so that the place in a word does not depend on which word it is.
-    bit = F.expr("shiftleft(1L, cast(pmod(xxhash64(line, doc), 64) as int))").alias("bit")
+    bit = F.expr(f"shiftleft(1L, cast(pmod(xxhash64(1, {', '.join(keys)}), 64) as int))").alias("bit")
     words = chosen.select(word, bit).groupBy("word").agg(F.bit_or("bit").alias("bits"))
     likely = lines.select("*", word, bit).join(F.broadcast(words), "word").where(F.col("bits").bitwiseAND(F.col("bit")) != 0)
     return likely.select(*lines.columns)
@@ -107,35 +118,69 @@ def _halves(text: Column) -> Column:
     return F.array_distinct(F.array(*pair(F.length(text)), *pair(F.length(text) - 1)))
 
 
-def _one_edit_earlier(texts: DataFrame) -> DataFrame:
-    """Those of ``first, text`` that have an earlier line one edit away.
+def _hashed(part: Column) -> Column:
+    """Hash of a piece's characters at its place in the line; zero if it has none."""
+    return F.when(F.length(part) > 0, F.xxhash64("piece", part)).otherwise(F.lit(0).cast("bigint"))
+
 
-    A line without its ``i``-th character is known by a hash that combines the hashes of its
-    pieces of ``PIECE`` characters; beyond the gap, pieces are those of the line moved by one.
-    So each character costs one piece, not the whole line.
+def _pieces(texts: DataFrame) -> DataFrame:
+    """``first, n, piece, part``: the pieces of ``PIECE`` characters of each line, with the next character.
+
+    A line of full pieces only has an empty one at its end, where a longer neighbour has a character.
     """
     n = F.length("text")
-    start = F.col("piece") * PIECE
-    pieces = texts.select(
-        "first", "text", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / PIECE).cast("int"))).alias("piece")
-    ).select(
-        "first", "piece", n.alias("n"),
-        F.substr("text", start + 1, F.lit(PIECE + 1)).alias("part"),
-    )
-    plain, moved = F.left("part", F.lit(PIECE)), F.substr("part", F.lit(2), F.lit(PIECE))
-    hashed = lambda part: F.when(F.length(part) > 0, F.xxhash64("piece", part)).otherwise(F.lit(0).cast("bigint"))
+    return texts.select(
+        "first", "text", F.explode(F.sequence(F.lit(0), F.floor(n / PIECE).cast("int"))).alias("piece")
+    ).select("first", n.alias("n"), "piece", F.substr("text", F.col("piece") * PIECE + 1, F.lit(PIECE + 1)).alias("part"))
+
+
+def edited_pieces(texts: DataFrame) -> DataFrame:
+    """``first, n, piece, part, around``: pieces of lines that may hold the only edit to another line.
+
+    ``around`` combines the hashes of the line's other pieces when a character of this one is
+    left out, so that those beyond are moved by one; ``n`` counts the characters then left. Of
+    two lines one edit apart, both agree in that at the edit, or the longer one agrees with the
+    shorter one as it is.
+    """
     line = Window.partitionBy("first").orderBy("piece")
-    before = F.coalesce(F.bit_xor(hashed(plain)).over(line.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    after = F.coalesce(F.bit_xor(hashed(moved)).over(line.rowsBetween(1, Window.unboundedFollowing)), F.lit(0))
-    known = pieces.select("first", "piece", "n", "part", before.alias("before"), after.alias("after"), hashed(plain).alias("own"))
-    whole = known.groupBy("first", "n").agg(F.bit_xor("own").alias("key"))
+    plain, moved = F.left("part", F.lit(PIECE)), F.substr("part", F.lit(2), F.lit(PIECE))
+
+    def xor(part: Column, start: int, end: int) -> Column:
+        return F.coalesce(F.bit_xor(_hashed(part)).over(line.rowsBetween(start, end)), F.lit(0))
+
+    before = xor(plain, Window.unboundedPreceding, -1)
+    known = _pieces(texts.repartition("first")).select(
+        "first", "n", "piece", "part",
+        before.bitwiseXOR(xor(moved, 1, Window.unboundedFollowing)).alias("cut"),
+        before.bitwiseXOR(xor(plain, 1, Window.unboundedFollowing)).alias("whole"),
+    )
+    cut = F.struct((F.col("n") - 1).alias("n"), F.col("cut").alias("around"), F.lit(1).alias("cut"))
+    whole = F.struct("n", F.col("whole").alias("around"), F.lit(0).alias("cut"))
+    shared = (
+        known.select("piece", F.inline(F.array(cut, whole)))
+        .groupBy("n", "piece", "around")
+        .agg(F.count("*").alias("lines"), F.max("cut").alias("cut"))
+        .where("lines > 1 AND cut = 1")
+        .select("n", "piece", "around")
+        .checkpoint()
+    )
+    pieces = known.where("part <> ''").select("first", (F.col("n") - 1).alias("n"), "piece", "part", F.col("cut").alias("around"))
+    return likely_lines(pieces, shared).join(shared, ["n", "piece", "around"]).select(*pieces.columns)
+
+
+def _one_edit_earlier(texts: DataFrame) -> DataFrame:
+    """Those of ``first, text`` that have an earlier line one edit away.
+
+    A line without one of its characters is known by a hash that combines the hashes of its
+    pieces. So each character costs one piece, not the whole line.
+    """
+    whole = _pieces(texts).groupBy("first", "n").agg(F.bit_xor(_hashed(F.left("part", F.lit(PIECE)))).alias("key"))
     at = F.col("at")
     gap = F.concat(F.left("part", at), F.substr("part", at + 2, F.lit(PIECE)))
-    cut = known.select(
+    cut = edited_pieces(texts).checkpoint().select(
         "*", F.explode(F.sequence(F.lit(0), F.least(F.length("part"), F.lit(PIECE)) - 1)).alias("at")
     ).select(
-        "first", (F.col("n") - 1).alias("n"), (F.col("piece") * PIECE + at).alias("gap"),
-        F.col("before").bitwiseXOR(F.col("after")).bitwiseXOR(hashed(gap)).alias("key"),
+        "first", "n", (F.col("piece") * PIECE + at).alias("gap"), F.col("around").bitwiseXOR(_hashed(gap)).alias("key")
     )
     # Lines alike but for the character at one place: the earliest of them stands for all.
     replaced = cut.groupBy("n", "gap", "key").agg(F.min("first").alias("other"), F.count("*").alias("lines")).where("lines > 1")

@@ -133,6 +133,16 @@ def test_few_lines_are_moved_besides_the_chosen_ones(spark):
     assert likely.count() < 2000
 
 
+def test_characters_are_left_out_only_where_lines_may_differ(spark):
+    same = "".join(random.Random(5).choices("abcdefgh ", k=320))
+    # All lines share their first half; the first three are one edit apart, in their seventh piece.
+    at = 6 * line_dedup.PIECE + 3
+    lines = [same, same[:at] + "x" + same[at + 1 :], same[:at] + same[at + 1 :]]
+    lines += [same[:160] + "".join(random.Random(k).choices("abcdefgh ", k=160)) for k in range(50)]
+    texts = spark.createDataFrame([((k, 0), text) for k, text in enumerate(lines)], "first struct<doc:int,line:int>, text string")
+    assert {(r.first.doc, r.piece) for r in line_dedup.edited_pieces(texts).collect()} == {(0, 6), (1, 6)}
+
+
 def test_repeated_lines_match_all_pairs(spark):
     rng = random.Random(3)
     base = ["".join(rng.choices("abc ", k=k)) for k in (20, 21, 63, 64, 65, 66, 130)]
