@@ -13,15 +13,16 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: The byte-level split pattern, with white space as Unicode's White_Space.
+#: Unicode's White_Space.
 _SPACE = r"\x09-\x0d\x20\x85\xa0  -     　"
-SPLIT = regex.compile(
-    rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
-)
-#: A space amid other white space or at a text's end, where cutting before each space would be wrong.
-_RUN = re.compile(r"\s (?:\s|\Z)")
-#: Characters handled at once, and texts whose ids a task remembers at most.
-SLICE_CHARS, CACHE_SIZE = 4_000_000, 1_000_000
+SPACE, LETTER, NUMBER, OTHER = range(4)
+_KINDS = {SPACE: rf"[{_SPACE}]+", LETTER: r"\p{L}+", NUMBER: r"\p{N}+"}
+_WORD_END = re.compile(r"(?<=\w) ")
+_CONTRACTION = re.compile("'(?:[stmd]|re|ve|ll)")
+#: Characters handled at once, and words whose ids a task remembers at most.
+SLICE_CHARS, CACHE_SIZE = 2_000_000, 1_000_000
+#: Words up to this many bytes are merged without a tree.
+SHORT = 32
 NO_MERGE = np.iinfo(np.int64).max
 
 
@@ -63,62 +64,116 @@ class ByteBpe:
         bytes_pairs = (self.byte_ids[:, None] << 32) | self.byte_ids
         self.byte_leaves = self._leaf(bytes_pairs >> 32, bytes_pairs & 0xFFFFFFFF, np.int64(0)).ravel()
         self.split_added = re.compile("(" + "|".join(map(re.escape, self.added)) + ")") if self.added else None
-        self.after_space: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
+        self.kinds = _character_kinds()
+        self.weights = np.random.default_rng(0).integers(0, 2**64, 1024, np.uint64)
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        start = 0
-        while start < len(texts):
-            end, chars = start, 0
-            while end < len(texts) and (end == start or chars + len(texts[end]) <= SLICE_CHARS):
-                chars += len(texts[end])
-                end += 1
-            yield from self._encode_slice(texts[start:end])
-            start = end
+        parts = [list(self._parts(text)) for text in texts]
+        plain = self._encode_parts(part for group in parts for part, token in group if token is None)
+        for group in parts:
+            yield b"".join([next(plain) if token is None else token for _, token in group])
 
     def decode(self, ids: bytes) -> str:
         tokens = self.tokens
         return b"".join([tokens[i] for i in np.frombuffer(ids, "<u4").tolist()]).decode("utf-8", "replace")
 
-    def _encode_slice(self, texts: list[str]) -> Iterator[bytes]:
-        """Cut texts before single spaces, where no token can cross, and encode each different piece once."""
-        cut: list[list] = []  # per text: its pieces, or for rare forms pairs of (piece, id of an added token)
-        other: set[str] = set()
-        fresh: set[str] = set()
-        if len(self.after_space) > CACHE_SIZE:
-            self.after_space.clear()
-        known = self.after_space
-        for text in texts:
-            plain = not _RUN.search(text) and not (self.split_added and self.split_added.search(text))
-            if plain:
-                head, *rest = text.split(" ")
-                fresh.update(set(rest).difference(known))
-                other.add(head)
-                cut.append([head, rest])
-            else:
-                parts = self.split_added.split(text) if self.split_added else [text]
-                pieces = [p for i, part in enumerate(parts) for p in ([part] if i % 2 else SPLIT.findall(part))]
-                other.update(p for p in pieces if p not in self.added)
-                cut.append([None, pieces])
-        heads = list(other)
-        spaced = list(fresh)
-        ids = self._encode_pieces(heads + [" " + p for p in spaced])
-        bare = dict(zip(heads, ids))
-        self.after_space.update(zip(spaced, ids[len(heads):]))
-        bare.update((token, np.array([i], "<u4").tobytes()) for token, i in self.added.items())
-        for head, pieces in cut:
-            if head is None:
-                yield b"".join([bare[p] for p in pieces])
-            else:
-                yield bare[head] + b"".join(map(self.after_space.__getitem__, pieces))
-
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        words = [[p] if p[p[:1] == " ":].isalpha() else SPLIT.findall(p) for p in pieces]
-        known = self.after_space
-        ids = {w: known.get(w[1:]) if w[:1] == " " else None for group in words for w in group}
-        fresh = [w for w, found in ids.items() if found is None]
-        ids.update(zip(fresh, self._merge_all([w.encode("utf-8", "replace") for w in fresh])))
-        return [ids[g[0]] if len(g) == 1 else b"".join([ids[w] for w in g]) for g in words]
+    def _parts(self, text: str) -> Iterator[tuple[str, bytes | None]]:
+        """Added tokens with their ids, and what lies between them, long parts cut where a word starts."""
+        for i, part in enumerate(self.split_added.split(text) if self.split_added else [text]):
+            if i % 2:
+                yield part, np.array([self.added[part]], "<u4").tobytes()
+                continue
+            start = 0
+            while len(part) - start > SLICE_CHARS and (end := _WORD_END.search(part, start + SLICE_CHARS)):
+                yield part[start : end.start()], None
+                start = end.start()
+            yield part[start:], None
+
+    def _encode_parts(self, parts: Iterator[str]) -> Iterator[bytes]:
+        held: list[str] = []
+        chars = 0
+        for part in parts:
+            if held and chars + len(part) > SLICE_CHARS:
+                yield from self._encode_plain(held)
+                held, chars = [], 0
+            held.append(part)
+            chars += len(part)
+        yield from self._encode_plain(held)
+
+    def _encode_plain(self, texts: list[str]) -> Iterator[bytes]:
+        """Merge each different word once, then lay the words' ids out in the order of the texts."""
+        text = "".join(texts)
+        data = text.encode("utf-8", "replace")
+        points = np.frombuffer(text.encode("utf-32-le", "replace"), "<u4")
+        bounds = np.cumsum([0, *map(len, texts)])
+        at = np.flatnonzero(self._word_starts(text, points, bounds))
+        begin = at  # in bytes
+        if len(data) > len(points):
+            more = (points > 0x7F).astype(np.int64) + (points > 0x7FF) + (points > 0xFFFF)
+            begin = at + (np.cumsum(more) - more)[at]
+        length = np.diff(begin, append=len(data))
+        first, which = self._different(np.frombuffer(data, np.uint8), begin, length)
+        words = [data[b:e] for b, e in zip(begin[first].tolist(), (begin + length)[first].tolist())]
+        ids = self._word_ids(words)
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        count = sizes[which]
+        ends = np.cumsum(count)
+        source = np.repeat((np.cumsum(sizes) - sizes)[which] - (ends - count), count) + np.arange(count.sum())
+        laid = np.frombuffer(b"".join(ids), "<u4")[source].tobytes()
+        cuts = (np.append(0, ends)[np.searchsorted(at, bounds)] * 4).tolist()
+        return (laid[b:e] for b, e in zip(cuts, cuts[1:]))
+
+    def _word_starts(self, text: str, points: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Where the words of joined texts start, which no merge crosses.
+
+        A word is a run of letters, of digits or of other characters, with the one space before
+        it, or what white space remains. Contractions such as ``'s`` are words too.
+        """
+        kinds = self.kinds[points]
+        space = kinds == SPACE
+        inner = bounds[(bounds > 0) & (bounds < len(points))]
+        last = np.zeros(len(points), bool)  # the white space just before a word
+        last[:-1] = space[:-1] & ~space[1:]
+        last[inner - 1] = False
+        starts = np.ones(len(points), bool)
+        starts[1:] = (kinds[1:] != kinds[:-1]) & ~(last[:-1] & (points[:-1] == ord(" ")))
+        starts |= last
+        starts[inner] = True
+        quotes = np.array([m.span() for m in _CONTRACTION.finditer(text)], np.int64).reshape(-1, 2)
+        whole = np.searchsorted(inner, quotes[:, 0], "right") == np.searchsorted(inner, quotes[:, 1] - 1, "right")
+        quotes = quotes[whole & starts[quotes[:, 0]]]
+        starts[quotes[:, 0] + 1] = False
+        starts[quotes[quotes[:, 1] < len(points), 1]] = True
+        return starts
+
+    def _different(self, data: np.ndarray, begin: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One place of each different word, and for every word the number of its place.
+
+        Words are grouped by a hash and compared with their group's first word; those that
+        differ from it stand for themselves.
+        """
+        if not len(begin):
+            return begin, begin
+        within = np.arange(len(data)) - np.repeat(begin, length)
+        hashes = np.add.reduceat(self.weights[within & (len(self.weights) - 1)] * (data + np.uint64(1)), begin)
+        _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        within += np.repeat(begin[first][which], length)
+        unequal = np.logical_or.reduceat(data != data.take(within, mode="clip"), begin)
+        alone = np.flatnonzero(unequal | (length != length[first][which]))
+        which[alone] = len(first) + np.arange(len(alone))
+        return np.append(first, alone), which
+
+    def _word_ids(self, words: list[bytes]) -> list[bytes]:
+        if len(self.known) > CACHE_SIZE:
+            self.known.clear()
+        ids = list(map(self.known.get, words))
+        fresh = [i for i, found in enumerate(ids) if found is None]
+        new = [words[i] for i in fresh]
+        for i, word, merged in zip(fresh, new, self._merge_all(new)):
+            ids[i] = self.known[word] = merged
+        return ids
 
     def _merge_all(self, words: list[bytes]) -> list[bytes]:
         """Merge words of one size class together, some thousands at a time."""
@@ -130,13 +185,47 @@ class ByteBpe:
             step = max(1, 2**16 >> level)
             for at in range(0, len(members), step):
                 chosen = members[at : at + step]
-                ids, sizes = self._merge([words[i] for i in chosen], lengths[chosen], 1 << int(level))
+                merge = self._merge_short if 1 << level <= SHORT else self._merge
+                ids, sizes = merge([words[i] for i in chosen], lengths[chosen], 1 << int(level))
                 ends = np.cumsum(sizes) * 4
                 data = ids.astype("<u4").tobytes()
                 for i, begin, end in zip(chosen.tolist(), (ends - sizes * 4).tolist(), ends.tolist()):
                     out[i] = data[begin:end]
         return out
 
+    def _merge_short(self, words: list[bytes], lengths: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_merge``, with a column per word, whose least pair is sought anew in each step."""
+        n = len(words)
+        filled = np.arange(width) < lengths[:, None]
+        word, place = np.nonzero(filled)
+        place += 1
+        data = np.frombuffer(b"".join(words), np.uint8)
+        symbols = np.full((width + 2, n), -1, np.int64)  # with a row before and after the words
+        symbols[place, word] = self.byte_ids[data]
+        places = np.arange(width + 2)[:, None]
+        pairs = np.full((width + 2, n), NO_MERGE, np.int64)
+        pairs[place[:-1], word[:-1]] = self._first_leaves(data, word, place)
+        after = np.minimum(np.broadcast_to(places + 1, pairs.shape), width + 1)
+        before = np.maximum(np.broadcast_to(places - 1, pairs.shape), 0)
+        while True:
+            least = pairs.min(axis=0)
+            active = np.flatnonzero(least != NO_MERGE)
+            if not len(active):
+                break
+            least = least[active]
+            at = least & 0xFFFFFFFF
+            right, left = after[at, active], before[at, active]
+            beyond = after[right, active]
+            symbols[at, active] = made = self.merged[least >> 32]
+            symbols[right, active] = -1
+            after[at, active], before[beyond, active] = beyond, at
+            pairs[right, active] = NO_MERGE
+            pairs[at, active] = self._leaf(made, symbols[beyond, active], at)
+            pairs[left, active] = self._leaf(symbols[left, active], made, left)
+        symbols = symbols.T
+        kept = symbols >= 0
+        return symbols[kept], kept.sum(axis=1)
+
     def _merge(self, words: list[bytes], lengths: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Merge pairs in every word at once, one per word and step.
 
@@ -157,8 +246,7 @@ class ByteBpe:
         after[rows, np.maximum(lengths - 1, 0)] = width
         tree = np.full((n, 2 * width), NO_MERGE, np.int64)
         r, c = np.nonzero(filled)
-        leaves = self.byte_leaves[data[:-1] * np.int64(256) + data[1:]]
-        tree[r[:-1], width + c[:-1]] = np.where((r[1:] == r[:-1]) & (leaves != NO_MERGE), leaves | c[:-1], NO_MERGE)
+        tree[r[:-1], width + c[:-1]] = self._first_leaves(data, r, c)
         size = width
         while size > 1:
             half = size // 2
@@ -184,11 +272,16 @@ class ByteBpe:
         kept = symbols[:, :width] >= 0
         return symbols[:, :width][kept], kept.sum(axis=1)
 
+    def _first_leaves(self, data: np.ndarray, word: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """``_leaf`` of each byte and the next one, looked up in a table of all pairs of bytes."""
+        leaves = self.byte_leaves[data[:-1] * np.int64(256) + data[1:]]
+        return np.where((word[1:] == word[:-1]) & (leaves != NO_MERGE), leaves | place[:-1], NO_MERGE)
+
     def _leaf(self, left: np.ndarray, right: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Rank and place of pairs as one number; ``NO_MERGE`` for pairs that never merge."""
         key = (left << 32) | right
         found = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
-        return np.where((right >= 0) & (self.pairs[found] == key), (self.ranks[found] << 32) | at, NO_MERGE)
+        return np.where((left >= 0) & (right >= 0) & (self.pairs[found] == key), (self.ranks[found] << 32) | at, NO_MERGE)
 
     @staticmethod
     def _update(tree: np.ndarray, rows: np.ndarray, leaf: np.ndarray, value: np.ndarray, width: int) -> None:
@@ -200,6 +293,16 @@ class ByteBpe:
             width >>= 1
 
 
+def _character_kinds() -> np.ndarray:
+    """For each code point whether it is white space, a letter, a number or another character."""
+    kinds = np.full(0x110000, OTHER, np.uint8)
+    characters = "".join(map(chr, range(len(kinds))))
+    for kind, pattern in _KINDS.items():
+        for run in regex.finditer(pattern, characters):
+            kinds[run.start() : run.end()] = kind
+    return kinds
+
+
 def _byte_characters() -> dict[str, int]:
     """The character that stands for each byte: itself if printable, else the next from 256 on."""
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]

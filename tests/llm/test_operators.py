@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import cProfile
 import os
 import random
 import re
@@ -76,6 +77,33 @@ def test_tokens_equal_the_tokenizers_library_and_decode(docs):
         assert row.decoded == library.decode(expected, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("slice_chars, same_hash", [(4_000_000, False), (20, False), (4_000_000, True)])
+def test_tokens_of_odd_texts_equal_the_tokenizers_library(monkeypatch, slice_chars, same_hash):
+    from tokenizers import Tokenizer
+
+    # Texts made up for the test of what decides where words start and end.
+    parts = ["'", "s", "re", "ll", "d", " ", "  ", "\n", "\t", "\xa0", "\u3000", "\x1c", "é", "日本", "1", "²", "!", "--", "😀"]
+    parts += ["<|endoftext|>", "hello", " of", "x" * 70, "\u0301", "\0"]
+    rng = random.Random(3)
+    texts = ["", "'", "s", " ", "a ", " a", ""] + ["".join(rng.choices(parts, k=rng.choice([2, 5, 50]))) for _ in range(1500)]
+    monkeypatch.setattr(bpe, "SLICE_CHARS", slice_chars)
+    codec = bpe.ByteBpe(open(TOKENIZER, encoding="utf-8").read())
+    if same_hash:
+        codec.weights[:] = 0
+    library = Tokenizer.from_file(TOKENIZER)
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in codec.encode(texts)] == expected
+
+
+def test_encoding_calls_no_function_for_each_word():
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefghij", k=8)) + "," for _ in range(20_000)]
+    codec = bpe.ByteBpe(open(TOKENIZER, encoding="utf-8").read())
+    profile = cProfile.Profile()
+    profile.runcall(lambda: list(codec.encode([" ".join(words)])))
+    assert sum(entry.callcount for entry in profile.getstats()) < len(words) / 2
+
+
 def test_packed_pieces_restore_every_document(docs):
     pieces = packing.pack_documents(docs, TOKENIZER, sequence_length=64, open_windows=4).cache()
     rows = pieces.collect()
