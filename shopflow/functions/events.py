relay_audit: parse each message and event fewer times

Symptom: relay_audit, like all readers of sale events, spends nearly all its CPU time on parsing JSON.
Evidence: One stage takes 79 of 81 JVM CPU seconds over 0.04 GB. Its plan parses a whole array again for each of its elements, and each event three times, as a filter repeats the parsing.
Fix: The elements of an array are zipped with their types, which are parsed once. Events are parsed before they become rows, so that the filter reads parsed fields. Whether a text is whole JSON is told without reading objects as arrays, which fails slowly.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1099 -> 428 s, shuffle 0.63 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 106 -> 38 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 5557 -> 1938 s, shuffle 3.82 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 2.18 -> 2.18 GB, longest task 261 -> 94 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1031 -> 482 s, shuffle 0.63 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 104 -> 43 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -36,22 +36,29 @@ def utf8(col: Column) -> Column:
     return F.make_valid_utf8(col.cast("string"))
 
 
-def _wrapped(text: Column) -> Column:
-    """The value parsed as member ``v`` of an object whose last member is a digest of the text.
+def _wrapped(text: Column, kind: str = "string") -> tuple[Column, Column]:
+    """The text's value read as ``kind``, and whether the text is exactly one JSON value.
 
+    The value is parsed as member ``v`` of an object whose last member is a digest of the text.
     Parsing stops where the first value is complete, so a text that goes on after its value, or
     closes the wrapping object itself, never reaches the right digest.
     """
     digest = F.xxhash64(text).cast("string")
     whole = F.concat(F.lit('{"v":'), text, F.lit(',"end":"'), digest, F.lit('"}'))
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    parsed = F.from_json(whole, "v array<string>, end string", strict)
-    return F.when(parsed["end"] == digest, parsed)
+    parsed = F.from_json(whole, f"v {kind}, end string", strict)
+    return parsed["v"], parsed["end"] == digest
 
 
 def whole_json(text: Column) -> Column:
     """The text if it is exactly one JSON value, else null."""
-    return F.when(_wrapped(text).isNotNull(), text)
+    _, whole = _wrapped(text)
+    return F.when(whole, text)
+
+
+def _opens_with(text: Column, bracket: str) -> Column:
+    """Whether ``bracket`` is the first character after white space; the rest is not read."""
+    return text.rlike(rf"^[\s\p{{Z}}]*\{bracket}")
 
 
 def json_elements(text: Column) -> Column:
@@ -61,19 +68,22 @@ def json_elements(text: Column) -> Column:
     one-element array; anything else, broken values included, gives null, which explodes to
     no rows. A text element is no object, even where it holds the JSON text of one.
     """
-    trimmed = strip_spaces(text)
-    whole = _wrapped(text)
+    _, whole = _wrapped(text)
+    items, _ = _wrapped(text, "array<string>")
+    # Zipped, not looked up by position: a lookup would parse the whole text again for each element.
     typed = F.from_json(text, T.ArrayType(T.VariantType()))
-    objects = F.transform(
-        whole["v"], lambda e, i: F.when(F.schema_of_variant(F.get(typed, i)).startswith("OBJECT"), e)
-    )
-    return F.when(trimmed.startswith("["), objects).when(trimmed.startswith("{") & whole.isNotNull(), F.array(text))
+    objects = F.zip_with(items, typed, lambda e, t: F.when(F.schema_of_variant(t).startswith("OBJECT"), e))
+    return F.when(_opens_with(text, "[") & whole, objects).when(_opens_with(text, "{") & whole, F.array(text))
+
+
+def _raw_event(element: Column) -> Column:
+    return F.from_json(element, _RAW_EVENT, {"columnNameOfCorruptRecord": _MALFORMED})
 
 
 def parse_event(element: Column) -> Column:
     """The fields of one event object as raw JSON texts; null for anything else."""
-    raw = F.from_json(element, _RAW_EVENT, {"columnNameOfCorruptRecord": _MALFORMED})
-    return F.when(strip_spaces(element).startswith("{") & raw[_MALFORMED].isNull(), raw)
+    raw = _raw_event(element)
+    return F.when(_opens_with(element, "{") & raw[_MALFORMED].isNull(), raw)
 
 
 def _int(col: Column) -> Column:
@@ -113,13 +123,11 @@ def explode_events(messages: DataFrame, value_col: str = "value", keep=()) -> Da
     elements that are not objects are skipped. ``keep`` names message columns to carry.
     """
     text = utf8(F.col(value_col)) if dict(messages.dtypes)[value_col] == "binary" else F.col(value_col)
-    exploded = messages.select(
-        *keep, F.posexplode(json_elements(text)).alias("position", "element")
-    ).where(strip_spaces(F.col("element")).startswith("{"))
-    raw = F.from_json("element", _RAW_EVENT, {"columnNameOfCorruptRecord": _MALFORMED})
-    parsed = exploded.select(*keep, "position", raw.alias("raw")).where(
-        F.col("raw").isNotNull() & F.col(f"raw.{_MALFORMED}").isNull()
-    )
+    # Elements are parsed before they become rows. A filter on rows parsed later would parse them again.
+    events = F.transform(json_elements(F.col("_text")), _raw_event)
+    parsed = messages.select(*keep, text.alias("_text")).select(
+        *keep, F.posexplode(events).alias("position", "raw")
+    ).where(F.col("raw").isNotNull() & F.col(f"raw.{_MALFORMED}").isNull())
     typed = typed_event_columns(F.col("raw"))
     return parsed.select(
         *keep,

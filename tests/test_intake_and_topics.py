@@ -220,6 +220,19 @@ def test_only_whole_json_values_give_events(spark):
     assert {r.value: None if r.e is None else sum(e is not None for e in r.e) for r in rows.collect()} == texts
 
 
+def test_events_keep_their_place_among_odd_elements(spark):
+    from shopflow.functions.events import explode_events
+
+    # Events, broken and odd values, made up for the test.
+    texts = {
+        1: '[null, {"id": 1, "state": "A"}, "{\\"id\\": 9}", [{"id": 9}], 5, {}, {"id": "x", "state": {"a": 1.5}}]',
+        2: ' \n{"id": " 2\u3000", "quantity": "1e1"} \n', 3: '[]', 4: None, 5: '[{"id": 9}', 6: '"{}"', 7: '{"id": 7, "id": 8}',
+    }
+    rows = explode_events(spark.createDataFrame(list(texts.items()), "n int, value string"), keep=("n",))
+    assert {(r.n, r.position, r.id, r.state, r.quantity) for r in rows.collect()} == {
+        (1, 1, 1, "A", None), (1, 5, None, None, None), (1, 6, None, '{"a":1.5}', None), (2, 0, 2, None, None), (7, 0, 8, None, None)}
+
+
 def test_long_runs_of_spaces_are_trimmed_in_linear_time(spark):
     import time
 

@@ -32,3 +32,10 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
     scan = sales_reports.total_sales_per_location(spark, sf001)._jdf.queryExecution().sparkPlan().collectLeaves().head()
     read = set(scan.requiredSchema().fieldNames())
     assert "shopping_experience" in read and "product_id" not in read and "id" not in read
+
+
+def test_each_event_is_parsed_once(spark, sf001):
+    plan = topic_reports.decode_sale_events(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(StructField(id,") == 1
+    # No element of an array has the text of the whole array parsed for it.
+    assert "transform(" in plan and "from_json(ArrayType(VariantType,true)" in plan.split("zip_with(")[1].split("lambdafunction(")[0]
