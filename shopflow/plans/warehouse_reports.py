stream_star_load: decode each batch of messages once

Symptom: Each batch of the star load reads and decodes its messages twice.
Evidence: The event log shows two stages that each scan and parse all 264917 messages: one finds the id ranges of the stored facts to read, the other the events to load.
Fix: The decoded events, one per sale, are checkpointed before both steps read them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1157 -> 531 s, shuffle 0.67 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.31 GB, longest task 67 -> 21 s, peak JVM execution memory of a task 174 -> 174 MB; at 6 GB of input CPU 5044 -> 1183 s, shuffle 3.65 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 2.89 -> 1.82 GB, longest task 147 -> 37 s, peak JVM execution memory of a task 394 -> 394 MB; with hot keys, at 1 GB of input CPU 1128 -> 476 s, shuffle 0.67 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.31 GB, longest task 67 -> 18 s, peak JVM execution memory of a task 174 -> 174 MB.

@@ -251,6 +251,8 @@ def run_event_load(spark: SparkSession, events: DataFrame, warehouse: str) -> No
     """
     create_tables(spark, warehouse)
     ensure_checkpoint_dir(spark)
+    # Their id ranges are needed before the events themselves; kept, the messages are decoded once for both.
+    events = events.checkpoint()
     stored = _stored_near(spark, warehouse, events)
     known = stored.select("id", F.col("source").alias("_stored"), F.lit(True).alias("_known"))
     decisive = (

@@ -218,6 +218,23 @@ def test_an_earlier_message_that_turns_up_later_decides(spark, sf001):
     assert load(event(2, 0, 1), event(2, 6, 8)) == {1: 3}  # one that cannot be loaded takes it back
 
 
+def test_an_event_load_computes_its_events_once(spark, sf001):
+    warehouse, computed = _new("star"), spark.sparkContext.accumulator(0)
+    wr.create_tables(spark, warehouse, seed=wr.read_dimensions(spark, sf001))
+    source = F.struct(F.lit(0).alias("partition"), F.col("id").alias("offset"), F.lit(0).alias("position"))
+    sales = ops.loadable_sales(spark.read.parquet(f"{sf001}/purchases.parquet")).limit(20)
+    sales = sales.select("id", *EVENT_FIELDS).withColumn("source", source)
+    rows = sales.collect()
+
+    def count(row):
+        computed.add(1)
+        return row
+
+    wr.run_event_load(spark, spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(count), sales.schema), warehouse)
+    assert computed.value == len(rows)
+    assert {r.id for r in wr.read_facts(spark, warehouse).collect()} == {r.id for r in rows}
+
+
 def test_hourly_updates_equal_a_replay(spark, sf001):
     events = messages.complete_sale_events(spark.read.parquet(f"{sf001}/topic_messages.parquet"))
     times = spark.read.parquet(f"{sf001}/topic_messages.parquet").where("topic = 'sales_info'").select(
