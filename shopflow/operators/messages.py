erase_customer: read the sales once less, parse only messages that name the customer

Symptom: Erasing a customer reads the sales table three times and parses many messages that are not the customer's, both to find and to rewrite them.
Evidence: The run reads 9131042 rows over 0.13 GB. Its slowest stages parse messages: every text that holds the id's digits anywhere, such as in an amount, was parsed.
Fix: The pass that counts the sales to remove also keeps their ids. Messages are parsed only if the digits follow the customer field's name, or if ASCII characters are escaped.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1695 -> 1224 s, shuffle 5.80 -> 5.80 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 3.76 GB, longest task 60 -> 23 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 8198 -> 4595 s, shuffle 34.43 -> 34.43 GB, spill 0.00 -> 0.00 GB, read 22.41 -> 22.20 GB, longest task 149 -> 48 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 1719 -> 1164 s, shuffle 6.62 -> 6.61 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 4.05 GB, longest task 54 -> 20 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -244,24 +244,27 @@ def without_customer(messages: DataFrame, customer_id: int) -> DataFrame:
     """
     text, customer = utf8(F.col("value")), str(customer_id)
     keyed = F.coalesce(utf8(F.col("key")) == customer, F.lit(False))
-    # Only values in which the id can occur, plainly or escaped, are parsed.
-    suspect = keyed | text.contains(customer) | text.contains("\\u")
+    # Only values that can name the customer are parsed: where the id's digits follow the field's name
+    # before the next field, or where ASCII characters, which both consist of, are escaped.
+    digits = str(abs(customer_id))
+    named = text.contains(digits) & text.rlike(rf'customer_id"[^,_]*{digits}')
+    suspect = keyed | named | text.rlike(r"\\u00[2-7]")
     marked = messages.withColumn("_elements", F.when(suspect, json_elements(text)))
     marked = marked.withColumn("_elements", F.coalesce("_elements", F.array().cast("array<string>")))
     owned = F.transform("_elements", lambda e: F.when(
         parse_event(e).isNotNull(), F.coalesce(event_customer(e) == customer_id, keyed)))
     marked = marked.withColumn("_owned", owned)
-    events = F.size(F.filter("_owned", lambda o: o.isNotNull()))
-    theirs = F.size(F.filter("_owned", lambda o: o))
+    events = F.exists("_owned", lambda o: o.isNotNull())
+    theirs = F.exists("_owned", lambda o: F.coalesce(o, F.lit(False)))
     others = F.filter("_elements", lambda e, i: e.isNotNull() & ~F.coalesce(F.get("_owned", i), F.lit(False)))
-    gone = F.when(events > 0, theirs == events).otherwise(keyed)
+    gone = F.when(events, F.forall("_owned", lambda o: F.coalesce(o, F.lit(True)))).otherwise(keyed)
     left = F.concat(F.lit("["), F.array_join(others, ","), F.lit("]")).cast("binary")
     return marked.select(
         *[c for c in messages.columns if c not in ("key", "value")],
         F.when(~keyed, F.col("key")).alias("key"),
-        F.when(theirs > 0, left).otherwise(F.col("value")).alias("value"),
+        F.when(theirs, left).otherwise(F.col("value")).alias("value"),
         gone.alias("gone"),
-        (~gone & (keyed | (theirs > 0))).alias("changed"),
+        (~gone & (keyed | theirs)).alias("changed"),
     )
 
 

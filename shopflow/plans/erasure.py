@@ -14,7 +14,7 @@ from shopflow.plans.intake_reports import store_sales
 from shopflow.plans.sentiment_reports import create_labels_table
 from shopflow.plans.warehouse_reports import create_tables, read_dimensions
 from shopflow.session import ensure_checkpoint_dir, scratch_path
-from shopflow.sources.committed import commit, find_changes, read_committed, rewrite
+from shopflow.sources.committed import commit, current_version, find_changes, read_committed, rewrite
 from shopflow.sources.tables import read_table, table_path
 
 TOPICS = ("topic_messages", "resent_sale_events")
@@ -56,20 +56,23 @@ def run_erasure(spark: SparkSession, customer_id: int, root: str) -> DataFrame:
     """
     ensure_checkpoint_dir(spark)
     paths = store_paths(root)
-    theirs = F.coalesce(F.col("customer_id") == customer_id, F.lit(False))
-    sales = read_committed(spark, paths["purchases"]).where(theirs).select("id").distinct().checkpoint()
+    own = {"gone": F.coalesce(F.col("customer_id") == customer_id, F.lit(False)), "changed": F.lit(False)}
+    sold = find_changes(read_committed(spark, paths["purchases"]).withColumns(own), paths["purchases"], key="id")
+    sales = sold.removed_keys()
     counts = []
     for name, path in paths.items():
         stored = read_committed(spark, path)
         if name in TOPICS:
             marked = without_customer(stored, customer_id)
         elif "customer_id" in stored.columns:
-            marked = stored.withColumns({"gone": theirs, "changed": F.lit(False)})
+            marked = stored.withColumns(own)
         else:
             key = "sales_id" if name == "sentiment_labels" else "id"
-            found = sales.select(F.col("id").alias(key), F.lit(True).alias("_found"))
+            found = sales.select(F.col("key").alias(key), F.lit(True).alias("_found"))
             marked = stored.join(found, key, "left").withColumns({"gone": F.col("_found").isNotNull(), "changed": F.lit(False)})
-        changes = find_changes(marked, path)
+        # Sales that arrived since they were first read are counted too.
+        known = name == "purchases" and current_version(spark, path).number == sold.version
+        changes = sold if known else find_changes(marked, path)
         counts.append(changes.totals().select(F.lit(name).alias("store"), "*"))
         rewrite(marked, changes)
     return reduce(DataFrame.unionByName, counts)

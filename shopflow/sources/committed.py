@@ -93,26 +93,34 @@ class Changes:
     """What marked rows change in the table at ``path``, counted for each of its divisions."""
 
     path: str
+    version: int
     by_division: DataFrame
 
     def totals(self) -> DataFrame:
         """One row: ``rows_removed``, ``rows_rewritten`` and ``rows_left``."""
-        counts = [c for c in self.by_division.columns if c != "folder"]
+        counts = ("rows_removed", "rows_rewritten", "rows_left")
         return self.by_division.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts])
 
+    def removed_keys(self) -> DataFrame:
+        """The different keys of the rows to take out, as column ``key``, if they were kept."""
+        return self.by_division.where("key IS NOT NULL").select("key").distinct()
 
-def find_changes(marked: DataFrame, path: str) -> Changes:
+
+def find_changes(marked: DataFrame, path: str, key: str | None = None) -> Changes:
     """Count in one pass what :func:`rewrite` is to do.
 
     ``marked`` holds all rows of the table with two more columns: ``gone`` for rows to take out and
-    ``changed`` for rows whose values differ from the stored ones.
+    ``changed`` for rows whose values differ from the stored ones. With ``key``, a column, the same
+    pass keeps its values in the rows to take out.
     """
-    ensure_checkpoint_dir(marked.sparkSession)
-    counted = marked.groupBy(_folder(marked.sparkSession, path).alias("folder")).agg(
+    spark = marked.sparkSession
+    ensure_checkpoint_dir(spark)
+    kept = [F.when(F.col("gone"), F.col(key)).alias("key")] if key else []
+    counted = marked.groupBy(_folder(spark, path).alias("folder"), *kept).agg(
         F.count_if("gone").alias("rows_removed"), F.count_if("changed").alias("rows_rewritten"),
         F.count_if(~F.col("gone")).alias("rows_left"),
     )
-    return Changes(path, counted.checkpoint())
+    return Changes(path, current_version(spark, path).number, counted.checkpoint())
 
 
 def rewrite(marked: DataFrame, changes: Changes) -> None:
@@ -122,7 +130,7 @@ def rewrite(marked: DataFrame, changes: Changes) -> None:
     nothing is committed.
     """
     spark, path = marked.sparkSession, changes.path
-    touched = [r.folder for r in changes.by_division.where("rows_removed + rows_rewritten > 0").select("folder").collect()]
+    touched = [r.folder for r in changes.by_division.where("rows_removed + rows_rewritten > 0").select("folder").distinct().collect()]
     if touched:
         # A condition on partition columns alone, so other divisions are not opened.
         kept = marked.where(_folder(spark, path).isin(touched) & ~F.col("gone"))

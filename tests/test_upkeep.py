@@ -11,8 +11,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from shopflow.operators import messages, sentiment
 from shopflow.operators import sales as sales_ops
-from shopflow.operators import sentiment
 from shopflow.plans import erasure, sales_reports, stream_reports, topic_reports
 from shopflow.plans import sentiment_reports as labels
 from shopflow.plans import warehouse_reports as wr
@@ -263,3 +263,26 @@ def test_rows_are_marked_once_to_count_and_find_changes(spark):
     none = find_changes(unchanged, path)
     rewrite(unchanged.withColumn("gone", F.raise_error(F.lit("marked again")).cast("boolean")), none)
     assert current_version(spark, path) == version
+
+
+def test_keys_of_removed_rows_come_with_the_counts(spark):
+    path = _new("table")
+    commit(spark.range(20).selectExpr("id % 10 AS id", "id % 4 AS part"), path, partition_by=["part"])
+    marked = read_committed(spark, path).selectExpr("*", "id IN (5, 6) AS gone", "false AS changed")
+    changes = find_changes(marked, path, key="id")
+    assert tuple(changes.totals().first()) == (4, 0, 16)
+    assert sorted(r.key for r in changes.removed_keys().collect()) == [5, 6]
+    rewrite(marked, changes)
+    assert read_committed(spark, path).where("id IN (5, 6)").isEmpty() and read_committed(spark, path).count() == 16
+
+
+def test_only_messages_that_name_the_customer_are_parsed(spark, monkeypatch):
+    # Events made up for the test: the id of customer 100 in all its spellings, and 100 in other fields.
+    theirs = ['{"customer_id": 100}', '{"customer_id" : " 0100"}', '{"customer_id":"\\u0031\\u00300"}', '{"\\u0063ustomer_id": 100}', '[{"customer_id":"\\t+100"}]']
+    others = ['{"customer_id": 7, "total_amount": "100.00"}', '{"customer_id": 7, "state": "\\u00e9"}']
+    parse = messages.json_elements
+    monkeypatch.setattr(messages, "json_elements", lambda text: F.when(
+        text.isin(others), F.raise_error(F.lit("parsed")).cast("array<string>")).otherwise(parse(text)))
+    topic = spark.createDataFrame([(None, t.encode()) for t in theirs + others], "key binary, value binary")
+    left = messages.without_customer(topic, 100).where("NOT gone AND NOT changed").collect()
+    assert sorted(bytes(r.value).decode() for r in left) == sorted(others)
